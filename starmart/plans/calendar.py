@@ -150,3 +150,67 @@ def build_dim_date(spark: SparkSession, spec: CalendarSpec = DEFAULT_CALENDAR) -
             "week_end_date_nkey", "week_num_in_year", "month_num_in_year", "quarter", "year",
             "fiscal_week_num", "fiscal_month_num", "fiscal_quarter", "fiscal_halfyear", "fiscal_year"]
     return typed.select(*[F.col(c).cast("int").alias(c) if c in ints else F.col(c) for c in DIM_DATE_COLUMNS])
+
+
+# ------------------------------------------------------- calendar of sale days
+
+
+def sale_days(header: DataFrame, spec: CalendarSpec = DEFAULT_CALENDAR) -> DataFrame:
+    """Distinct parsed sale dates of the header feed that fall inside the calendar.
+
+    The distinct runs map-side first, so each task ships at most one row per
+    calendar day however many headers it reads.
+    """
+    parsed = header.select(D.parse_sale_date("date").alias("sale_date"))
+    inside = F.col("sale_date").between(F.lit(spec.start).cast("date"), F.lit(spec.end).cast("date"))
+    return parsed.filter(inside).select(F.col("sale_date").alias("date")).distinct()
+
+
+def calendar_of_sale_days(header: DataFrame, columns: list[str],
+                          spec: CalendarSpec = DEFAULT_CALENDAR) -> DataFrame:
+    """Calendar rows (``date`` and ``columns``) of the days that hold at least one sale."""
+    cal = build_dim_date(header.sparkSession, spec).select("date", *columns)
+    return cal.join(sale_days(header, spec), "date", "left_semi")
+
+
+DAY_COLUMNS = ["date_pkey", "date", "full_date_desc", "day_num_in_week", "day_num_in_month", "day_num_in_year",
+               "day_name", "day_abbrev", "weekday_ind", "month_end_ind"]
+WEEK_COLUMNS = ["week_begin_date_nkey", "week_begin_date", "week_end_date_nkey", "week_end_date",
+                "week_num_in_year"]
+PERIOD_COLUMNS = ["month_name", "month_abbrev", "month_num_in_year", "yearmonth", "quarter", "yearquarter",
+                  "year"]
+FISCAL_COLUMNS = ["fiscal_week_num", "fiscal_month_num", "fiscal_yearmonth", "fiscal_quarter",
+                  "fiscal_yearquarter", "fiscal_halfyear", "fiscal_year"]
+CORRECTED_COLUMNS = ["weekday_ind", "us_holiday_ind", "company_holiday_ind", "fiscal_yearquarter",
+                     "full_date_desc"]
+
+
+def calendar_day_attributes(header: DataFrame, spec: CalendarSpec = DEFAULT_CALENDAR) -> DataFrame:
+    days = calendar_of_sale_days(header, [c for c in DAY_COLUMNS if c != "date"], spec)
+    return days.select(*DAY_COLUMNS)
+
+
+def calendar_weeks(header: DataFrame, spec: CalendarSpec = DEFAULT_CALENDAR) -> DataFrame:
+    return calendar_of_sale_days(header, WEEK_COLUMNS, spec)
+
+
+def calendar_periods(header: DataFrame, spec: CalendarSpec = DEFAULT_CALENDAR) -> DataFrame:
+    return calendar_of_sale_days(header, PERIOD_COLUMNS, spec)
+
+
+def calendar_fiscal_periods(header: DataFrame, spec: CalendarSpec = DEFAULT_CALENDAR) -> DataFrame:
+    return calendar_of_sale_days(header, FISCAL_COLUMNS, spec)
+
+
+def calendar_us_holidays(header: DataFrame, spec: CalendarSpec = DEFAULT_CALENDAR) -> DataFrame:
+    return calendar_of_sale_days(header, ["us_holiday_ind"], spec)
+
+
+def calendar_company_holidays(header: DataFrame, spec: CalendarSpec = DEFAULT_CALENDAR) -> DataFrame:
+    return calendar_of_sale_days(header, ["company_holiday_ind"], spec)
+
+
+def calendar_corrected(header: DataFrame, spec: CalendarSpec = DEFAULT_CALENDAR) -> DataFrame:
+    """The attributes the corrected calendar changes, for the days with sales."""
+    fixed = CalendarSpec(spec.start, spec.end, spec.fiscal_start_month, spec.load_date, corrected=True)
+    return calendar_of_sale_days(header, CORRECTED_COLUMNS, fixed)

@@ -197,3 +197,34 @@ def rejected_sales_lines(fact: DataFrame) -> DataFrame:
     return fact.filter(F.col("saleunitprice").isNull() | F.col("saleextendedcost").isNull()).withColumn(
         "reason", reason
     )
+
+
+def target_channel_resolution(targets: DataFrame, dim_channel: DataFrame) -> DataFrame:
+    """How each channel spelling of the target feed resolves: one row per spelling.
+
+    Columns: channel_name, normalized, channel_id (-1 when no member matches)
+    and target_rows.
+    """
+    spellings = targets.groupBy("channel_name").agg(F.count(F.lit(1)).alias("target_rows")).withColumn(
+        "normalized", normalize_channel_name(F.col("channel_name")))
+    members = known(dim_channel, "dimchannelid").select(
+        normalize_channel_name(F.col("channelname")).alias("_norm"), F.col("channelid").alias("channel_id"))
+    joined = spellings.join(F.broadcast(members), spellings["normalized"] == members["_norm"], "left")
+    return joined.select("channel_name", "normalized",
+                         F.coalesce("channel_id", F.lit(UNKNOWN_KEY)).alias("channel_id"), "target_rows")
+
+
+def target_store_resolution(targets: DataFrame, dim_store: DataFrame,
+                            labels: Mapping[str, str] | None = None) -> DataFrame:
+    """How each target name resolves to store members: one row per name.
+
+    Columns: target_name, label (the store number text the name stands for),
+    matched_stores (members whose number equals the label) and target_rows.
+    """
+    names = targets.groupBy("target_name").agg(F.count(F.lit(1)).alias("target_rows")).withColumn(
+        "label", store_label(F.col("target_name"), labels))
+    per_number = known(dim_store, "dimstoreid").groupBy(
+        F.col("storenumber").cast("string").alias("_number")).agg(F.count(F.lit(1)).alias("_stores"))
+    joined = names.join(F.broadcast(per_number), names["label"] == per_number["_number"], "left")
+    return joined.select("target_name", "label", F.coalesce("_stores", F.lit(0)).alias("matched_stores"),
+                         "target_rows")
