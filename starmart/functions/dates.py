@@ -36,15 +36,14 @@ def parse_sale_date(text: Column | str) -> Column:
     has exactly two, 70-99 meaning 1970-1999 and 00-69 meaning 2000-2069.
     Any other shape (ISO text, surrounding spaces, empty text), an impossible
     date such as 2/30/14 and null all give null; nothing raises.
+
+    The two-digit year is widened in the text before one strict parse, which
+    keeps the expression small enough to compile fast and evaluate once.
     """
     text = _col(text)
-    parts = F.split(text, "/")
-    month = parts.getItem(0).cast("int")
-    day = parts.getItem(1).cast("int")
-    yy = parts.getItem(2).cast("int")
-    year = F.when(yy >= CENTURY_PIVOT, yy + 1900).otherwise(yy + 2000)
-    iso = F.format_string("%04d-%02d-%02d", year, month, day)
-    return F.when(text.rlike(SALE_DATE_PATTERN), F.try_to_date(iso, "yyyy-MM-dd"))
+    last_century = F.regexp_replace(text, r"/([7-9][0-9])$", "/19$1")
+    full_year = F.regexp_replace(last_century, r"/([0-6][0-9])$", "/20$1")
+    return F.when(text.rlike(SALE_DATE_PATTERN), F.try_to_date(full_year, "M/d/yyyy"))
 
 
 def date_key(d: Column | str) -> Column:

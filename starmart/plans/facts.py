@@ -132,13 +132,13 @@ def resolved_headers(header: DataFrame, dim_store: DataFrame, dim_reseller: Data
                      dim_customer: DataFrame, dim_channel: DataFrame,
                      spec: CalendarSpec = DEFAULT_CALENDAR, plan: LookupPlan = LookupPlan()) -> DataFrame:
     """Header rows with their date, channel, store, reseller, customer and location keys."""
-    h = header.select(
-        "sales_header",
-        "channel_id",
-        "store_id",
-        "customer_id",
-        "reseller_id",
-        D.in_range_key(D.parse_sale_date("date"), spec.start, spec.end).alias("dimsaledateid"),
+    parsed = header.select(
+        "sales_header", "channel_id", "store_id", "customer_id", "reseller_id",
+        D.parse_sale_date("date").alias("_sale_date"),
+    )
+    h = parsed.select(
+        "sales_header", "channel_id", "store_id", "customer_id", "reseller_id",
+        D.in_range_key("_sale_date", spec.start, spec.end).alias("dimsaledateid"),
     )
     h = lookup_key(h, known(dim_channel, "dimchannelid"), "channel_id", "channelid", "dimchannelid",
                    "dimchannelid", broadcast=plan.channel)

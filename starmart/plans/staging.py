@@ -49,11 +49,10 @@ def header_totals(feeds: StagingFeeds) -> DataFrame:
 
 def parse_sale_dates(feeds: StagingFeeds) -> DataFrame:
     """Each header row's raw date text with the parsed date and whether it parsed."""
-    sale_date = D.parse_sale_date("date")
-    return feeds["stage_sales_header"].select(
-        "sales_header", F.col("date").alias("raw_date"), sale_date.alias("sale_date"),
-        sale_date.isNotNull().alias("date_ok"),
+    parsed = feeds["stage_sales_header"].select(
+        "sales_header", F.col("date").alias("raw_date"), D.parse_sale_date("date").alias("sale_date")
     )
+    return parsed.withColumn("date_ok", F.col("sale_date").isNotNull())
 
 
 def late_arriving_sales(feeds: StagingFeeds, max_lag_days: int = 7) -> DataFrame:
