@@ -23,6 +23,8 @@ from starmart.plans.warehouse import (
     Warehouse, build_warehouse as _build, publish_views as _publish, table_row_counts,
 )
 from starmart.session import scratch_path
+from starmart.sources import staging_load
+from starmart.streaming import dedupe, file_loads, sales_fact
 from starmart.sources.feeds import StagingFeeds, open_feeds
 
 _WAREHOUSES: dict[tuple[str, str], Warehouse] = {}
@@ -288,3 +290,63 @@ store_target_attainment = _report(analytics.store_target_attainment)
 reseller_target_attainment = _report(analytics.reseller_target_attainment)
 unknown_member_share = _report(analytics.unknown_member_share)
 
+
+
+# ------------------------------------------------------ loads and streams
+
+
+def load_staging_feeds(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Load the twelve feeds into staging tables under the scratch folder; per-feed counts."""
+    return staging_load.load_staging_feeds(spark, feeds(spark, staging_dir), scratch_path(spark, "staging"))
+
+
+def _load_new(spark: SparkSession, staging_dir: str, feed: str) -> DataFrame:
+    root = scratch_path(spark, f"incremental-{feed}")
+    source = file_loads.parquet_feed_source(staging_dir, feed)
+    for _ in range(2):
+        file_loads.load_new_files(spark, source, f"{root}/table", f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/table")
+
+
+def load_new_sales_files(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Append newly arrived line files to a staging table; run twice, the second run adds nothing."""
+    return _load_new(spark, staging_dir, "stage_sales_detail")
+
+
+def load_new_header_files(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Append newly arrived header files to a staging table; run twice, the second run adds nothing."""
+    return _load_new(spark, staging_dir, "stage_sales_header")
+
+
+def _fact_stream(spark: SparkSession, staging_dir: str, root: str) -> str:
+    wh = warehouse(spark, staging_dir)
+    lines = file_loads.parquet_feed_source(staging_dir, "stage_sales_detail")
+    headers = file_loads.parquet_feed_source(staging_dir, "stage_sales_header")
+    for _ in range(2):
+        sales_fact.append_sales_fact(spark, lines, headers, wh, f"{root}/fact", f"{root}/fact-checkpoint")
+    return f"{root}/fact"
+
+
+def stream_sales_fact_append(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """The sales fact maintained by streaming lines and headers (run, then restarted)."""
+    path = _fact_stream(spark, staging_dir, scratch_path(spark, "fact-stream"))
+    return spark.read.parquet(path).select(*facts.FACT_SALES_COLUMNS)
+
+
+def stream_store_daily_totals(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Daily store totals maintained from the streamed fact, late rows included."""
+    root = scratch_path(spark, "daily-totals")
+    fact_path = _fact_stream(spark, staging_dir, root)
+    wh = warehouse(spark, staging_dir)
+    for _ in range(2):
+        sales_fact.maintain_store_daily_totals(spark, fact_path, wh, f"{root}/totals", f"{root}/totals-checkpoint")
+    return sales_fact.latest_snapshot(spark, f"{root}/totals")
+
+
+def stream_dedupe_sales_lines(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Lines deduplicated by id as their files stream in, latest correction kept."""
+    root = scratch_path(spark, "dedupe-stream")
+    source = file_loads.parquet_feed_source(staging_dir, "stage_sales_detail")
+    for _ in range(2):
+        dedupe.dedupe_line_stream(spark, source, f"{root}/tables", f"{root}/checkpoint")
+    return dedupe.deduplicated_lines(spark, f"{root}/tables")
