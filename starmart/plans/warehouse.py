@@ -14,6 +14,7 @@ without a unit price or cost) are written beside the tables under
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -92,53 +93,74 @@ def _write(df: DataFrame, path: str, partition_by: str | None = None) -> None:
 
 def build_warehouse(spark: SparkSession, feeds: StagingFeeds, root: str,
                     calendar: CalendarSpec = DEFAULT_CALENDAR,
-                    store_labels: dict[str, str] | None = None) -> Warehouse:
-    """Build and write all ten tables under ``root``; return them opened."""
+                    store_labels: dict[str, str] | None = None, parallelism: int = 4) -> Warehouse:
+    """Build and write all ten tables under ``root``; return them opened.
+
+    Builds that do not depend on each other are submitted as concurrent
+    Spark jobs (up to ``parallelism`` at a time), so small dimension jobs
+    share the cluster instead of queueing behind each other: first the
+    location, channel, product and calendar dimensions, then the parties
+    that need locations, then the three facts.
+    """
     root = root.rstrip("/")
     counts: dict[str, int] = {}
+    customer, store, reseller = feeds["stage_customer"], feeds["stage_store"], feeds["stage_reseller"]
 
-    def write_dim(name: str, df: DataFrame) -> DataFrame:
-        _write(df, f"{root}/{name}")
+    def write_dim(name: str, build) -> DataFrame:
+        _write(build(), f"{root}/{name}")
         written = spark.read.parquet(f"{root}/{name}")
         counts[name] = written.count()
         return written
 
-    customer, store, reseller = feeds["stage_customer"], feeds["stage_store"], feeds["stage_reseller"]
-    location = write_dim("dim_location", dims.build_dim_location(customer, store, reseller))
-    _write(dims.rejected_addresses(customer, store, reseller), f"{root}/rejects/addresses")
-    dim_store = write_dim("dim_store", dims.build_dim_store(store, location))
-    dim_reseller = write_dim("dim_reseller", dims.build_dim_reseller(reseller, location))
-    dim_customer = write_dim("dim_customer", dims.build_dim_customer(customer, location))
-    dim_channel = write_dim("dim_channel", dims.build_dim_channel(feeds["stage_channel"],
-                                                                  feeds["stage_channel_category"]))
-    dim_product = write_dim("dim_product", dims.build_dim_product(
-        feeds["stage_product"], feeds["stage_product_type"], feeds["stage_product_category"]))
-    write_dim("dim_date", build_dim_date(spark, calendar))
-
-    def small(name: str) -> bool:
-        return counts[name] <= BROADCAST_MAX_ROWS
-
-    plan = facts.LookupPlan(
-        product=small("dim_product"), store=small("dim_store"), reseller=small("dim_reseller"),
-        customer=small("dim_customer"), channel=small("dim_channel"),
-    )
-
-    product_targets = feeds["stage_target_data_product"]
-    _write(facts.build_fact_product_sales_target(product_targets, dim_product, calendar, plan.product),
-           f"{root}/fact_productsalestarget")
-    _write(facts.rejected_product_targets(product_targets), f"{root}/rejects/product_targets")
-
-    seller_targets = feeds["stage_target_data_channel"]
-    _write(facts.build_fact_seller_sales_target(seller_targets, dim_store, dim_reseller, dim_channel, calendar,
-                                                store_labels), f"{root}/fact_srcsalestarget")
-    _write(facts.rejected_seller_targets(seller_targets), f"{root}/rejects/seller_targets")
-
-    sales = facts.build_fact_sales_actual(
-        feeds["stage_sales_detail"], feeds["stage_sales_header"], dim_product, dim_store, dim_reseller,
-        dim_customer, dim_channel, calendar, plan,
-    )
-    year = F.coalesce(key_year(F.col("dimsaledateid")), F.lit(-1))
-    _write(sales.withColumn(SALE_YEAR, year), f"{root}/fact_salesactual", partition_by=SALE_YEAR)
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        first = {
+            "dim_location": pool.submit(write_dim, "dim_location",
+                                        lambda: dims.build_dim_location(customer, store, reseller)),
+            "dim_channel": pool.submit(write_dim, "dim_channel", lambda: dims.build_dim_channel(
+                feeds["stage_channel"], feeds["stage_channel_category"])),
+            "dim_product": pool.submit(write_dim, "dim_product", lambda: dims.build_dim_product(
+                feeds["stage_product"], feeds["stage_product_type"], feeds["stage_product_category"])),
+            "dim_date": pool.submit(write_dim, "dim_date", lambda: build_dim_date(spark, calendar)),
+            "addresses": pool.submit(_write, dims.rejected_addresses(customer, store, reseller),
+                                     f"{root}/rejects/addresses"),
+        }
+        location = first["dim_location"].result()
+        second = {
+            "dim_store": pool.submit(write_dim, "dim_store", lambda: dims.build_dim_store(store, location)),
+            "dim_reseller": pool.submit(write_dim, "dim_reseller",
+                                        lambda: dims.build_dim_reseller(reseller, location)),
+            "dim_customer": pool.submit(write_dim, "dim_customer",
+                                        lambda: dims.build_dim_customer(customer, location)),
+        }
+        built = {name: f.result() for name, f in {**first, **second}.items() if name.startswith("dim_")}
+
+        def small(name: str) -> bool:
+            return counts[name] <= BROADCAST_MAX_ROWS
+
+        plan = facts.LookupPlan(
+            product=small("dim_product"), store=small("dim_store"), reseller=small("dim_reseller"),
+            customer=small("dim_customer"), channel=small("dim_channel"),
+        )
+        product_targets = feeds["stage_target_data_product"]
+        seller_targets = feeds["stage_target_data_channel"]
+        sales = facts.build_fact_sales_actual(
+            feeds["stage_sales_detail"], feeds["stage_sales_header"], built["dim_product"], built["dim_store"],
+            built["dim_reseller"], built["dim_customer"], built["dim_channel"], calendar, plan,
+        )
+        year = F.coalesce(key_year(F.col("dimsaledateid")), F.lit(-1))
+        writes = [
+            (facts.build_fact_product_sales_target(product_targets, built["dim_product"], calendar, plan.product),
+             f"{root}/fact_productsalestarget", None),
+            (facts.rejected_product_targets(product_targets), f"{root}/rejects/product_targets", None),
+            (facts.build_fact_seller_sales_target(seller_targets, built["dim_store"], built["dim_reseller"],
+                                                  built["dim_channel"], calendar, store_labels),
+             f"{root}/fact_srcsalestarget", None),
+            (facts.rejected_seller_targets(seller_targets), f"{root}/rejects/seller_targets", None),
+            (sales.withColumn(SALE_YEAR, year), f"{root}/fact_salesactual", SALE_YEAR),
+        ]
+        for f in [pool.submit(_write, df, path, part) for df, path, part in writes]:
+            f.result()
+        first["addresses"].result()
     wh = Warehouse.open(spark, root, calendar, counts)
     _write(facts.rejected_sales_lines(wh.fact_salesactual), f"{root}/rejects/sales_lines")
     return wh
