@@ -434,3 +434,23 @@ def unknown_member_share(wh: Warehouse) -> DataFrame:
         "unknown_share", ratio(F.col("unknown_rows"), F.col("fact_rows"))
     )
 
+
+
+def channel_target_attainment(wh: Warehouse) -> DataFrame:
+    """Realized sales amount of each channel against its summed yearly seller targets.
+
+    Every seller target row names a channel; rows whose channel spelling
+    resolved to a member are summed per channel and year and set against the
+    channel's dated sales that year (0 when none).
+    """
+    targets = _seller_targets(wh, "dimchannelid").groupBy("dimchannelid", "year").agg(
+        F.sum("salestargetamount").alias("target_amount"))
+    actual = sales(wh).filter(F.col("dimchannelid") != UNKNOWN_KEY).groupBy("dimchannelid", "year").agg(
+        F.sum("salesamount").alias("_amount"))
+    return (
+        targets.join(actual, ["dimchannelid", "year"], "left")
+        .join(channels(wh), "dimchannelid")
+        .select("channel_name", "year", "target_amount",
+                F.coalesce(F.col("_amount"), F.lit(0)).alias("sales_amount"))
+        .withColumn("attainment_percent", percent(F.col("sales_amount"), F.col("target_amount")))
+    )

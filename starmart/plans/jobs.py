@@ -289,6 +289,7 @@ product_target_attainment = _report(analytics.product_target_attainment)
 store_target_attainment = _report(analytics.store_target_attainment)
 reseller_target_attainment = _report(analytics.reseller_target_attainment)
 unknown_member_share = _report(analytics.unknown_member_share)
+channel_target_attainment = _report(analytics.channel_target_attainment)
 
 
 

@@ -1,11 +1,11 @@
-"""Reference SQL of the queries, for checking the Spark plans with another engine.
+"""Equivalent SQL of the queries, for checking the Spark plans with another engine.
 
 Each file in ``sql/`` holds one SELECT over the staging tables (registered
 under their feed names) or over other files' results, referenced by file
 name. ``compose`` turns a file into one self-contained statement by adding
 every referenced result as a common table expression, dependencies first.
 The SQL is written for DuckDB and states what each query returns in plain
-relational terms; it is a test oracle, not an execution path.
+relational terms; it is a cross-check for tests, not an execution path.
 """
 
 from __future__ import annotations

@@ -14,6 +14,7 @@ way leaves the previous staging tables as they were.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,9 +43,11 @@ def split_feed(df: DataFrame, feed: str) -> tuple[DataFrame, DataFrame]:
     return loaded, rejected
 
 
-def load_staging_feeds(spark: SparkSession, feeds: StagingFeeds, target: str) -> DataFrame:
+def load_staging_feeds(spark: SparkSession, feeds: StagingFeeds, target: str, parallelism: int = 4) -> DataFrame:
     """Load all feeds into ``target``/<feed> and ``target``/quarantine; return per-feed counts.
 
+    The feeds are written as concurrent Spark jobs, ``parallelism`` at a time.
+
     Columns of the result: feed, rows_read, rows_loaded, rows_rejected.
     """
     frames = {}
@@ -54,16 +57,19 @@ def load_staging_feeds(spark: SparkSession, feeds: StagingFeeds, target: str) ->
         frames[feed] = df
     target = target.rstrip("/")
     incoming = f"{target}/_incoming/{uuid.uuid4().hex[:12]}"
-    rejected_parts = []
-    for feed, df in frames.items():
-        loaded, rejected = split_feed(df, feed)
-        loaded.write.parquet(f"{incoming}/{feed}")
-        rejected_parts.append(rejected)
-    reduce(DataFrame.unionByName, rejected_parts).write.parquet(f"{incoming}/quarantine")
-
-    for feed in FEEDS:
-        spark.read.parquet(f"{incoming}/{feed}").write.mode("overwrite").parquet(f"{target}/{feed}")
-    spark.read.parquet(f"{incoming}/quarantine").write.mode("overwrite").parquet(f"{target}/quarantine")
+    splits = {feed: split_feed(df, feed) for feed, df in frames.items()}
+    quarantine = reduce(DataFrame.unionByName, [rejected for _, rejected in splits.values()])
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        staged = [pool.submit(loaded.write.parquet, f"{incoming}/{feed}") for feed, (loaded, _) in splits.items()]
+        staged.append(pool.submit(quarantine.write.parquet, f"{incoming}/quarantine"))
+        for f in staged:
+            f.result()
+
+        def publish(name: str) -> None:
+            spark.read.parquet(f"{incoming}/{name}").write.mode("overwrite").parquet(f"{target}/{name}")
+
+        for f in [pool.submit(publish, name) for name in [*FEEDS, "quarantine"]]:
+            f.result()
 
     loaded = reduce(DataFrame.unionByName, [
         spark.read.parquet(f"{target}/{feed}").agg(F.count(F.lit(1)).alias("n"))

@@ -12,6 +12,9 @@ hash bucket of the line id:
   ``versions`` and replaced (dynamic partition overwrite), so a batch costs
   the size of the buckets it touches, not of the table.
 
+Both writes shuffle by bucket first, so a batch adds one file per touched
+bucket rather than one per task and bucket.
+
 No watermark applies: a correction arriving any time later still wins if it
 is the latest.
 """
@@ -48,12 +51,12 @@ def merge_batch(spark: SparkSession, batch: DataFrame, root: str, buckets: int =
         current = existing.join(F.broadcast(touched_buckets), BUCKET, "left_semi")
         same = reduce(lambda a, b: a & b, [incoming[c].eqNullSafe(current[c]) for c in columns + [BUCKET]])
         incoming = incoming.join(current, same, "left_anti")
-    incoming.write.mode("append").partitionBy(BUCKET).parquet(versions_path)
+    incoming.repartition(BUCKET).write.mode("append").partitionBy(BUCKET).parquet(versions_path)
 
     touched = batch.filter(F.col("sales_detail_id").isNotNull()).select(_bucket(buckets).alias(BUCKET)).distinct()
     versions = spark.read.schema(schema).parquet(versions_path).join(F.broadcast(touched), BUCKET, "left_semi")
     latest = latest_versions(versions.drop(BUCKET)).withColumn(BUCKET, _bucket(buckets))
-    (latest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (latest.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(lines_path))
 
 

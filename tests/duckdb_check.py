@@ -1,4 +1,4 @@
-"""Runs a query both on Spark and, through its reference SQL, on DuckDB, and compares the results."""
+"""Runs a query both on Spark and, through its equivalent SQL, on DuckDB, and compares the results."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 from starmart.plans import jobs
-from starmart.plans.reference_sql import compose
+from starmart.plans.sql_statements import compose
 from starmart.schemas import FEEDS
 
 REL_TOL = 1e-9
@@ -48,7 +48,7 @@ def _close(a, b) -> bool:
 
 
 def compare(spark, staging_dir: str, name: str, con=None) -> tuple[bool, str]:
-    """(equal, explanation) for query ``name`` on Spark against its reference SQL."""
+    """(equal, explanation) for query ``name`` on Spark against its equivalent SQL."""
     con = con or duckdb_with_feeds(staging_dir)
     spark_df = getattr(jobs, name)(spark, staging_dir)
     mine = [tuple(_norm(v) for v in row) for row in spark_df.collect()]

@@ -32,5 +32,8 @@ def test_dated_reports_prune_the_undated_partition(spark, example):
 
 def test_fact_scan_reads_only_needed_columns(spark, example):
     plan = plan_of(jobs.category_sales(spark, example))
-    fact_scan = [line for line in plan.splitlines() if "fact_salesactual" in line][0]
-    assert "saleunitprice" not in fact_scan and "salesheaderid" not in fact_scan
+    fact_scans = [line for line in plan.splitlines() if "PartitionFilters: [isnotnull(sale_year" in line]
+    assert fact_scans
+    read_schema = fact_scans[0].split("ReadSchema:")[1]
+    assert "saletotalprofit" in read_schema
+    assert "saleunitprice" not in read_schema and "salesheaderid" not in read_schema

@@ -1,10 +1,10 @@
-"""Every query with reference SQL returns what DuckDB computes from the same feeds."""
+"""Every query with equivalent SQL returns what DuckDB computes from the same feeds."""
 
 import pytest
 
-from oracle import compare, duckdb_with_feeds
+from duckdb_check import compare, duckdb_with_feeds
 from starmart.plans import jobs
-from starmart.plans.reference_sql import available
+from starmart.plans.sql_statements import available
 
 QUERIES = [name for name in available() if hasattr(jobs, name)]
 
@@ -20,7 +20,7 @@ def duck(sf001):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_reference_sql(spark, sf001, duck, name):
+def test_query_matches_sql_statements(spark, sf001, duck, name):
     ok, why = compare(spark, sf001, name, duck)
     assert ok, why
 
@@ -31,7 +31,7 @@ ODD_QUERIES = ["build_fact_sales_actual", "category_sales", "bonus_allocations_b
 
 
 @pytest.mark.parametrize("name", ODD_QUERIES)
-def test_odd_rows_match_reference_sql(spark, data_root, name):
+def test_odd_rows_match_sql_statements(spark, data_root, name):
     folder = f"{data_root}/odd"
     ok, why = compare(spark, folder, name, duckdb_with_feeds(folder))
     assert ok, why
