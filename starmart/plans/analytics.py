@@ -79,17 +79,26 @@ def reseller_yearly_sales(wh: Warehouse) -> DataFrame:
 
 
 def new_customers_by_month(wh: Warehouse) -> DataFrame:
-    """Customer ids by the month of their first purchase, with that month's amount."""
+    """Customer ids by the month of their first purchase, with that month's amount.
+
+    Months are keyed as integers (yyyymm) so both aggregations keep
+    fixed-width buffers and run as hash aggregates.
+    """
     customers = dim(wh, "dim_customer").select("dimcustomerid", F.col("customerid").alias("customer_id"))
     monthly = (
         sales(wh).filter(F.col("dimcustomerid") != UNKNOWN_KEY)
         .join(customers, "dimcustomerid")
-        .groupBy("customer_id", _yearmonth().alias("yearmonth"))
-        .agg(F.sum("salesamount").alias("amount"))
-    )
-    first = monthly.groupBy("customer_id").agg(F.min(F.struct("yearmonth", "amount")).alias("_first"))
-    return first.groupBy(F.col("_first.yearmonth").alias("yearmonth")).agg(
-        F.count(F.lit(1)).alias("new_customers"), F.sum("_first.amount").alias("first_month_amount")
+        .groupBy("customer_id", (F.col("dimsaledateid") / 100).cast("int").alias("_month"))
+        .agg(F.sum("salesamount").alias("_amount"))
+    )
+    first = monthly.groupBy("customer_id").agg(
+        F.min("_month").alias("_month"), F.min_by("_amount", "_month").alias("_amount"))
+    per_month = first.groupBy("_month").agg(
+        F.count(F.lit(1)).alias("new_customers"), F.sum("_amount").alias("first_month_amount"))
+    month = F.col("_month").cast("string")
+    return per_month.select(
+        F.concat(F.substring(month, 1, 4), F.lit("-"), F.substring(month, 5, 2)).alias("yearmonth"),
+        "new_customers", "first_month_amount",
     )
 
 

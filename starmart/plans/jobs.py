@@ -28,6 +28,7 @@ from starmart.streaming import dedupe, file_loads, sales_fact
 from starmart.sources.feeds import StagingFeeds, open_feeds
 
 _WAREHOUSES: dict[tuple[str, str], Warehouse] = {}
+_BUILD_LOCKS: dict[tuple[str, str], threading.Lock] = {}
 _LOCK = threading.Lock()
 
 
@@ -35,19 +36,32 @@ def _key(spark: SparkSession, staging_dir: str) -> tuple[str, str]:
     return spark.sparkContext.applicationId, staging_dir.rstrip("/")
 
 
+def _build_lock(key: tuple[str, str]) -> threading.Lock:
+    with _LOCK:
+        return _BUILD_LOCKS.setdefault(key, threading.Lock())
+
+
 def rebuild_warehouse(spark: SparkSession, staging_dir: str) -> Warehouse:
     """Build the star schema from the feeds now and make it the session's warehouse."""
-    wh = _build(spark, open_feeds(spark, staging_dir), scratch_path(spark, "warehouse"))
-    with _LOCK:
-        _WAREHOUSES[_key(spark, staging_dir)] = wh
+    key = _key(spark, staging_dir)
+    with _build_lock(key):
+        wh = _build(spark, open_feeds(spark, staging_dir), scratch_path(spark, "warehouse"))
+        with _LOCK:
+            _WAREHOUSES[key] = wh
     return wh
 
 
 def warehouse(spark: SparkSession, staging_dir: str) -> Warehouse:
-    """The session's warehouse for ``staging_dir``, built on first use."""
-    with _LOCK:
-        wh = _WAREHOUSES.get(_key(spark, staging_dir))
-    return wh if wh is not None else rebuild_warehouse(spark, staging_dir)
+    """The session's warehouse for ``staging_dir``, built on first use (once, even under concurrent jobs)."""
+    key = _key(spark, staging_dir)
+    with _build_lock(key):
+        with _LOCK:
+            wh = _WAREHOUSES.get(key)
+        if wh is None:
+            wh = _build(spark, open_feeds(spark, staging_dir), scratch_path(spark, "warehouse"))
+            with _LOCK:
+                _WAREHOUSES[key] = wh
+    return wh
 
 
 def feeds(spark: SparkSession, staging_dir: str) -> StagingFeeds:

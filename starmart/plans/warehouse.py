@@ -35,8 +35,10 @@ TABLES = DIMENSIONS + FACTS
 # Year partition column of the sales fact; -1 holds lines without a calendar date.
 SALE_YEAR = "sale_year"
 
-# Dimensions up to this many members are broadcast to the fact build's tasks.
-BROADCAST_MAX_ROWS = 2_000_000
+# Dimensions up to this many members are broadcast to the fact build's and
+# the reports' tasks; a lookup projection is a key and one or two narrow
+# columns, so this bounds a broadcast to a few tens of megabytes.
+BROADCAST_MAX_ROWS = 1_000_000
 
 
 @dataclass

@@ -95,3 +95,31 @@ def test_reconcile_row_counts(spark, example):
 def test_product_targets_outside_calendar_get_unknown_date(spark, example):
     keys = rows(jobs.build_fact_product_sales_target(spark, example), "dimtargetdateid")
     assert keys == [(-1,), (20130101,), (20130101,)]
+
+
+def test_target_name_and_channel_resolution(spark, tmp_path):
+    from worked_example import feeds_rows, write_feeds
+    rows = feeds_rows()
+    store_rows = list(rows["stage_store"])
+    a = ("7 Ash St", "Springfield", 77777, "Ohio", "United States")
+    store_rows.append((4, 1, 7, "Manager 7", a[0], a[1], a[3], a[4], a[2], "555-0107", *rows["stage_store"][0][10:]))
+    rows["stage_store"] = store_rows
+    rows["stage_target_data_channel"] = [
+        (2013, "online", "Store Number 7", 100), (2013, "On line", "7", 200),
+        (2013, "BOUTIQUE", "Store Number 10", 300), (2013, "Boutique", "Store Number 10", 300),
+        (2013, "Boutique", "Ray Supply", 400), (2013, "Boutique", "Store Number 10", None),
+    ]
+    folder = write_feeds(spark, str(tmp_path / "targets"), rows)
+    channels = {r.channel_name: r.channel_id for r in jobs.resolve_target_channels(spark, folder).collect()}
+    assert channels == {"online": 2, "On line": -1, "BOUTIQUE": 1, "Boutique": 1}
+    stores = {r.target_name: (r.label, r.matched_stores) for r in jobs.resolve_target_stores(spark, folder).collect()}
+    assert stores["Store Number 7"] == ("Store Number 7", 0)
+    assert stores["7"] == ("7", 1)
+    assert stores["Store Number 10"] == ("10", 1)
+    fact = jobs.build_fact_seller_sales_target(spark, folder)
+    assert fact.count() == 5
+    assert fact.filter("dimresellerid <> -1").count() == 1
+    targets = jobs.yearly_seller_targets(spark, folder).collect()
+    assert [(r.store_name, r.target_amount) for r in targets] == [("Store Number 10", 300.0)]
+    summed = jobs.yearly_seller_targets_summed(spark, folder).first()
+    assert (summed.target_amount, summed.target_rows) == (600.0, 2)
