@@ -44,10 +44,12 @@ def assign_surrogate_keys(df: DataFrame, key: str, order_by: Sequence[str],
     repeatable. The rows are materialized once under the scratch folder.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = _order(order_by)
+    # Without an explicit count, adaptive execution may merge neighbouring
+    # ranges of a small input; merged ranges stay in key order.
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
     positioned = (
-        df.repartitionByRange(n, *order)
+        ranged
         .sortWithinPartitions(*order)
         .withColumn("_row_id", F.monotonically_increasing_id())
     )
