@@ -58,12 +58,27 @@ def store_names(numbers: Sequence[int]) -> list[str]:
     return [f"Store Number {n}" for n in numbers]
 
 
+# Largest number of member keys turned into a literal filter on the fact scan.
+MAX_PUSHED_KEYS = 1000
+
+
 def reported_stores(wh: Warehouse, stores: Sequence[int] = REPORTED_STORES) -> DataFrame:
     """Store members named after the reported store numbers (a handful of rows)."""
     named = wh.dim_store.filter(F.col("storename").isin(store_names(stores)))
     return F.broadcast(named.select("dimstoreid", F.col("storename").alias("store_name")))
 
 
+def reported_store_keys(wh: Warehouse, stores: Sequence[int] = REPORTED_STORES) -> list[int] | None:
+    """Member keys of the reported stores, when few enough to push into the fact scan.
+
+    The list is bounded by the number of store members carrying the reported
+    names; beyond ``MAX_PUSHED_KEYS`` the reports rely on the join alone.
+    """
+    named = wh.dim_store.filter(F.col("storename").isin(store_names(stores))).select("dimstoreid")
+    keys = [r.dimstoreid for r in named.limit(MAX_PUSHED_KEYS + 1).collect()]
+    return keys if len(keys) <= MAX_PUSHED_KEYS else None
+
+
 def products(wh: Warehouse) -> DataFrame:
     """Product members, Unknown included, under report column names."""
     return dim(wh, "dim_product").select(
@@ -170,7 +185,12 @@ def yearly_seller_targets_summed(wh: Warehouse, stores_: Sequence[int] = REPORTE
 
 
 def _reported_sales(wh: Warehouse, stores_: Sequence[int], dated: bool = True) -> DataFrame:
-    return sales(wh, dated).join(reported_stores(wh, stores_), "dimstoreid")
+    """Sales of the reported stores; their keys also filter the fact scan itself."""
+    fact = sales(wh, dated)
+    keys = reported_store_keys(wh, stores_)
+    if keys is not None:
+        fact = fact.filter(F.col("dimstoreid").isin(keys))
+    return fact.join(reported_stores(wh, stores_), "dimstoreid")
 
 
 def yearly_sales(wh: Warehouse, stores_: Sequence[int] = REPORTED_STORES) -> DataFrame:
@@ -282,7 +302,11 @@ def bonus_allocations_corrected(wh: Warehouse, pool: float = BONUS_POOL,
 
 def sales_with_margin(wh: Warehouse, stores_: Sequence[int] = REPORTED_STORES) -> DataFrame:
     """The reported stores' sales lines, any date, with the product's unit margin."""
-    lines = wh.fact_salesactual.join(reported_stores(wh, stores_).select("dimstoreid"), "dimstoreid")
+    lines = wh.fact_salesactual
+    keys = reported_store_keys(wh, stores_)
+    if keys is not None:
+        lines = lines.filter(F.col("dimstoreid").isin(keys))
+    lines = lines.join(reported_stores(wh, stores_).select("dimstoreid"), "dimstoreid")
     margins = products(wh).select("dimproductid", F.col("productprofitmarginunitpercent").alias("margin_percent"))
     fact_columns = wh.fact_salesactual.columns
     return lines.join(margins, "dimproductid", "left").select("margin_percent", *fact_columns)

@@ -5,7 +5,9 @@ table once as Parquet under one root folder: dimensions first (their keys
 are fixed on write), then the calendar, then the facts, which read the
 written dimensions so that every fact key is -1 or a key of the dimension
 written in the same build. The sales fact is partitioned by sale year, so a
-report that filters on a year reads only that year's files.
+report that filters on a year reads only that year's files, and sorted by
+store within each file (the write sorts by year anyway), so a filter on a few
+stores skips most row groups by their min/max statistics.
 
 Rows the load leaves out (invalid addresses, targets without a value, lines
 without a unit price or cost) are written beside the tables under
@@ -158,7 +160,8 @@ def build_warehouse(spark: SparkSession, feeds: StagingFeeds, root: str,
                                                   built["dim_channel"], calendar, store_labels),
              f"{root}/fact_srcsalestarget", None),
             (facts.rejected_seller_targets(seller_targets), f"{root}/rejects/seller_targets", None),
-            (sales.withColumn(SALE_YEAR, year), f"{root}/fact_salesactual", SALE_YEAR),
+            (sales.withColumn(SALE_YEAR, year).sortWithinPartitions(SALE_YEAR, "dimstoreid"),
+             f"{root}/fact_salesactual", SALE_YEAR),
         ]
         for f in [pool.submit(_write, df, path, part) for df, path, part in writes]:
             f.result()

@@ -37,3 +37,8 @@ def test_fact_scan_reads_only_needed_columns(spark, example):
     read_schema = fact_scans[0].split("ReadSchema:")[1]
     assert "saletotalprofit" in read_schema
     assert "saleunitprice" not in read_schema and "salesheaderid" not in read_schema
+
+
+def test_reported_store_keys_reach_the_fact_scan(spark, example):
+    plan = plan_of(jobs.category_sales(spark, example))
+    assert "In(dimstoreid" in plan
