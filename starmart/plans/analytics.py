@@ -463,3 +463,46 @@ def channel_target_attainment(wh: Warehouse) -> DataFrame:
                 F.coalesce(F.col("_amount"), F.lit(0)).alias("sales_amount"))
         .withColumn("attainment_percent", percent(F.col("sales_amount"), F.col("target_amount")))
     )
+
+
+def customer_retention_by_year(wh: Warehouse) -> DataFrame:
+    """Per known store and year: distinct customer ids, and how many buy there again the next year.
+
+    Customers are reduced to distinct (store, customer, year) rows first, so
+    the self-join matches each customer-year once, never pairs of lines.
+    """
+    customers = dim(wh, "dim_customer").select("dimcustomerid", F.col("customerid").alias("customer_id"))
+    active = (
+        _store_sales(wh).filter(F.col("dimcustomerid") != UNKNOWN_KEY)
+        .join(customers, "dimcustomerid")
+        .select("store_name", "customer_id", "year")
+        .distinct()
+    )
+    following = active.select("store_name", "customer_id", (F.col("year") - 1).alias("year"),
+                              F.lit(True).alias("_returns"))
+    return (
+        active.join(following, ["store_name", "customer_id", "year"], "left")
+        .groupBy("store_name", "year")
+        .agg(F.count(F.lit(1)).alias("customers"), F.count_if(F.col("_returns")).alias("retained_next_year"))
+        .withColumn("retention_rate", ratio(F.col("retained_next_year"), F.col("customers")))
+    )
+
+
+def reseller_location_sales(wh: Warehouse) -> DataFrame:
+    """Realized amount and profit of reseller sales by the reseller's own state, country and year."""
+    reseller_places = (
+        dim(wh, "dim_reseller").filter(F.col("dimresellerid") != UNKNOWN_KEY)
+        .select("dimresellerid", F.col("dimlocationid").alias("_reseller_location"))
+        .join(locations(wh), F.col("_reseller_location") == F.col("dimlocationid"))
+        .select("dimresellerid", "country", "state_province")
+    )
+    return (
+        sales(wh).filter(F.col("dimresellerid") != UNKNOWN_KEY)
+        .join(reseller_places, "dimresellerid")
+        .groupBy("country", "state_province", "year")
+        .agg(
+            F.count_distinct("dimresellerid").alias("resellers"),
+            F.sum("salesamount").alias("total_amount"),
+            exact_sum("saletotalprofit").alias("total_profit"),
+        )
+    )

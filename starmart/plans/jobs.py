@@ -304,6 +304,8 @@ store_target_attainment = _report(analytics.store_target_attainment)
 reseller_target_attainment = _report(analytics.reseller_target_attainment)
 unknown_member_share = _report(analytics.unknown_member_share)
 channel_target_attainment = _report(analytics.channel_target_attainment)
+customer_retention_by_year = _report(analytics.customer_retention_by_year)
+reseller_location_sales = _report(analytics.reseller_location_sales)
 
 
 
