@@ -102,8 +102,13 @@ def new_customers_by_month(wh: Warehouse) -> DataFrame:
     )
 
 
-def approx_distinct_customers_by_store_year(wh: Warehouse, relative_error: float = 0.01) -> DataFrame:
-    """Estimated distinct customer ids per known store and year (HyperLogLog++)."""
+def approx_distinct_customers_by_store_year(wh: Warehouse, relative_error: float = 0.005) -> DataFrame:
+    """Estimated distinct customer ids per known store and year (HyperLogLog++).
+
+    At a 0.5% relative error the sketch has 2^16 registers (48 KB per store
+    and year), enough that collisions among a few dozen customers are rare,
+    so small stores stay within a few percent as well as large ones.
+    """
     customers = dim(wh, "dim_customer").select("dimcustomerid", F.col("customerid").alias("customer_id"))
     return (
         _store_sales(wh).filter(F.col("dimcustomerid") != UNKNOWN_KEY)
