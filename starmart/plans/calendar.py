@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions import dates as D
+from starmart.operators.keys import add_unknown_member
 
 
 @dataclass(frozen=True)
@@ -22,7 +23,7 @@ class CalendarSpec:
 
     ``corrected`` fixes the warehouse's calendar quirks: the weekend flag,
     the early Thanksgiving, the fiscal year-quarter and the long date's double
-    space. ``load_date`` is stamped as ``effective_date`` so rebuilds repeat.
+    space; the corrected calendar also carries an Unknown day keyed -1. ``load_date`` is stamped as ``effective_date`` so rebuilds repeat.
     """
 
     start: str = "2013-01-01"
@@ -149,7 +150,12 @@ def build_dim_date(spark: SparkSession, spec: CalendarSpec = DEFAULT_CALENDAR) -
     ints = ["date_pkey", "day_num_in_week", "day_num_in_month", "day_num_in_year", "week_begin_date_nkey",
             "week_end_date_nkey", "week_num_in_year", "month_num_in_year", "quarter", "year",
             "fiscal_week_num", "fiscal_month_num", "fiscal_quarter", "fiscal_halfyear", "fiscal_year"]
-    return typed.select(*[F.col(c).cast("int").alias(c) if c in ints else F.col(c) for c in DIM_DATE_COLUMNS])
+    days = typed.select(*[F.col(c).cast("int").alias(c) if c in ints else F.col(c) for c in DIM_DATE_COLUMNS])
+    if spec.corrected:
+        # Corrected calendars carry an Unknown day keyed -1, so facts dated
+        # outside the range still find a calendar member.
+        return add_unknown_member(days)
+    return days
 
 
 # ------------------------------------------------------- calendar of sale days

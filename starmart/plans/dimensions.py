@@ -108,11 +108,16 @@ def build_dim_reseller(reseller: DataFrame, dim_location: DataFrame) -> DataFram
     return add_unknown_member(assign_surrogate_keys(rows, "dimresellerid", order))
 
 
-def build_dim_customer(customer: DataFrame, dim_location: DataFrame) -> DataFrame:
+class DuplicateMemberError(ValueError):
+    """A natural key that must identify one member identifies several."""
+
+
+def build_dim_customer(customer: DataFrame, dim_location: DataFrame, unique_ids: bool = False) -> DataFrame:
     """One member per distinct projected customer record at a known location.
 
     Exact repeats collapse; an id at two addresses becomes two members, which
-    the sales fact then matches twice.
+    the sales fact then matches twice. With ``unique_ids`` such an id fails
+    the build instead.
     """
     rows = _with_location(customer, dim_location).select(
         "dimlocationid",
@@ -124,6 +129,10 @@ def build_dim_customer(customer: DataFrame, dim_location: DataFrame) -> DataFram
     ).distinct()
     order = ["customerid", "dimlocationid", "customerfullname", "customerfirstname", "customerlastname",
              "customergender"]
+    if unique_ids:
+        repeated = rows.groupBy("customerid").count().filter(F.col("count") > 1).limit(5).collect()
+        if repeated:
+            raise DuplicateMemberError(f"customer ids with several records: {[r.customerid for r in repeated]}")
     return add_unknown_member(assign_surrogate_keys(rows, "dimcustomerid", order))
 
 

@@ -17,7 +17,7 @@ without a unit price or cost) are written beside the tables under
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -97,9 +97,14 @@ def _write(df: DataFrame, path: str, partition_by: str | None = None) -> None:
 
 def build_warehouse(spark: SparkSession, feeds: StagingFeeds, root: str,
                     calendar: CalendarSpec = DEFAULT_CALENDAR,
-                    store_labels: dict[str, str] | None = None, parallelism: int = 4) -> Warehouse:
+                    store_labels: dict[str, str] | None = None, parallelism: int = 4,
+                    corrected: bool = False) -> Warehouse:
     """Build and write all ten tables under ``root``; return them opened.
 
+    ``corrected`` builds the corrected variant: the corrected calendar (with
+    an Unknown day), any 'Store Number N' target label resolving to store N,
+    and a failed build when a customer id has several records.
+
     Builds that do not depend on each other are submitted as concurrent
     Spark jobs (up to ``parallelism`` at a time), so small dimension jobs
     share the cluster instead of queueing behind each other: first the
@@ -107,6 +112,8 @@ def build_warehouse(spark: SparkSession, feeds: StagingFeeds, root: str,
     that need locations, then the three facts.
     """
     root = root.rstrip("/")
+    if corrected:
+        calendar = replace(calendar, corrected=True)
     counts: dict[str, int] = {}
     customer, store, reseller = feeds["stage_customer"], feeds["stage_store"], feeds["stage_reseller"]
 
@@ -134,7 +141,7 @@ def build_warehouse(spark: SparkSession, feeds: StagingFeeds, root: str,
             "dim_reseller": pool.submit(write_dim, "dim_reseller",
                                         lambda: dims.build_dim_reseller(reseller, location)),
             "dim_customer": pool.submit(write_dim, "dim_customer",
-                                        lambda: dims.build_dim_customer(customer, location)),
+                                        lambda: dims.build_dim_customer(customer, location, unique_ids=corrected)),
         }
         built = {name: f.result() for name, f in {**first, **second}.items() if name.startswith("dim_")}
 
@@ -157,7 +164,8 @@ def build_warehouse(spark: SparkSession, feeds: StagingFeeds, root: str,
              f"{root}/fact_productsalestarget", None),
             (facts.rejected_product_targets(product_targets), f"{root}/rejects/product_targets", None),
             (facts.build_fact_seller_sales_target(seller_targets, built["dim_store"], built["dim_reseller"],
-                                                  built["dim_channel"], calendar, store_labels),
+                                                  built["dim_channel"], calendar, store_labels,
+                                                  any_store_number=corrected),
              f"{root}/fact_srcsalestarget", None),
             (facts.rejected_seller_targets(seller_targets), f"{root}/rejects/seller_targets", None),
             (sales.withColumn(SALE_YEAR, year).sortWithinPartitions(SALE_YEAR, "dimstoreid"),
