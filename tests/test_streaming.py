@@ -64,3 +64,18 @@ def test_stream_dedupe_collapses_repeats_across_batches(spark, tmp_path):
         latest_versions(everything).select(*sorted(got.columns)).collect(), key=repr)
     first = got.filter("sales_detail_id = 1").first()
     assert (first.sales_amount, first.versions) == (70.0, 2)
+
+
+def test_a_failing_file_adds_none_of_its_rows(spark, tmp_path):
+    import pytest
+    lines = feeds_rows()["stage_sales_detail"]
+    incoming, target = tmp_path / "in", str(tmp_path / "out")
+    source = file_loads.FeedSource("stage_sales_detail", f"{incoming}/stage_sales_detail*.parquet", str(incoming))
+    _add_file(spark, str(incoming), "stage_sales_detail", lines[:5], "a")
+    file_loads.load_new_files(spark, source, f"{target}/t", f"{target}/ck")
+    # A made-up damaged file: its name matches the feed, its bytes are not Parquet.
+    (incoming / "stage_sales_detail-broken.parquet").write_bytes(b"not a parquet file")
+    _add_file(spark, str(incoming), "stage_sales_detail", lines[5:], "b")
+    with pytest.raises(Exception):
+        file_loads.load_new_files(spark, source, f"{target}/t", f"{target}/ck")
+    assert spark.read.parquet(f"{target}/t").count() == 5
