@@ -8,7 +8,6 @@ large feed is a single scan with map-side partial aggregation.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +21,8 @@ def column_contract_violations(df: DataFrame, name: str, columns: Sequence[str],
     """One row per column: nulls and text values longer than ``text_limit`` characters.
 
     Columns: feed, column_name, null_count, too_long (0 for non-text columns).
+    The feed is scanned once; the single row of counts is then spread into
+    one row per column.
     """
     aggs = []
     for c in columns:
@@ -31,12 +32,12 @@ def column_contract_violations(df: DataFrame, name: str, columns: Sequence[str],
         else:
             aggs.append(F.lit(0).cast("long").alias(f"l_{c}"))
     counts = df.agg(*aggs)
-    rows = [
-        counts.select(F.lit(name).alias("feed"), F.lit(c).alias("column_name"),
-                      F.col(f"n_{c}").alias("null_count"), F.col(f"l_{c}").alias("too_long"))
+    per_column = F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"n_{c}").alias("null_count"),
+                 F.col(f"l_{c}").alias("too_long"))
         for c in columns
-    ]
-    return reduce(DataFrame.unionByName, rows)
+    ])
+    return counts.select(F.lit(name).alias("feed"), F.inline(per_column))
 
 
 def key_violations(df: DataFrame, name: str, key: str) -> DataFrame:

@@ -14,8 +14,6 @@ partitions are bounded (days of a year, products of a store).
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -432,24 +430,21 @@ def reseller_target_attainment(wh: Warehouse) -> DataFrame:
 def unknown_member_share(wh: Warehouse) -> DataFrame:
     """Share of fact rows keyed to an Unknown member, per key column and sale year.
 
-    One aggregation counts all seven keys per year; only the small result is
-    unpivoted into one row per key column.
+    One aggregation counts all seven keys per year in a single scan; only its
+    small result is unpivoted into one row per key column.
     """
     fact = sales(wh, dated=False)
     counts = fact.groupBy(F.col("year").alias("sale_year")).agg(
         F.count(F.lit(1)).alias("fact_rows"),
         *[F.count_if(F.col(k) == UNKNOWN_KEY).alias(k) for k in FACT_KEY_COLUMNS],
     )
-    per_key = [
-        counts.select(F.lit(k).alias("key_column"), "sale_year", "fact_rows", F.col(k).alias("unknown_rows"))
-        for k in FACT_KEY_COLUMNS
-    ]
-    return reduce(DataFrame.unionByName, per_key).withColumn(
-        "unknown_share", ratio(F.col("unknown_rows"), F.col("fact_rows"))
+    long = counts.unpivot(["sale_year", "fact_rows"], FACT_KEY_COLUMNS, "key_column", "unknown_rows")
+    return long.select(
+        "key_column", "sale_year", "fact_rows", "unknown_rows",
+        ratio(F.col("unknown_rows"), F.col("fact_rows")).alias("unknown_share"),
     )
 
 
-
 def channel_target_attainment(wh: Warehouse) -> DataFrame:
     """Realized sales amount of each channel against its summed yearly seller targets.
 
@@ -473,21 +468,21 @@ def channel_target_attainment(wh: Warehouse) -> DataFrame:
 def customer_retention_by_year(wh: Warehouse) -> DataFrame:
     """Per known store and year: distinct customer ids, and how many buy there again the next year.
 
-    Customers are reduced to distinct (store, customer, year) rows first, so
-    the self-join matches each customer-year once, never pairs of lines.
+    Each (store, customer) pair gathers the set of years it bought in (at most
+    the calendar's years), so one scan answers "bought again next year"
+    without joining the sales to themselves.
     """
     customers = dim(wh, "dim_customer").select("dimcustomerid", F.col("customerid").alias("customer_id"))
-    active = (
+    years = (
         _store_sales(wh).filter(F.col("dimcustomerid") != UNKNOWN_KEY)
         .join(customers, "dimcustomerid")
-        .select("store_name", "customer_id", "year")
-        .distinct()
+        .groupBy("store_name", "customer_id")
+        .agg(F.collect_set("year").alias("_years"))
     )
-    following = active.select("store_name", "customer_id", (F.col("year") - 1).alias("year"),
-                              F.lit(True).alias("_returns"))
+    per_year = years.select("store_name", "_years", F.explode("_years").alias("year")).withColumn(
+        "_returns", F.array_contains("_years", F.col("year") + 1))
     return (
-        active.join(following, ["store_name", "customer_id", "year"], "left")
-        .groupBy("store_name", "year")
+        per_year.groupBy("store_name", "year")
         .agg(F.count(F.lit(1)).alias("customers"), F.count_if(F.col("_returns")).alias("retained_next_year"))
         .withColumn("retention_rate", ratio(F.col("retained_next_year"), F.col("customers")))
     )

@@ -142,15 +142,23 @@ def resolve_target_stores(spark: SparkSession, staging_dir: str) -> DataFrame:
 
 
 def reconcile_row_counts(spark: SparkSession, staging_dir: str) -> DataFrame:
-    """Staged lines against fact rows: orphans dropped and rows added by fan-out."""
+    """Staged lines against fact rows: orphans dropped and rows added by fan-out.
+
+    Each input is aggregated once; the one-row results are stacked and folded
+    into a single row (no cross join).
+    """
     f = feeds(spark, staging_dir)
     fact = warehouse(spark, staging_dir).fact_salesactual
-    staged = f["stage_sales_detail"].agg(F.count(F.lit(1)).alias("v")).select(F.lit("staged").alias("k"), "v")
-    orphans = staging.orphan_sales_lines(f).agg(F.count(F.lit(1)).alias("v")).select(F.lit("orphan").alias("k"),
-                                                                                      "v")
-    rows = fact.agg(F.count(F.lit(1)).alias("v")).select(F.lit("fact").alias("k"), "v")
-    ids = fact.agg(F.count_distinct("salesdetailid").alias("v")).select(F.lit("ids").alias("k"), "v")
-    metrics = staged.unionByName(orphans).unionByName(rows).unionByName(ids)
+    staged = f["stage_sales_detail"].agg(F.count(F.lit(1)).alias("staged"))
+    orphans = staging.orphan_sales_lines(f).agg(F.count(F.lit(1)).alias("orphan"))
+    rows = fact.agg(F.count(F.lit(1)).alias("fact"), F.count_distinct("salesdetailid").alias("ids"))
+    metrics = (
+        staged.select(F.lit("staged").alias("k"), F.col("staged").alias("v"))
+        .unionByName(orphans.select(F.lit("orphan").alias("k"), F.col("orphan").alias("v")))
+        .unionByName(rows.select(F.inline(F.array(
+            F.struct(F.lit("fact").alias("k"), F.col("fact").alias("v")),
+            F.struct(F.lit("ids").alias("k"), F.col("ids").alias("v"))))))
+    )
 
     def pick(k: str):
         return F.sum(F.when(F.col("k") == k, F.col("v")))

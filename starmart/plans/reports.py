@@ -270,10 +270,16 @@ def bonus_total(wh: Warehouse, year: int = BONUS_YEAR, stores_: Sequence[int] =
 
 
 def _allocate(attainment: DataFrame, pool: float) -> DataFrame:
-    totals = _total_performance(attainment)
+    """Split ``pool`` per year in proportion to each row's percentage.
+
+    The year's total is a window over the attainment rows, a handful per
+    year, so the fact behind them is scanned once.
+    """
+    in_year = Window.partitionBy("target_year")
+    total = F.sum(F.col("percentage").cast(f"decimal(38,{RATIO_SCALE})")).over(in_year).cast("double")
     share = ratio(F.col("percentage"), F.col("total_performance"))
-    return attainment.withColumnRenamed("target_year", "year").join(totals, "year").select(
-        "store_name", "year", "percentage", "total_performance",
+    return attainment.withColumn("total_performance", total).select(
+        "store_name", F.col("target_year").alias("year"), "percentage", "total_performance",
         share.alias("share"), (share * pool).alias("bonus"),
     )
 
