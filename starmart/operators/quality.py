@@ -72,3 +72,43 @@ def orphan_references(child: DataFrame, child_name: str, child_col: str,
         F.count_if(orphan).alias("orphan_rows"),
         F.count_distinct(F.when(orphan, F.col("_ref"))).alias("orphan_values"),
     ).select(F.lit(f"{child_name}.{child_col} -> {parent_name}.{parent_col}").alias("link"), "*")
+
+
+def orphan_reference_counts(children: dict[str, DataFrame], parents: dict[str, DataFrame],
+                            links: Sequence[tuple[str, str, str, str]]) -> DataFrame:
+    """``orphan_references`` for many links, scanning each child and parent table once.
+
+    ``links`` holds (child table, column, parent table, column). Every child
+    table's references are unpivoted into (link, value) rows in one pass,
+    values compared as text (exact: case and spaces count), and a single join
+    against the parents' distinct keys, tagged by link, serves all links.
+    """
+    def name(c: str, cc: str, p: str, pc: str) -> str:
+        return f"{c}.{cc} -> {p}.{pc}"
+
+    refs = []
+    for child in dict.fromkeys(c for c, _, _, _ in links):
+        pairs = [F.struct(F.lit(name(c, cc, p, pc)).alias("link"), F.col(cc).cast("string").alias("ref"))
+                 for c, cc, p, pc in links if c == child]
+        refs.append(children[child].select(F.inline(F.array(*pairs))).filter(F.col("ref").isNotNull()))
+    keys = []
+    for parent in dict.fromkeys(p for _, _, p, _ in links):
+        pairs = [F.struct(F.lit(name(c, cc, p, pc)).alias("link"), F.col(pc).cast("string").alias("key"))
+                 for c, cc, p, pc in links if p == parent]
+        keys.append(parents[parent].select(F.inline(F.array(*pairs))).filter(F.col("key").isNotNull()))
+    all_refs = refs[0]
+    for r in refs[1:]:
+        all_refs = all_refs.unionByName(r)
+    all_keys = keys[0]
+    for k in keys[1:]:
+        all_keys = all_keys.unionByName(k)
+    all_keys = all_keys.distinct().withColumn("_found", F.lit(True))
+    joined = all_refs.join(all_keys, (all_refs["link"] == all_keys["link"]) & (all_refs["ref"] == all_keys["key"]),
+                           "left").select(all_refs["link"], "ref", "_found")
+    orphan = F.col("_found").isNull()
+    counted = joined.groupBy("link").agg(
+        F.count(F.lit(1)).alias("child_rows"),
+        F.count_if(orphan).alias("orphan_rows"),
+        F.count_distinct(F.when(orphan, F.col("ref"))).alias("orphan_values"),
+    )
+    return counted

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions import dates as D
 from starmart.functions.measures import exact_sum
-from starmart.operators.quality import column_contract_violations, key_violations, orphan_references
+from starmart.operators.quality import column_contract_violations, key_violations, orphan_reference_counts
 from starmart.sources.feeds import StagingFeeds
 
 LINE_COLUMNS = ["sales_detail_id", "sales_header", "product_id", "sales_quantity", "sales_amount"]
@@ -154,5 +154,5 @@ def check_primary_keys(feeds: StagingFeeds) -> DataFrame:
 
 def check_foreign_keys(feeds: StagingFeeds) -> DataFrame:
     """References naming no parent row, per link."""
-    parts = [orphan_references(feeds[c], c, cc, feeds[p], p, pc) for c, cc, p, pc in FOREIGN_KEYS]
-    return reduce(DataFrame.unionByName, parts)
+    tables = {name: feeds[name] for link in FOREIGN_KEYS for name in (link[0], link[2])}
+    return orphan_reference_counts(tables, tables, FOREIGN_KEYS)
