@@ -100,23 +100,37 @@ def new_customers_by_month(wh: Warehouse) -> DataFrame:
     )
 
 
-def approx_distinct_customers_by_store_year(wh: Warehouse, relative_error: float = 0.005) -> DataFrame:
-    """Estimated distinct customer ids per known store and year (HyperLogLog++).
+# Below this estimated count a group's distinct customers are counted exactly,
+# where a difference of one would already be several percent.
+EXACT_BELOW = 2000
 
-    At a 0.5% relative error the sketch has 2^16 registers (48 KB per store
-    and year), enough that collisions among a few dozen customers are rare,
-    so small stores stay within a few percent as well as large ones.
+
+def approx_distinct_customers_by_store_year(wh: Warehouse, relative_error: float = 0.01,
+                                            exact_below: int = EXACT_BELOW) -> DataFrame:
+    """Estimated distinct customer ids per known store and year.
+
+    A HyperLogLog++ sketch (fixed 12 KB per group at 1% error) estimates every
+    group in one pass; groups whose estimate is under ``exact_below`` are then
+    counted exactly from their own rows only, since a sketch's error of one
+    or two ids is large relative to a small count. The list of small groups is
+    bounded by stores times years, so it is broadcast.
     """
     customers = dim(wh, "dim_customer").select("dimcustomerid", F.col("customerid").alias("customer_id"))
-    return (
+    rows = (
         _store_sales(wh).filter(F.col("dimcustomerid") != UNKNOWN_KEY)
         .join(customers, "dimcustomerid")
-        .groupBy("store_name", "year")
-        .agg(
-            F.approx_count_distinct("customer_id", relative_error).cast("double").alias("approx_customers"),
-            F.count(F.lit(1)).alias("lines"),
-        )
+        .select("store_name", "year", "customer_id")
+    )
+    keys = ["store_name", "year"]
+    estimated = rows.groupBy(*keys).agg(
+        F.approx_count_distinct("customer_id", relative_error).alias("_estimate"),
+        F.count(F.lit(1)).alias("lines"),
     )
+    small = estimated.filter(F.col("_estimate") < exact_below).select(*keys)
+    exact = rows.join(F.broadcast(small), keys, "left_semi").groupBy(*keys).agg(
+        F.count_distinct("customer_id").alias("_exact"))
+    return estimated.join(exact, keys, "left").select(
+        *keys, F.coalesce("_exact", "_estimate").cast("double").alias("approx_customers"), "lines")
 
 
 # ----------------------------------------------------------------- stores
