@@ -6,9 +6,9 @@ table touched. Rows holding any text value longer than the text limit are
 set aside in a quarantine table (feed, reason and the row as JSON); all
 other rows are written unchanged, repeats included.
 
-Each feed is first written to a fresh folder of this run; only when every
-feed has been written are the staging tables replaced, so a failure part
-way leaves the previous staging tables as they were.
+Each load is written once, to a fresh folder of its own; only when every
+feed has been written are the catalog's staging tables pointed at it, so a
+failure part way leaves the previous staging tables as they were.
 """
 
 from __future__ import annotations
@@ -43,10 +43,16 @@ def split_feed(df: DataFrame, feed: str) -> tuple[DataFrame, DataFrame]:
     return loaded, rejected
 
 
-def load_staging_feeds(spark: SparkSession, feeds: StagingFeeds, target: str, parallelism: int = 4) -> DataFrame:
-    """Load all feeds into ``target``/<feed> and ``target``/quarantine; return per-feed counts.
+def load_staging_feeds(spark: SparkSession, feeds: StagingFeeds, target: str, database: str | None = None,
+                       parallelism: int = 4) -> DataFrame:
+    """Load all feeds once into a new run folder under ``target``; return per-feed counts.
 
-    The feeds are written as concurrent Spark jobs, ``parallelism`` at a time.
+    Each run writes ``target``/<run>/<feed> and ``target``/<run>/quarantine,
+    the feeds as concurrent Spark jobs (``parallelism`` at a time). Nothing
+    is copied twice: when every feed has been written, and only then, the
+    staging tables ``database``.<feed> (and ``database``.quarantine) are
+    pointed at the new folders in the catalog, so readers switch from one
+    complete load to the next. Earlier run folders are left in place.
 
     Columns of the result: feed, rows_read, rows_loaded, rows_rejected.
     """
@@ -55,28 +61,23 @@ def load_staging_feeds(spark: SparkSession, feeds: StagingFeeds, target: str, pa
         df = feeds[feed]
         check_feed_schema(df, feed)
         frames[feed] = df
-    target = target.rstrip("/")
-    incoming = f"{target}/_incoming/{uuid.uuid4().hex[:12]}"
+    run = f"{target.rstrip('/')}/run-{uuid.uuid4().hex[:12]}"
     splits = {feed: split_feed(df, feed) for feed, df in frames.items()}
     quarantine = reduce(DataFrame.unionByName, [rejected for _, rejected in splits.values()])
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        staged = [pool.submit(loaded.write.parquet, f"{incoming}/{feed}") for feed, (loaded, _) in splits.items()]
-        staged.append(pool.submit(quarantine.write.parquet, f"{incoming}/quarantine"))
-        for f in staged:
-            f.result()
-
-        def publish(name: str) -> None:
-            spark.read.parquet(f"{incoming}/{name}").write.mode("overwrite").parquet(f"{target}/{name}")
-
-        for f in [pool.submit(publish, name) for name in [*FEEDS, "quarantine"]]:
+        written = [pool.submit(loaded.write.parquet, f"{run}/{feed}") for feed, (loaded, _) in splits.items()]
+        written.append(pool.submit(quarantine.write.parquet, f"{run}/quarantine"))
+        for f in written:
             f.result()
+    if database:
+        publish_load(spark, run, database)
 
     loaded = reduce(DataFrame.unionByName, [
-        spark.read.parquet(f"{target}/{feed}").agg(F.count(F.lit(1)).alias("n"))
+        spark.read.parquet(f"{run}/{feed}").agg(F.count(F.lit(1)).alias("n"))
         .select(F.lit(feed).alias("feed"), F.lit("loaded").alias("kind"), "n")
         for feed in FEEDS
     ])
-    rejected = spark.read.parquet(f"{target}/quarantine").groupBy("feed").agg(F.count(F.lit(1)).alias("n"))
+    rejected = spark.read.parquet(f"{run}/quarantine").groupBy("feed").agg(F.count(F.lit(1)).alias("n"))
     both = loaded.unionByName(rejected.withColumn("kind", F.lit("rejected")))
 
     def total(kind: str) -> Column:
@@ -87,3 +88,12 @@ def load_staging_feeds(spark: SparkSession, feeds: StagingFeeds, target: str, pa
         total("loaded").alias("rows_loaded"),
         total("rejected").alias("rows_rejected"),
     )
+
+
+def publish_load(spark: SparkSession, run: str, database: str) -> None:
+    """Point the catalog's staging tables at the folders of one complete load."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for name in [*FEEDS, "quarantine"]:
+        table = f"{database}.{name}"
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.catalog.createTable(table, path=f"{run}/{name}", source="parquet")

@@ -49,17 +49,21 @@ def test_staging_load_quarantines_long_text(spark, tmp_path):
     customer[2] = "A" * 256  # a made-up first name one character over the limit
     rows["stage_customer"] = rows["stage_customer"] + [tuple(customer)]
     source = write_feeds(spark, str(tmp_path / "source"), rows)
-    counts = {r.feed: r for r in load_staging_feeds(spark, StagingFeeds(spark, source), str(tmp_path / "t"))
-              .collect()}
+    counts = {r.feed: r for r in load_staging_feeds(spark, StagingFeeds(spark, source), str(tmp_path / "t"),
+                                                    database="staging_test").collect()}
     assert set(counts) == set(FEEDS)
     c = counts["stage_customer"]
     assert (c.rows_read, c.rows_loaded, c.rows_rejected) == (3, 2, 1)
     assert counts["stage_sales_detail"].rows_loaded == 11
-    quarantine = spark.read.parquet(str(tmp_path / "t" / "quarantine"))
+    quarantine = spark.table("staging_test.quarantine")
     assert quarantine.filter(F.col("feed") == "stage_customer").count() == 1
-    loaded = spark.read.parquet(str(tmp_path / "t" / "stage_customer"))
+    loaded = spark.table("staging_test.stage_customer")
     assert loaded.count() == 2 and loaded.columns == STAGING_SCHEMAS["stage_customer"].fieldNames()
 
+    again = load_staging_feeds(spark, StagingFeeds(spark, source), str(tmp_path / "t"), database="staging_test")
+    assert again.filter("feed = 'stage_customer'").first().rows_loaded == 2
+    assert spark.table("staging_test.stage_customer").count() == 2
+
 
 def test_staging_load_with_a_wrong_feed_writes_nothing(spark, tmp_path):
     source = write_feeds(spark, str(tmp_path / "source"))
