@@ -55,33 +55,18 @@ def key_violations(df: DataFrame, name: str, key: str) -> DataFrame:
     )
 
 
-def orphan_references(child: DataFrame, child_name: str, child_col: str,
-                      parent: DataFrame, parent_name: str, parent_col: str) -> DataFrame:
-    """Counts of non-null references in ``child`` that name no ``parent`` key.
-
-    Columns: link ('child.col -> parent.col'), child_rows, orphan_rows,
-    orphan_values. The parent side is reduced to its distinct keys before
-    the join, and null references are kept out of it.
-    """
-    refs = child.select(F.col(child_col).alias("_ref")).filter(F.col("_ref").isNotNull())
-    keys = parent.select(F.col(parent_col).alias("_key")).filter(F.col("_key").isNotNull()).distinct()
-    joined = refs.join(keys, refs["_ref"] == keys["_key"], "left")
-    orphan = F.col("_key").isNull()
-    return joined.agg(
-        F.count(F.lit(1)).alias("child_rows"),
-        F.count_if(orphan).alias("orphan_rows"),
-        F.count_distinct(F.when(orphan, F.col("_ref"))).alias("orphan_values"),
-    ).select(F.lit(f"{child_name}.{child_col} -> {parent_name}.{parent_col}").alias("link"), "*")
-
-
 def orphan_reference_counts(children: dict[str, DataFrame], parents: dict[str, DataFrame],
                             links: Sequence[tuple[str, str, str, str]]) -> DataFrame:
-    """``orphan_references`` for many links, scanning each child and parent table once.
-
-    ``links`` holds (child table, column, parent table, column). Every child
-    table's references are unpivoted into (link, value) rows in one pass,
-    values compared as text (exact: case and spaces count), and a single join
-    against the parents' distinct keys, tagged by link, serves all links.
+    """Counts of non-null references that name no parent key, per link.
+
+    ``links`` holds (child table, column, parent table, column); the result
+    has one row per link named 'child.column -> parent.column', with
+    child_rows (non-null references), orphan_rows and orphan_values
+    (distinct orphan values). Each child and parent table is scanned once for
+    all its links: every child table's references are unpivoted into (link,
+    value) rows in one pass, values compared as text (exact: case and spaces
+    count), and a single join against the parents' distinct keys, tagged by
+    link, serves all links. Null references are neither orphans nor counted.
     """
     def name(c: str, cc: str, p: str, pc: str) -> str:
         return f"{c}.{cc} -> {p}.{pc}"

@@ -29,9 +29,6 @@ FACT_SALES_COLUMNS = [
     "dimlocationid", "salesheaderid", "salesdetailid", "salesamount", "salesquantity", "saleunitprice",
     "saleextendedcost", "saletotalprofit",
 ]
-FACT_PRODUCT_TARGET_COLUMNS = ["dimproductid", "dimtargetdateid", "producttargetsalesquantity"]
-FACT_SELLER_TARGET_COLUMNS = ["dimstoreid", "dimresellerid", "dimchannelid", "dimtargetdateid",
-                              "salestargetamount"]
 
 
 @dataclass(frozen=True)

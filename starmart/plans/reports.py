@@ -414,8 +414,3 @@ def location_seller_sales(wh: Warehouse) -> DataFrame:
                  "year")
     )
 
-
-def running_year_total(df: DataFrame, partition: Sequence[str], order: str, value: str) -> DataFrame:
-    """Adds the running total of ``value`` within ``partition``, in ``order``."""
-    window = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    return df.withColumn(f"running_{value}", F.sum(value).over(window))

@@ -84,9 +84,6 @@ STAGING_SCHEMAS: dict[str, StructType] = {
 
 FEEDS = tuple(STAGING_SCHEMAS)
 
-# Feeds that grow with the business; the others are fixed-size master data.
-GROWING_FEEDS = ("stage_customer", "stage_sales_header", "stage_sales_detail")
-
 
 def text_columns(feed: str) -> list[str]:
     return [f.name for f in STAGING_SCHEMAS[feed].fields if isinstance(f.dataType, StringType)]
