@@ -83,17 +83,41 @@ def add_unknown_member(dim: DataFrame) -> DataFrame:
     return dim.unionByName(unknown_member(dim))
 
 
+# A lookup value carried by at least this many rows is joined apart from the
+# rest, so that one value cannot leave one task with a large share of a join.
+HOT_KEY_ROWS = 1_000_000
+# Largest number of such values handled apart (the most frequent first); each
+# carries HOT_KEY_ROWS rows or more, so the list is bounded by the data.
+MAX_HOT_KEYS = 1000
+
+
+def hot_values(df: DataFrame, column: str) -> list:
+    """The values of ``column`` carried by at least ``HOT_KEY_ROWS`` rows, most frequent first.
+
+    One aggregation with map-side partial counts; the collected list holds at
+    most ``MAX_HOT_KEYS`` values.
+    """
+    counts = df.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_rows"))
+    hot = counts.filter(F.col("_rows") >= HOT_KEY_ROWS).orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS)
+    return [r[column] for r in hot.collect()]
+
+
 def lookup_key(df: DataFrame, dim: DataFrame, left_on: str, right_on: str, key: str, alias: str,
                broadcast: bool = False, split_nulls: bool = False,
-               carry: dict[str, str] | None = None) -> DataFrame:
+               carry: dict[str, str] | None = None, split_hot: bool | None = None) -> DataFrame:
     """Add ``alias``: the ``key`` of every ``dim`` row whose ``right_on`` equals ``left_on``.
 
     A row matching several members appears once per member; a row matching
     none, or with a null ``left_on``, gets -1. ``broadcast`` is for a
-    dimension of bounded size. ``split_nulls`` keeps rows with a null lookup
-    value out of the shuffle entirely, so a mostly-null column (a party that
-    most transactions lack) cannot pile up in one task. ``carry`` maps other
-    member columns to output names; they stay null when nothing matches.
+    dimension of bounded size. ``carry`` maps other member columns to output
+    names; they stay null when nothing matches.
+
+    A lookup that shuffles can split its input three ways: ``split_nulls``
+    sends rows with a null lookup value (a party most transactions lack)
+    straight to -1 instead of into one task, and ``split_hot`` (on by default
+    for shuffled lookups) joins the rows of values carried by at least
+    ``HOT_KEY_ROWS`` rows to a broadcast of just those values' members, so
+    only the remaining rows are shuffled.
     """
     carry = carry or {}
     right = dim.select(
@@ -102,17 +126,27 @@ def lookup_key(df: DataFrame, dim: DataFrame, left_on: str, right_on: str, key:
         *[F.col(c).alias(a) for c, a in carry.items()],
     )
     right = right.filter(F.col("_lookup_value").isNotNull())
-    if broadcast:
-        right = F.broadcast(right)
 
-    def join(part: DataFrame) -> DataFrame:
-        joined = part.join(right, part[left_on] == right["_lookup_value"], "left")
+    def join(part: DataFrame, members: DataFrame) -> DataFrame:
+        joined = part.join(members, part[left_on] == members["_lookup_value"], "left")
         return joined.drop("_lookup_value").withColumn(alias, F.coalesce(F.col(alias), F.lit(UNKNOWN_KEY)))
 
+    if broadcast:
+        return join(df, F.broadcast(right))
+    if split_hot is None:
+        split_hot = True
+    known = df.filter(F.col(left_on).isNotNull()) if split_nulls else df
+    hot = hot_values(known, left_on) if split_hot else []
+    if hot:
+        is_hot = F.col(left_on).isin(hot)
+        hot_members = F.broadcast(right.filter(F.col("_lookup_value").isin(hot)))
+        matched = join(known.filter(is_hot), hot_members).unionByName(
+            join(known.filter(~is_hot | F.col(left_on).isNull()), right))
+    else:
+        matched = join(known, right)
     if not split_nulls:
-        return join(df)
-    known = join(df.filter(F.col(left_on).isNotNull()))
+        return matched
     missing = {alias: F.lit(UNKNOWN_KEY).cast(dim.schema[key].dataType)}
     missing.update({a: F.lit(None).cast(dim.schema[c].dataType) for c, a in carry.items()})
     unknown = df.filter(F.col(left_on).isNull()).withColumns(missing)
-    return known.unionByName(unknown)
+    return matched.unionByName(unknown)

@@ -44,3 +44,19 @@ def test_lookup_fans_out_over_several_members(spark):
     dim = spark.createDataFrame([(1, "x"), (2, "x")], "key long, name string")
     facts = spark.createDataFrame([("x",)], "name string")
     assert sorted(r.k for r in lookup_key(facts, dim, "name", "name", "key", "k").collect()) == [1, 2]
+
+
+def test_hot_values_join_apart_with_the_same_result(spark, monkeypatch):
+    from starmart.operators import keys
+    monkeypatch.setattr(keys, "HOT_KEY_ROWS", 10)
+    # Made-up lookups: value "h" carries most rows, a few are null or unmatched.
+    facts = spark.createDataFrame([("h",)] * 40 + [("a",), ("z",), (None,)], "name string")
+    dim = spark.createDataFrame([(1, "h"), (2, "h"), (3, "a")], "key long, name string")
+    assert keys.hot_values(facts, "name") == ["h"]
+    for split_nulls in (False, True):
+        got = sorted((r.name or "", r.k) for r in keys.lookup_key(
+            facts, dim, "name", "name", "key", "k", split_nulls=split_nulls).collect())
+        plain = sorted((r.name or "", r.k) for r in keys.lookup_key(
+            facts, dim, "name", "name", "key", "k", split_hot=False, split_nulls=split_nulls).collect())
+        assert got == plain
+        assert got.count(("h", 1)) == 40 and got.count(("h", 2)) == 40 and ("", -1) in got

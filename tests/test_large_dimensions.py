@@ -1,14 +1,16 @@
 """The build and reports when no dimension may be broadcast and one key dominates.
 
-Every lookup then shuffles (rows with a null id are kept out of the shuffle)
-and adaptive execution is made to split skewed partitions, so these plans
-run here on small data. Results must equal the DuckDB statement of the same
+Every lookup then shuffles (rows with a null id are kept out of the shuffle,
+values carried by many rows join a broadcast of their own members) and
+adaptive execution is made to split skewed partitions, so these plans run
+here on small data. Results must equal the DuckDB statement of the same
 query.
 """
 
 import pytest
 
 from duckdb_check import compare, duckdb_with_feeds
+from starmart.operators import keys
 from starmart.plans import reports, warehouse
 from worked_example import feeds_rows, write_feeds
 
@@ -25,6 +27,7 @@ SETTINGS = {
 def no_broadcast(spark, monkeypatch):
     monkeypatch.setattr(warehouse, "BROADCAST_MAX_ROWS", 0)
     monkeypatch.setattr(reports, "BROADCAST_MAX_ROWS", 0)
+    monkeypatch.setattr(keys, "HOT_KEY_ROWS", 50)
     before = {k: spark.conf.get(k, None) for k in SETTINGS}
     for k, v in SETTINGS.items():
         spark.conf.set(k, v)
