@@ -19,7 +19,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import NumericType, StringType, StructType
 
 from starmart.session import scratch_path
 
@@ -91,15 +91,22 @@ HOT_KEY_ROWS = 1_000_000
 MAX_HOT_KEYS = 1000
 
 
+def _comparable(df: DataFrame, column: str) -> Column:
+    """``column`` as a value that can be listed in ``isin``: struct keys as their JSON text."""
+    c = F.col(column)
+    return F.to_json(c) if isinstance(df.schema[column].dataType, StructType) else c
+
+
 def hot_values(df: DataFrame, column: str) -> list:
     """The values of ``column`` carried by at least ``HOT_KEY_ROWS`` rows, most frequent first.
 
     One aggregation with map-side partial counts; the collected list holds at
-    most ``MAX_HOT_KEYS`` values.
+    most ``MAX_HOT_KEYS`` values (struct keys as their JSON text).
     """
-    counts = df.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_rows"))
+    value = _comparable(df, column).alias("_value")
+    counts = df.filter(F.col(column).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_rows"))
     hot = counts.filter(F.col("_rows") >= HOT_KEY_ROWS).orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS)
-    return [r[column] for r in hot.collect()]
+    return [r["_value"] for r in hot.collect()]
 
 
 def lookup_key(df: DataFrame, dim: DataFrame, left_on: str, right_on: str, key: str, alias: str,
@@ -138,8 +145,8 @@ def lookup_key(df: DataFrame, dim: DataFrame, left_on: str, right_on: str, key:
     known = df.filter(F.col(left_on).isNotNull()) if split_nulls else df
     hot = hot_values(known, left_on) if split_hot else []
     if hot:
-        is_hot = F.col(left_on).isin(hot)
-        hot_members = F.broadcast(right.filter(F.col("_lookup_value").isin(hot)))
+        is_hot = _comparable(known, left_on).isin(hot)
+        hot_members = F.broadcast(right.filter(_comparable(right, "_lookup_value").isin(hot)))
         matched = join(known.filter(is_hot), hot_members).unionByName(
             join(known.filter(~is_hot | F.col(left_on).isNull()), right))
     else:

@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.keys import add_unknown_member, assign_surrogate_keys
+from starmart.operators.keys import UNKNOWN_KEY, add_unknown_member, assign_surrogate_keys, lookup_key
 from starmart.schemas import TEXT_LIMIT
 
 ADDRESS_PARTS = ("address", "city", "postalcode", "state_province", "country")
@@ -72,18 +72,26 @@ def build_dim_location(customer: DataFrame, store: DataFrame, reseller: DataFram
     return add_unknown_member(assign_surrogate_keys(members, "dimlocationid", ADDRESS_PARTS))
 
 
-def _with_location(feed: DataFrame, dim_location: DataFrame) -> DataFrame:
-    """Feed rows whose address is a location member, with that member's key."""
-    loc = dim_location.filter(F.col("dimlocationid") != -1).select(
-        "dimlocationid", *[F.col(p).alias(f"_loc_{p}") for p in ADDRESS_PARTS]
-    )
-    cond = [feed[src] == loc[f"_loc_{dst}"] for dst, src in _FEED_ADDRESS.items()]
-    return feed.join(loc, cond, "inner")
+def _with_location(feed: DataFrame, dim_location: DataFrame, broadcast: bool = True) -> DataFrame:
+    """Feed rows whose address is a location member, with that member's key.
+
+    The five parts form one struct key. A location dimension of bounded size
+    is broadcast; a larger one is joined by shuffle, with any address shared
+    by very many rows (a building, a store's own address) joined apart
+    against a broadcast of its member (see ``lookup_key``). Members have no
+    null parts, so an address with a null part matches nothing.
+    """
+    members = dim_location.filter(F.col("dimlocationid") != UNKNOWN_KEY).select(
+        "dimlocationid", F.struct(*ADDRESS_PARTS).alias("_address"))
+    keyed = feed.withColumn("_address", F.struct(*_address_of(feed)))
+    located = lookup_key(keyed, members, "_address", "_address", "dimlocationid", "dimlocationid",
+                         broadcast=broadcast)
+    return located.filter(F.col("dimlocationid") != UNKNOWN_KEY).drop("_address")
 
 
-def build_dim_store(store: DataFrame, dim_location: DataFrame) -> DataFrame:
+def build_dim_store(store: DataFrame, dim_location: DataFrame, broadcast_locations: bool = True) -> DataFrame:
     """One member per store row at a known location; name 'Store Number <n>'."""
-    rows = _with_location(store, dim_location).select(
+    rows = _with_location(store, dim_location, broadcast_locations).select(
         "dimlocationid",
         F.col("store_id").alias("sourcestoreid"),
         F.concat(F.lit("Store Number "), F.col("store_number").cast("string")).alias("storename"),
@@ -94,9 +102,10 @@ def build_dim_store(store: DataFrame, dim_location: DataFrame) -> DataFrame:
     return add_unknown_member(assign_surrogate_keys(rows, "dimstoreid", order))
 
 
-def build_dim_reseller(reseller: DataFrame, dim_location: DataFrame) -> DataFrame:
+def build_dim_reseller(reseller: DataFrame, dim_location: DataFrame,
+                       broadcast_locations: bool = True) -> DataFrame:
     """One member per reseller row at a known location."""
-    rows = _with_location(reseller, dim_location).select(
+    rows = _with_location(reseller, dim_location, broadcast_locations).select(
         "dimlocationid",
         F.col("reseller_id").alias("resellerid"),
         F.col("reseller_name").alias("resellername"),
@@ -112,14 +121,15 @@ class DuplicateMemberError(ValueError):
     """A natural key that must identify one member identifies several."""
 
 
-def build_dim_customer(customer: DataFrame, dim_location: DataFrame, unique_ids: bool = False) -> DataFrame:
+def build_dim_customer(customer: DataFrame, dim_location: DataFrame, unique_ids: bool = False,
+                       broadcast_locations: bool = True) -> DataFrame:
     """One member per distinct projected customer record at a known location.
 
     Exact repeats collapse; an id at two addresses becomes two members, which
     the sales fact then matches twice. With ``unique_ids`` such an id fails
     the build instead.
     """
-    rows = _with_location(customer, dim_location).select(
+    rows = _with_location(customer, dim_location, broadcast_locations).select(
         "dimlocationid",
         F.col("customer_id").alias("customerid"),
         F.concat(F.col("firstname"), F.lit(" "), F.col("lastname")).alias("customerfullname"),

@@ -136,12 +136,14 @@ def build_warehouse(spark: SparkSession, feeds: StagingFeeds, root: str,
                                      f"{root}/rejects/addresses"),
         }
         location = first["dim_location"].result()
+        small_locations = counts["dim_location"] <= BROADCAST_MAX_ROWS
         second = {
-            "dim_store": pool.submit(write_dim, "dim_store", lambda: dims.build_dim_store(store, location)),
+            "dim_store": pool.submit(write_dim, "dim_store",
+                                     lambda: dims.build_dim_store(store, location, small_locations)),
             "dim_reseller": pool.submit(write_dim, "dim_reseller",
-                                        lambda: dims.build_dim_reseller(reseller, location)),
-            "dim_customer": pool.submit(write_dim, "dim_customer",
-                                        lambda: dims.build_dim_customer(customer, location, unique_ids=corrected)),
+                                        lambda: dims.build_dim_reseller(reseller, location, small_locations)),
+            "dim_customer": pool.submit(write_dim, "dim_customer", lambda: dims.build_dim_customer(
+                customer, location, unique_ids=corrected, broadcast_locations=small_locations)),
         }
         built = {name: f.result() for name, f in {**first, **second}.items() if name.startswith("dim_")}
 

@@ -60,3 +60,21 @@ def test_hot_values_join_apart_with_the_same_result(spark, monkeypatch):
             facts, dim, "name", "name", "key", "k", split_hot=False, split_nulls=split_nulls).collect())
         assert got == plain
         assert got.count(("h", 1)) == 40 and got.count(("h", 2)) == 40 and ("", -1) in got
+
+
+def test_hot_addresses_join_apart_with_the_same_result(spark, monkeypatch):
+    from starmart.operators import keys
+    from starmart.plans import dimensions as dims
+    monkeypatch.setattr(keys, "HOT_KEY_ROWS", 3)
+    # Made-up addresses: five rows share one, one has a null part, one is unknown.
+    locations = spark.createDataFrame(
+        [(1, "1 Elm", "X", 10, "S", "C"), (2, "2 Oak", "Y", 20, "S", "C"),
+         (-1, "Unknown", "Unknown", -1, "Unknown", "Unknown")],
+        "dimlocationid long, address string, city string, postalcode long, state_province string, country string")
+    feed = spark.createDataFrame(
+        [(i, "1 Elm", "X", "S", "C", 10) for i in range(5)]
+        + [(9, "2 Oak", "Y", "S", "C", 20), (10, "3 Ash", "Z", "S", "C", 30), (11, None, "X", "S", "C", 10)],
+        "id long, address string, city string, stateprovince string, country string, postal_code long")
+    shuffled = sorted((r.id, r.dimlocationid) for r in dims._with_location(feed, locations, False).collect())
+    broadcast = sorted((r.id, r.dimlocationid) for r in dims._with_location(feed, locations, True).collect())
+    assert shuffled == broadcast == [(0, 1), (1, 1), (2, 1), (3, 1), (4, 1), (9, 2)]
