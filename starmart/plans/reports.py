@@ -74,9 +74,12 @@ def reported_store_keys(wh: Warehouse, stores: Sequence[int] = REPORTED_STORES)
     The list is bounded by the number of store members carrying the reported
     names; beyond ``MAX_PUSHED_KEYS`` the reports rely on the join alone.
     """
-    named = wh.dim_store.filter(F.col("storename").isin(store_names(stores))).select("dimstoreid")
-    keys = [r.dimstoreid for r in named.limit(MAX_PUSHED_KEYS + 1).collect()]
-    return keys if len(keys) <= MAX_PUSHED_KEYS else None
+    memo_key = ("reported_store_keys", tuple(stores))
+    if memo_key not in wh.memo:
+        named = wh.dim_store.filter(F.col("storename").isin(store_names(stores))).select("dimstoreid")
+        keys = [r.dimstoreid for r in named.limit(MAX_PUSHED_KEYS + 1).collect()]
+        wh.memo[memo_key] = keys if len(keys) <= MAX_PUSHED_KEYS else None
+    return wh.memo[memo_key]
 
 
 def products(wh: Warehouse) -> DataFrame:

@@ -52,6 +52,9 @@ class Warehouse:
     calendar: CalendarSpec = DEFAULT_CALENDAR
     tables: dict[str, DataFrame] = field(default_factory=dict)
     row_counts: dict[str, int] = field(default_factory=dict)
+    # Small facts about the written tables (such as member keys of named
+    # stores), computed once per warehouse since the tables never change.
+    memo: dict[tuple, object] = field(default_factory=dict)
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
