@@ -97,3 +97,24 @@ def orphan_reference_counts(children: dict[str, DataFrame], parents: dict[str, D
         F.count_distinct(F.when(orphan, F.col("ref"))).alias("orphan_values"),
     )
     return counted
+
+
+def enforce_contract(df: DataFrame, table: str, not_null: Sequence[str],
+                     text_limit: int = TEXT_LIMIT) -> DataFrame:
+    """``df`` with every row checked as it is written: a violation fails the job.
+
+    Each ``not_null`` column raises on a null, and every text column raises on
+    a value longer than ``text_limit`` characters. The checks wrap the output
+    columns themselves, so the optimizer cannot prune them away.
+    """
+    checked = []
+    for f in df.schema.fields:
+        c = F.col(f.name)
+        guarded = c
+        if isinstance(f.dataType, StringType):
+            guarded = F.when(F.char_length(c) > text_limit, F.raise_error(
+                F.lit(f"{table}.{f.name} is longer than {text_limit} characters"))).otherwise(guarded)
+        if f.name in not_null:
+            guarded = F.when(c.isNull(), F.raise_error(F.lit(f"{table}.{f.name} is null"))).otherwise(guarded)
+        checked.append(guarded.alias(f.name) if guarded is not c else c)
+    return df.select(*checked)

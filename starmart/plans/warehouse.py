@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import key_year
 from starmart.plans import dimensions as dims
 from starmart.plans import facts
-from starmart.plans.calendar import DEFAULT_CALENDAR, CalendarSpec, build_dim_date
+from starmart.operators.quality import enforce_contract
+from starmart.plans.calendar import DEFAULT_CALENDAR, DIM_DATE_COLUMNS, CalendarSpec, build_dim_date
 from starmart.sources.feeds import StagingFeeds
 
 DIMENSIONS = ("dim_location", "dim_store", "dim_reseller", "dim_customer", "dim_channel", "dim_product",
@@ -34,6 +35,25 @@ DIMENSIONS = ("dim_location", "dim_store", "dim_reseller", "dim_customer", "dim_
 FACTS = ("fact_productsalestarget", "fact_srcsalestarget", "fact_salesactual")
 TABLES = DIMENSIONS + FACTS
 
+# Columns each table declares NOT NULL; a strict build fails on a violation.
+NOT_NULL: dict[str, list[str]] = {
+    "dim_location": ["dimlocationid", "address", "city", "postalcode", "state_province", "country"],
+    "dim_store": ["dimstoreid", "sourcestoreid", "storename", "storenumber", "storemanager"],
+    "dim_reseller": ["dimresellerid", "resellerid", "resellername", "contactname", "phonenumber", "email"],
+    "dim_customer": ["dimcustomerid", "customerid", "customerfullname", "customerfirstname", "customerlastname",
+                     "customergender"],
+    "dim_channel": ["dimchannelid", "channelid", "channelcategoryid", "channelname", "channelcategory"],
+    "dim_product": ["dimproductid", "productid", "producttypeid", "productcategoryid", "productname", "producttype",
+                    "productcategory", "productretailprice", "productwholesaleprice", "productcost",
+                    "productretailprofit", "productwholesaleunitprofit", "productprofitmarginunitpercent"],
+    "dim_date": [c for c in DIM_DATE_COLUMNS
+                 if c not in ("sql_timestamp", "current_row_ind", "effective_date", "expiration_date")],
+    "fact_productsalestarget": ["producttargetsalesquantity"],
+    "fact_srcsalestarget": ["salestargetamount"],
+    "fact_salesactual": ["salesdetailid", "salesamount", "salesquantity", "saleunitprice", "saleextendedcost",
+                         "saletotalprofit"],
+}
+
 # Year partition column of the sales fact; -1 holds lines without a calendar date.
 SALE_YEAR = "sale_year"
 
@@ -101,9 +121,14 @@ def _write(df: DataFrame, path: str, partition_by: str | None = None) -> None:
 def build_warehouse(spark: SparkSession, feeds: StagingFeeds, root: str,
                     calendar: CalendarSpec = DEFAULT_CALENDAR,
                     store_labels: dict[str, str] | None = None, parallelism: int = 4,
-                    corrected: bool = False) -> Warehouse:
+                    corrected: bool = False, strict: bool = False) -> Warehouse:
     """Build and write all ten tables under ``root``; return them opened.
 
+    ``strict`` checks every written row against the tables' declared NOT NULL
+    columns and the text limit, failing the build on the first violation
+    (for instance a sales line whose product has no cost); by default such
+    rows are kept and reported under ``rejects/``.
+
     ``corrected`` builds the corrected variant: the corrected calendar (with
     an Unknown day), any 'Store Number N' target label resolving to store N,
     and a failed build when a customer id has several records.
@@ -120,8 +145,11 @@ def build_warehouse(spark: SparkSession, feeds: StagingFeeds, root: str,
     counts: dict[str, int] = {}
     customer, store, reseller = feeds["stage_customer"], feeds["stage_store"], feeds["stage_reseller"]
 
+    def checked(name: str, df: DataFrame) -> DataFrame:
+        return enforce_contract(df, name, NOT_NULL[name]) if strict else df
+
     def write_dim(name: str, build) -> DataFrame:
-        _write(build(), f"{root}/{name}")
+        _write(checked(name, build()), f"{root}/{name}")
         written = spark.read.parquet(f"{root}/{name}")
         counts[name] = written.count()
         return written
@@ -165,15 +193,17 @@ def build_warehouse(spark: SparkSession, feeds: StagingFeeds, root: str,
         )
         year = F.coalesce(key_year(F.col("dimsaledateid")), F.lit(-1))
         writes = [
-            (facts.build_fact_product_sales_target(product_targets, built["dim_product"], calendar, plan.product),
+            (checked("fact_productsalestarget", facts.build_fact_product_sales_target(
+                product_targets, built["dim_product"], calendar, plan.product)),
              f"{root}/fact_productsalestarget", None),
             (facts.rejected_product_targets(product_targets), f"{root}/rejects/product_targets", None),
-            (facts.build_fact_seller_sales_target(seller_targets, built["dim_store"], built["dim_reseller"],
-                                                  built["dim_channel"], calendar, store_labels,
-                                                  any_store_number=corrected),
+            (checked("fact_srcsalestarget", facts.build_fact_seller_sales_target(
+                seller_targets, built["dim_store"], built["dim_reseller"], built["dim_channel"], calendar,
+                store_labels, any_store_number=corrected)),
              f"{root}/fact_srcsalestarget", None),
             (facts.rejected_seller_targets(seller_targets), f"{root}/rejects/seller_targets", None),
-            (sales.withColumn(SALE_YEAR, year).sortWithinPartitions(SALE_YEAR, "dimstoreid"),
+            (checked("fact_salesactual", sales).withColumn(SALE_YEAR, year)
+             .sortWithinPartitions(SALE_YEAR, "dimstoreid"),
              f"{root}/fact_salesactual", SALE_YEAR),
         ]
         for f in [pool.submit(_write, df, path, part) for df, path, part in writes]:
