@@ -8,15 +8,15 @@ late, and each pair is emitted exactly once, never retracted. The file sink
 and the checkpoint make the appended fact exactly-once across restarts.
 
 Daily store totals read the appended fact files as a stream (the sink's
-metadata log tells them which files are committed) and keep one running
-aggregate per store and day. That state is bounded by stores times calendar
-days, not by the number of lines, so the whole result is rewritten each
-batch as a new snapshot, named after the batch so that a replayed batch
-rewrites the same snapshot.
+metadata log tells them which files are committed). Each micro-batch adds
+its own totals to the previous snapshot and writes the next one; the totals
+are bounded by stores times calendar days, not by the number of lines, and a
+replayed batch rewrites the same snapshot from the same predecessor.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,23 +77,55 @@ def store_daily_totals(fact: DataFrame, dim_store: DataFrame) -> DataFrame:
 
 def maintain_store_daily_totals(spark: SparkSession, fact_path: str, wh: Warehouse, target: str,
                                 checkpoint: str) -> None:
-    """Fold newly appended fact files into the running daily totals under ``target``."""
+    """Fold newly appended fact files into the running daily totals under ``target``.
+
+    Each micro-batch totals its own rows and adds them to the previous
+    batch's snapshot, writing snapshot ``batch_id``. The totals are bounded by
+    stores times days, so they need no state store; a batch replayed after a
+    failure rebuilds the same snapshot from the same predecessor, so nothing
+    is counted twice. Rows count towards their sale date however late they
+    arrive.
+    """
     fact = spark.readStream.schema(FACT_SCHEMA_DDL).parquet(fact_path)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/snapshot={batch_id:012d}")
+    stores = wh.dim_store
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        increment = store_daily_totals(batch, stores)
+        previous = _snapshot(spark, target, batch_id - 1, increment.schema)
+        if previous is not None:
+            increment = previous.unionByName(increment).groupBy("store_name", "sale_date").agg(
+                F.sum("lines").alias("lines"),
+                F.sum("total_quantity").alias("total_quantity"),
+                F.sum("total_amount").alias("total_amount"),
+            )
+        increment.write.mode("overwrite").parquet(f"{target}/snapshot={batch_id:012d}")
 
     query = (
-        store_daily_totals(fact, wh.dim_store)
-        .writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(publish)
+        fact.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(fold)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
 
 
+def _snapshot(spark: SparkSession, target: str, batch_id: int, schema) -> DataFrame | None:
+    """Snapshot ``batch_id`` of the daily totals (possibly empty); None before the first batch.
+
+    Batch ids are consecutive, so every batch after the first must find its
+    predecessor; a missing one fails the batch rather than dropping totals.
+    """
+    if batch_id < 0:
+        return None
+    path = f"{target}/snapshot={batch_id:012d}"
+    try:
+        previous = spark.read.schema(schema).parquet(path)
+        previous.inputFiles()
+        return previous
+    except AnalysisException as missing:
+        raise RuntimeError(f"daily totals snapshot {path} is missing") from missing
+
+
 def latest_snapshot(spark: SparkSession, target: str) -> DataFrame:
     """The most recent snapshot written by ``maintain_store_daily_totals``."""
     snapshots = spark.read.parquet(target)

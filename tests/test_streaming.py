@@ -79,3 +79,17 @@ def test_a_failing_file_adds_none_of_its_rows(spark, tmp_path):
     with pytest.raises(Exception):
         file_loads.load_new_files(spark, source, f"{target}/t", f"{target}/ck")
     assert spark.read.parquet(f"{target}/t").count() == 5
+
+
+def test_daily_totals_survive_a_batch_without_known_stores(spark, tmp_path):
+    wh = jobs.warehouse(spark, write_feeds(spark, str(tmp_path / "static")))
+    fact, arriving, out = wh.fact_salesactual, str(tmp_path / "arriving"), str(tmp_path / "out")
+    fact.filter("dimstoreid = -1").write.parquet(arriving)
+    sales_fact.maintain_store_daily_totals(spark, arriving, wh, f"{out}/totals", f"{out}/ck")
+    assert sales_fact.latest_snapshot(spark, f"{out}/totals").count() == 0
+    fact.filter("dimstoreid <> -1").write.mode("append").parquet(arriving)
+    sales_fact.maintain_store_daily_totals(spark, arriving, wh, f"{out}/totals", f"{out}/ck")
+    totals = sales_fact.latest_snapshot(spark, f"{out}/totals")
+    expected = sales_fact.store_daily_totals(fact, wh.dim_store)
+    assert totals.count() > 0
+    assert sorted(totals.collect(), key=repr) == sorted(expected.select(*totals.columns).collect(), key=repr)
