@@ -139,7 +139,7 @@ def _running_sums(lengths: Column) -> Column:
     """Sums of all items up to each one, by adding what lies 1, 2, 4, ... places before."""
     steps = F.sequence(F.lit(0), F.ceil(F.log2(F.size(lengths) + 1)).cast("int"))
     return F.aggregate(steps, lengths, lambda sums, k: F.transform(
-        sums, lambda x, i: x + F.coalesce(F.get(sums, i - F.shiftleft(F.lit(1), 0) * F.pow(F.lit(2), k).cast("int")), F.lit(0))))
+        sums, lambda x, i: x + F.coalesce(F.get(sums, i - F.pow(F.lit(2), k).cast("int")), F.lit(0))))
 
 
 def spans(text: Column, rule: SecretRule, order: int) -> Column:
