@@ -1,7 +1,7 @@
 """Command line: build the warehouse or run any query over a staging folder.
 
     python -m starmart list
-    python -m starmart build STAGING_DIR WAREHOUSE_DIR [--corrected] [--database DB]
+    python -m starmart build STAGING_DIR WAREHOUSE_DIR [--format csv] [--corrected] [--database DB]
     python -m starmart run QUERY STAGING_DIR [--output PATH] [--show N]
 
 Under spark-submit the cluster's session is used; otherwise a local one.
@@ -46,6 +46,7 @@ def main(argv: list[str] | None = None) -> int:
     build = sub.add_parser("build", help="build and write the star schema")
     build.add_argument("staging_dir")
     build.add_argument("warehouse_dir")
+    build.add_argument("--format", choices=("parquet", "csv"), default="parquet", help="format of the feeds")
     build.add_argument("--corrected", action="store_true", help="build the corrected variant")
     build.add_argument("--database", help="also register the tables in this catalog database")
     run = sub.add_parser("run", help="run one query")
@@ -60,7 +61,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     spark = _session()
     if args.command == "build":
-        wh = build_warehouse(spark, open_feeds(spark, args.staging_dir), args.warehouse_dir,
+        wh = build_warehouse(spark, open_feeds(spark, args.staging_dir, args.format), args.warehouse_dir,
                              corrected=args.corrected)
         publish_views(wh)
         if args.database:

@@ -16,6 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.schemas import FEEDS, STAGING_SCHEMAS
 
 
+#: Strict CSV: a doubled quote stands for a quote, a quoted empty field is an empty text and an
+#: unquoted one null, and every field is checked even when few columns are read.
+CSV_OPTIONS = {
+    "header": "true", "sep": ",", "quote": '"', "escape": '"', "nullValue": "\\N", "mode": "FAILFAST",
+    "enforceSchema": "true", "columnPruning": "false",
+}
+
+
 class FeedSchemaError(ValueError):
     """A feed's columns or types differ from the declared schema."""
 
@@ -51,13 +59,8 @@ def read_csv_feed(spark: SparkSession, path: str, feed: str, multi_line: bool =
     """
     return (
         spark.read.schema(STAGING_SCHEMAS[feed])
-        .option("header", True)
-        .option("sep", ",")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "FAILFAST")
+        .options(**CSV_OPTIONS)
         .option("multiLine", multi_line)
-        .option("enforceSchema", True)
         .csv(path)
     )
 
@@ -97,6 +100,6 @@ class StagingFeeds:
         return {feed: self[feed] for feed in FEEDS}
 
 
-def open_feeds(spark: SparkSession, root: str) -> StagingFeeds:
-    """The Parquet feeds ``<root>/<feed>.parquet``."""
-    return StagingFeeds(spark, root)
+def open_feeds(spark: SparkSession, root: str, fmt: str = "parquet") -> StagingFeeds:
+    """The feeds ``<root>/<feed>.parquet`` or ``<root>/<feed>.csv``, files or folders of files."""
+    return StagingFeeds(spark, root, fmt, f"{{feed}}.{fmt}")

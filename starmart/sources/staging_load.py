@@ -91,9 +91,15 @@ def load_staging_feeds(spark: SparkSession, feeds: StagingFeeds, target: str, da
 
 
 def publish_load(spark: SparkSession, run: str, database: str) -> None:
-    """Point the catalog's staging tables at the folders of one complete load."""
+    """Point the catalog's staging tables at the folders of one complete load.
+
+    A table that exists only gets another location, so it can be read all the time.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for name in [*FEEDS, "quarantine"]:
         table = f"{database}.{name}"
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-        spark.catalog.createTable(table, path=f"{run}/{name}", source="parquet")
+        if spark.catalog.tableExists(table):
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{run}/{name}'")
+            spark.catalog.refreshTable(table)
+        else:
+            spark.catalog.createTable(table, path=f"{run}/{name}", source="parquet")

@@ -15,6 +15,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.schemas import STAGING_SCHEMAS
+from starmart.sources.feeds import CSV_OPTIONS
+
+#: A file is new if it hasn't been read, whatever its modification time; by default a
+#: stream skips files a week older than the newest one.
+NO_FILE_TOO_OLD = "36500d"
 
 
 @dataclass(frozen=True)
@@ -33,22 +38,20 @@ class FeedSource:
 
 
 def parquet_feed_source(staging_dir: str, feed: str) -> FeedSource:
-    """The source of files named ``<feed>*.parquet`` directly under ``staging_dir``."""
+    """The source of files named ``<feed>.parquet`` or ``<feed>-<anything>.parquet`` directly under ``staging_dir``."""
     root = staging_dir.rstrip("/")
-    return FeedSource(feed, f"{root}/{feed}*.parquet", root)
+    return FeedSource(feed, f"{root}/{feed}[.-]*parquet", root)
 
 
 def feed_stream(spark: SparkSession, source: FeedSource, max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming DataFrame of the feed's files under its declared schema."""
-    reader = spark.readStream.schema(STAGING_SCHEMAS[source.feed])
+    reader = spark.readStream.schema(STAGING_SCHEMAS[source.feed]).option("maxFileAge", NO_FILE_TOO_OLD)
     if source.base_path:
         reader = reader.option("basePath", source.base_path)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if source.fmt == "csv":
-        reader = (reader.option("header", True).option("quote", '"').option("escape", '"')
-                  .option("mode", "FAILFAST").option("enforceSchema", True))
-        return reader.csv(source.path)
+        return reader.options(**CSV_OPTIONS).csv(source.path)
     return reader.parquet(source.path)
 
 
