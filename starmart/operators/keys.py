@@ -141,7 +141,7 @@ def lookup_key(df: DataFrame, dim: DataFrame, left_on: str, right_on: str, key:
     if broadcast:
         return join(df, F.broadcast(right))
     if split_hot is None:
-        split_hot = True
+        split_hot = not df.isStreaming  # a stream's rows can't be counted beforehand
     known = df.filter(F.col(left_on).isNotNull()) if split_nulls else df
     hot = hot_values(known, left_on) if split_hot else []
     if hot:

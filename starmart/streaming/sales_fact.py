@@ -26,6 +26,9 @@ from starmart.plans import facts
 from starmart.plans.warehouse import BROADCAST_MAX_ROWS, Warehouse
 from starmart.streaming.file_loads import FeedSource, feed_stream
 
+DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+KEPT_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.session.timeZone")
+
 FACT_SCHEMA_DDL = (
     "dimproductid bigint, dimstoreid bigint, dimresellerid bigint, dimcustomerid bigint, dimchannelid bigint, "
     "dimsaledateid int, dimlocationid bigint, salesheaderid bigint, salesdetailid bigint, salesamount bigint, "
@@ -52,9 +55,17 @@ def sales_fact_stream(spark: SparkSession, lines: FeedSource, headers: FeedSourc
 
 def append_sales_fact(spark: SparkSession, lines: FeedSource, headers: FeedSource, wh: Warehouse,
                       target: str, checkpoint: str) -> None:
-    """Append the fact rows of all newly arrived lines and headers to ``target``, then return."""
+    """Append the fact rows of all newly arrived lines and headers to ``target``, then return.
+
+    Waiting lines and headers can outgrow memory, so the stream runs in a session
+    of its own that keeps its state on disk.
+    """
+    own = spark.newSession()
+    for name in KEPT_SETTINGS:
+        own.conf.set(name, spark.conf.get(name))
+    own.conf.set("spark.sql.streaming.stateStore.providerClass", DISK_STATE)
     query = (
-        sales_fact_stream(spark, lines, headers, wh)
+        sales_fact_stream(own, lines, headers, wh)
         .writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
@@ -129,5 +140,5 @@ def _snapshot(spark: SparkSession, target: str, batch_id: int, schema) -> DataFr
 def latest_snapshot(spark: SparkSession, target: str) -> DataFrame:
     """The most recent snapshot written by ``maintain_store_daily_totals``."""
     snapshots = spark.read.parquet(target)
-    last = snapshots.agg(F.max("snapshot").alias("snapshot"))
-    return snapshots.join(last, "snapshot", "left_semi").drop("snapshot")
+    last = snapshots.select("snapshot").distinct().agg(F.max("snapshot")).first()[0]
+    return snapshots.filter(F.col("snapshot") == last).drop("snapshot")
