@@ -8,6 +8,7 @@ large feed is a single scan with map-side partial aggregation.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,9 +47,10 @@ def key_violations(df: DataFrame, name: str, key: str) -> DataFrame:
     Columns: feed, key_value (the key as text, null for null keys),
     row_count and distinct_rows (different whole rows with that key).
     """
-    whole_row = F.struct(*[F.col(c) for c in df.columns])
-    per_key = df.groupBy(F.col(key).alias("_key")).agg(
-        F.count(F.lit(1)).alias("row_count"), F.count_distinct(whole_row).alias("distinct_rows")
+    # Rows are told apart by a 64-bit hash, which also covers where the nulls are: hashing skips them.
+    row_hash = F.xxhash64(*df.columns, *[F.col(c).isNull() for c in df.columns])
+    per_key = df.select(F.col(key).alias("_key"), row_hash.alias("_row")).groupBy("_key").agg(
+        F.count(F.lit(1)).alias("row_count"), F.count_distinct("_row").alias("distinct_rows")
     )
     return per_key.filter(F.col("_key").isNull() | (F.col("row_count") > 1)).select(
         F.lit(name).alias("feed"), F.col("_key").cast("string").alias("key_value"), "row_count", "distinct_rows"
@@ -88,17 +90,49 @@ def orphan_reference_counts(children: dict[str, DataFrame], parents: dict[str, D
     for k in keys[1:]:
         all_keys = all_keys.unionByName(k)
     all_keys = all_keys.distinct().withColumn("_found", F.lit(True))
+    # Counted before the join, so that a value named by many rows is one row in it.
+    all_refs = all_refs.groupBy("link", "ref").agg(F.count(F.lit(1)).alias("_rows"))
     joined = all_refs.join(all_keys, (all_refs["link"] == all_keys["link"]) & (all_refs["ref"] == all_keys["key"]),
-                           "left").select(all_refs["link"], "ref", "_found")
+                           "left").select(all_refs["link"], "_rows", "_found")
     orphan = F.col("_found").isNull()
     counted = joined.groupBy("link").agg(
-        F.count(F.lit(1)).alias("child_rows"),
-        F.count_if(orphan).alias("orphan_rows"),
-        F.count_distinct(F.when(orphan, F.col("ref"))).alias("orphan_values"),
+        F.sum("_rows").alias("child_rows"),
+        F.coalesce(F.sum(F.when(orphan, F.col("_rows"))), F.lit(0)).alias("orphan_rows"),
+        F.count_if(orphan).alias("orphan_values"),
     )
     return counted
 
 
+def declared_key_violations(tables: dict[str, DataFrame], primary: dict[str, str],
+                            foreign: dict[str, Sequence[str]]) -> DataFrame:
+    """One row for each declared key with its rows, nulls and violations, also where nothing is wrong.
+
+    ``primary`` names each parent table's key. A column in ``foreign`` refers to
+    the primary key of its name, or to ``date_pkey`` if no key has that name.
+    Every table is read once and summed to one row per value before the join.
+    """
+    counted = []
+    for table, columns in {t: [*([primary[t]] if t in primary else []), *foreign.get(t, ())] for t in {**primary, **foreign}}.items():
+        pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("long").alias("value")) for c in columns])
+        counted.append(tables[table].select(F.lit(table).alias("table_name"), F.inline(pairs)).groupBy(
+            "table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("rows")))
+    values = reduce(DataFrame.unionByName, counted)
+    parents = reduce(DataFrame.unionByName, [
+        tables[t].select(F.lit(k).alias("parent"), F.col(k).cast("long").alias("value")).filter(F.col("value").isNotNull()).distinct()
+        for t, k in primary.items()]).withColumn("found", F.lit(True))
+    own_key = reduce(lambda a, b: a | b, [(F.col("table_name") == t) & (F.col("column_name") == k) for t, k in primary.items()])
+    parent = F.when(F.col("column_name").isin(*primary.values()), F.col("column_name")).otherwise("date_pkey")
+    joined = values.withColumns({"parent": parent, "own": own_key}).join(parents, ["parent", "value"], "left")
+    broken = F.col("value").isNotNull() & F.when(F.col("own"), F.col("rows") > 1).otherwise(F.col("found").isNull())
+    sums = joined.groupBy("table_name", "column_name").agg(
+        F.sum("rows").alias("row_count"), F.sum(F.when(F.col("value").isNull(), F.col("rows"))).alias("null_count"),
+        F.sum(F.when(broken, F.col("rows"))).alias("violations"), F.count_if(broken).alias("violating_values"))
+    declared = [(t, k, "primary") for t, k in primary.items()] + [(t, c, "foreign") for t, cs in foreign.items() for c in cs]
+    keys = values.sparkSession.createDataFrame(declared, "table_name string, column_name string, key_type string")
+    return keys.join(sums, ["table_name", "column_name"], "left").fillna(0).select(
+        "table_name", "column_name", "key_type", "row_count", "null_count", "violations", "violating_values")
+
+
 def enforce_contract(df: DataFrame, table: str, not_null: Sequence[str],
                      text_limit: int = TEXT_LIMIT) -> DataFrame:
     """``df`` with every row checked as it is written: a violation fails the job.

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import dates as D
@@ -69,18 +69,16 @@ def latest_versions(lines: DataFrame) -> DataFrame:
 
     The kept row has the greatest ``modified_date`` (text order, null lowest),
     then the greatest ``created_date``; remaining ties go to the greatest
-    whole row, so the choice is repeatable. One aggregation, with map-side
-    partial maxima, does both the choice and the version count.
+    whole row, so the choice is repeatable. Rows are shuffled once, by id, and
+    repeats removed there; choice and count then read the same sorted rows.
     """
     others = [c for c in lines.columns if c not in ("sales_detail_id", "modified_date", "created_date")]
-    ordered = F.struct("modified_date", "created_date", *others)
-    whole_row = F.struct(*lines.columns)
-    best = lines.filter(F.col("sales_detail_id").isNotNull()).groupBy("sales_detail_id").agg(
-        F.max(ordered).alias("_best"), F.count_distinct(whole_row).alias("versions")
-    )
-    return best.select(
-        "sales_detail_id", "_best.sales_header", "_best.product_id", "_best.sales_quantity",
-        "_best.sales_amount", "_best.modified_date", "versions",
+    distinct = lines.filter(F.col("sales_detail_id").isNotNull()).repartition("sales_detail_id").distinct()
+    by_id = Window.partitionBy("sales_detail_id")
+    latest = by_id.orderBy(*[F.desc_nulls_last(c) for c in ("modified_date", "created_date", *others)])
+    ranked = distinct.withColumns({"_rank": F.row_number().over(latest), "versions": F.count(F.lit(1)).over(by_id)})
+    return ranked.filter("_rank = 1").select(
+        "sales_detail_id", "sales_header", "product_id", "sales_quantity", "sales_amount", "modified_date", "versions",
     )
 
 
