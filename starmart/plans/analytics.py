@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.measures import RATIO_SCALE, exact_mean, exact_sum, percent, ratio
 from starmart.operators.keys import UNKNOWN_KEY
-from starmart.plans.facts import FACT_SALES_COLUMNS
+from starmart.plans.facts import FACT_SALES_COLUMNS, known, target_channel_resolution, target_date_key
 from starmart.plans.reports import (
     channels, day_of_sale, dim, locations, products, resellers, sales, stores,
 )
@@ -50,14 +50,19 @@ def customer_yearly_sales(wh: Warehouse) -> DataFrame:
     customers = dim(wh, "dim_customer").select("dimcustomerid", F.col("customerid").alias("customer_id"))
     return (
         sales(wh).filter(F.col("dimcustomerid") != UNKNOWN_KEY)
-        .join(customers, "dimcustomerid")
-        .groupBy("customer_id", "year")
+        .groupBy("dimcustomerid", "year")
         .agg(
             F.count_distinct("salesheaderid").alias("headers"),
             F.count(F.lit(1)).alias("lines"),
             F.sum("salesquantity").alias("total_quantity"),
             F.sum("salesamount").alias("total_amount"),
         )
+        .join(customers, "dimcustomerid")
+        .groupBy("customer_id", "year")
+        .agg(
+            F.max("headers").alias("headers"),  # members with the same id share their transactions
+            *[F.sum(c).alias(c) for c in ("lines", "total_quantity", "total_amount")],
+        )
     )
 
 
@@ -85,9 +90,11 @@ def new_customers_by_month(wh: Warehouse) -> DataFrame:
     customers = dim(wh, "dim_customer").select("dimcustomerid", F.col("customerid").alias("customer_id"))
     monthly = (
         sales(wh).filter(F.col("dimcustomerid") != UNKNOWN_KEY)
-        .join(customers, "dimcustomerid")
-        .groupBy("customer_id", (F.col("dimsaledateid") / 100).cast("int").alias("_month"))
+        .groupBy("dimcustomerid", (F.col("dimsaledateid") / 100).cast("int").alias("_month"))
         .agg(F.sum("salesamount").alias("_amount"))
+        .join(customers, "dimcustomerid")
+        .groupBy("customer_id", "_month")
+        .agg(F.sum("_amount").alias("_amount"))
     )
     first = monthly.groupBy("customer_id").agg(
         F.min("_month").alias("_month"), F.min_by("_amount", "_month").alias("_amount"))
@@ -100,41 +107,24 @@ def new_customers_by_month(wh: Warehouse) -> DataFrame:
     )
 
 
-# Below this estimated count a group's distinct customers are counted exactly,
-# where a difference of one would already be several percent.
-EXACT_BELOW = 2000
+# Log2 of the buckets of a distinct-count sketch: 16 KB a group, about 0.8% error.
+SKETCH_BITS = 14
 
 
-def approx_distinct_customers_by_store_year(wh: Warehouse, relative_error: float = 0.01,
-                                            exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Estimated distinct customer ids per known store and year.
+def approx_distinct_customers_by_store_year(wh: Warehouse, sketch_bits: int = SKETCH_BITS) -> DataFrame:
+    """Estimated distinct customer ids per known store and year, from one pass over the sales.
 
-    A HyperLogLog++ sketch (fixed 12 KB per group at 1% error) estimates every
-    group in one pass; groups whose estimate is under ``exact_below`` are then
-    counted exactly from their own rows only, since a sketch's error of one
-    or two ids is large relative to a small count. The list of small groups is
-    bounded by stores times years, so it is broadcast.
+    Lines are summed per store, customer member and year before the ids are
+    looked up, so a frequent customer is one row in the join.
     """
     customers = dim(wh, "dim_customer").select("dimcustomerid", F.col("customerid").alias("customer_id"))
-    rows = (
-        _store_sales(wh).filter(F.col("dimcustomerid") != UNKNOWN_KEY)
-        .join(customers, "dimcustomerid")
-        .select("store_name", "year", "customer_id")
-    )
-    keys = ["store_name", "year"]
-    estimated = rows.groupBy(*keys).agg(
-        F.approx_count_distinct("customer_id", relative_error).alias("_estimate"),
-        F.count(F.lit(1)).alias("lines"),
-    )
-    small = estimated.filter(F.col("_estimate") < exact_below).select(*keys)
-    exact = rows.join(F.broadcast(small), keys, "left_semi").groupBy(*keys).agg(
-        F.count_distinct("customer_id").alias("_exact"))
-    return estimated.join(exact, keys, "left").select(
-        *keys, F.coalesce("_exact", "_estimate").cast("double").alias("approx_customers"), "lines")
+    buyers = sales(wh).filter((F.col("dimstoreid") != UNKNOWN_KEY) & (F.col("dimcustomerid") != UNKNOWN_KEY)).groupBy(
+        "dimstoreid", "dimcustomerid", "year").agg(F.count(F.lit(1)).alias("_lines"))
+    return buyers.join(customers, "dimcustomerid").join(stores(wh), "dimstoreid").groupBy("store_name", "year").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", sketch_bits)).cast("double").alias("approx_customers"),
+        F.sum("_lines").alias("lines"))
 
 
-# ----------------------------------------------------------------- stores
-
 
 def store_yearly_profit(wh: Warehouse) -> DataFrame:
     """Amount, extended cost, realized profit and margin per known store number and year."""
@@ -459,15 +449,22 @@ def unknown_member_share(wh: Warehouse) -> DataFrame:
     )
 
 
-def channel_target_attainment(wh: Warehouse) -> DataFrame:
+def channel_target_attainment(wh: Warehouse, seller_targets: DataFrame) -> DataFrame:
     """Realized sales amount of each channel against its summed yearly seller targets.
 
-    Every seller target row names a channel; rows whose channel spelling
-    resolved to a member are summed per channel and year and set against the
-    channel's dated sales that year (0 when none).
+    Every row of the target feed names a channel; rows whose channel spelling
+    resolves to a member are summed per channel and year and set against the
+    channel's dated sales that year (0 when none). The feed is read rather than
+    the target fact, which repeats a target for every seller that its name matches.
     """
-    targets = _seller_targets(wh, "dimchannelid").groupBy("dimchannelid", "year").agg(
-        F.sum("salestargetamount").alias("target_amount"))
+    spellings = target_channel_resolution(seller_targets, wh.dim_channel).select("channel_name", "channel_id")
+    members = known(wh.dim_channel, "dimchannelid").select("dimchannelid", F.col("channelid").alias("channel_id"))
+    targets = (
+        seller_targets.filter(target_date_key(F.col("year"), wh.calendar) != UNKNOWN_KEY)
+        .join(spellings, "channel_name").join(members, "channel_id")
+        .groupBy("dimchannelid", F.col("year").cast("int").alias("year"))
+        .agg(F.sum("target_sales_amount").cast("double").alias("target_amount"))
+    )
     actual = sales(wh).filter(F.col("dimchannelid") != UNKNOWN_KEY).groupBy("dimchannelid", "year").agg(
         F.sum("salesamount").alias("_amount"))
     return (
@@ -482,14 +479,17 @@ def channel_target_attainment(wh: Warehouse) -> DataFrame:
 def customer_retention_by_year(wh: Warehouse) -> DataFrame:
     """Per known store and year: distinct customer ids, and how many buy there again the next year.
 
+    Both results on returning are null for the calendar's last year, whose next year isn't known.
+
     Each (store, customer) pair gathers the set of years it bought in (at most
     the calendar's years), so one scan answers "bought again next year"
     without joining the sales to themselves.
     """
     customers = dim(wh, "dim_customer").select("dimcustomerid", F.col("customerid").alias("customer_id"))
     years = (
-        _store_sales(wh).filter(F.col("dimcustomerid") != UNKNOWN_KEY)
-        .join(customers, "dimcustomerid")
+        sales(wh).filter((F.col("dimstoreid") != UNKNOWN_KEY) & (F.col("dimcustomerid") != UNKNOWN_KEY))
+        .select("dimstoreid", "dimcustomerid", "year").distinct()
+        .join(customers, "dimcustomerid").join(stores(wh), "dimstoreid")
         .groupBy("store_name", "customer_id")
         .agg(F.collect_set("year").alias("_years"))
     )
@@ -497,7 +497,8 @@ def customer_retention_by_year(wh: Warehouse) -> DataFrame:
         "_returns", F.array_contains("_years", F.col("year") + 1))
     return (
         per_year.groupBy("store_name", "year")
-        .agg(F.count(F.lit(1)).alias("customers"), F.count_if(F.col("_returns")).alias("retained_next_year"))
+        .agg(F.count(F.lit(1)).alias("customers"), F.count_if(F.col("_returns")).alias("_retained"))
+        .withColumn("retained_next_year", F.when(F.col("year") < int(str(wh.calendar.end)[:4]), F.col("_retained"))).drop("_retained")
         .withColumn("retention_rate", ratio(F.col("retained_next_year"), F.col("customers")))
     )
 

@@ -208,7 +208,8 @@ def target_channel_resolution(targets: DataFrame, dim_channel: DataFrame) -> Dat
     spellings = targets.groupBy("channel_name").agg(F.count(F.lit(1)).alias("target_rows")).withColumn(
         "normalized", normalize_channel_name(F.col("channel_name")))
     members = known(dim_channel, "dimchannelid").select(
-        normalize_channel_name(F.col("channelname")).alias("_norm"), F.col("channelid").alias("channel_id"))
+        normalize_channel_name(F.col("channelname")).alias("_norm"), F.col("channelid").alias("channel_id")).groupBy("_norm").agg(
+        F.min("channel_id").alias("channel_id"))  # names that normalize alike resolve to the first channel
     joined = spellings.join(F.broadcast(members), spellings["normalized"] == members["_norm"], "left")
     return joined.select("channel_name", "normalized",
                          F.coalesce("channel_id", F.lit(UNKNOWN_KEY)).alias("channel_id"), "target_rows")

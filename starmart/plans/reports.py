@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import key_year
-from starmart.functions.measures import RATIO_SCALE, exact_mean, exact_sum, percent, ratio
+from starmart.functions.measures import MONEY_SCALE, RATIO_SCALE, exact_mean, exact_sum, percent, ratio
 from starmart.operators.keys import UNKNOWN_KEY
 from starmart.plans.warehouse import BROADCAST_MAX_ROWS, SALE_YEAR, Warehouse
 
@@ -389,10 +389,16 @@ def category_sales(wh: Warehouse, stores_: Sequence[int] = REPORTED_STORES) -> D
 # ------------------------------------------------------------- by location
 
 
+def _profit_by_place(rows: DataFrame, *parties: str) -> DataFrame:
+    """Profit per party, location and year, so that joins see a few sums instead of every line of a busy store."""
+    profit = F.sum(F.col("saletotalprofit").cast(f"decimal(38,{MONEY_SCALE})"))
+    return rows.groupBy(*parties, "dimlocationid", "year").agg(profit.alias("saletotalprofit"))
+
+
 def location_sales(wh: Warehouse) -> DataFrame:
     """Realized profit of every known store by city, state and year, highest first."""
     return (
-        sales(wh).filter(F.col("dimstoreid") != UNKNOWN_KEY)
+        _profit_by_place(sales(wh).filter(F.col("dimstoreid") != UNKNOWN_KEY), "dimstoreid")
         .join(stores(wh), "dimstoreid")
         .join(locations(wh), "dimlocationid")
         .groupBy("store_name", "city", "state_province", "year")
@@ -406,7 +412,7 @@ def location_seller_sales(wh: Warehouse) -> DataFrame:
     """Realized profit by store, reseller, city, state and year of sales with a known store or reseller."""
     known_party = (F.col("dimstoreid") != UNKNOWN_KEY) | (F.col("dimresellerid") != UNKNOWN_KEY)
     return (
-        sales(wh).filter(known_party)
+        _profit_by_place(sales(wh).filter(known_party), "dimstoreid", "dimresellerid")
         .join(stores(wh), "dimstoreid")
         .join(resellers(wh), "dimresellerid")
         .join(locations(wh), "dimlocationid")

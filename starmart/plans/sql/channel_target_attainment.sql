@@ -1,7 +1,9 @@
 WITH targets AS (
-    SELECT dimchannelid, CAST(dimtargetdateid // 10000 AS INTEGER) AS year, sum(salestargetamount) AS target_amount
-    FROM fact_srcsalestarget
-    WHERE dimchannelid <> -1 AND dimtargetdateid <> -1
+    SELECT c.dimchannelid, CAST(t.year AS INTEGER) AS year, CAST(sum(t.target_sales_amount) AS DOUBLE) AS target_amount
+    FROM stage_target_data_channel t
+    JOIN resolve_target_channels r ON r.channel_name = t.channel_name
+    JOIN dim_channel c ON c.channelid = r.channel_id AND c.dimchannelid <> -1
+    WHERE t.year IN (2013, 2014)
     GROUP BY 1, 2
 ), actual AS (
     SELECT dimchannelid, year, sum(salesamount) AS amount FROM dated_sales WHERE dimchannelid <> -1 GROUP BY 1, 2

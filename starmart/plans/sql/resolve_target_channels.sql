@@ -4,5 +4,7 @@ WITH spellings AS (
 SELECT s.channel_name, lower(replace(s.channel_name, '-', '')) AS normalized, coalesce(c.channelid, -1) AS channel_id,
        s.target_rows
 FROM spellings s
-LEFT JOIN dim_channel c
-  ON lower(replace(c.channelname, '-', '')) = lower(replace(s.channel_name, '-', '')) AND c.dimchannelid <> -1
+LEFT JOIN (
+    SELECT lower(replace(channelname, '-', '')) AS norm, min(channelid) AS channelid
+    FROM dim_channel WHERE dimchannelid <> -1 GROUP BY 1
+) c ON c.norm = lower(replace(s.channel_name, '-', ''))
