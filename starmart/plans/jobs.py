@@ -4,13 +4,14 @@
 share one warehouse per session and staging folder: the first job builds and
 writes the star schema under the session's scratch folder, later jobs open
 the written tables. That mirrors production, where a load writes the tables
-once and every report reads them; call ``rebuild_warehouse`` after the feeds
-change.
+once and every report reads them. When the files of a feed change, the next job
+builds anew.
 """
 
 from __future__ import annotations
 
 import threading
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,15 +20,48 @@ from pyspark.sql import functions as F
 from starmart.plans import analytics, reports, staging
 from starmart.plans import calendar as cal
 from starmart.plans import facts
+from starmart.operators.quality import declared_key_violations
 from starmart.plans.warehouse import (
-    Warehouse, build_warehouse as _build, publish_views as _publish, table_row_counts,
+    FOREIGN_KEYS, PRIMARY_KEYS, Warehouse, build_warehouse as _build, publish_views as _publish, table_row_counts,
 )
+from starmart.schemas import FEEDS
 from starmart.session import scratch_path
 from starmart.sources import staging_load
 from starmart.streaming import dedupe, file_loads, sales_fact
 from starmart.sources.feeds import StagingFeeds, open_feeds
 
-_WAREHOUSES: dict[tuple[str, str], Warehouse] = {}
+
+#: The views that SQL users and dashboards select from, and the report behind each.
+REPORT_VIEWS = {
+    "profit_avgs": reports.category_margin,
+    "v_yearly_product_targets": reports.yearly_product_targets,
+    "v_yearly_seller_targets": reports.yearly_seller_targets,
+    "v_yearly_sales": reports.yearly_sales,
+    "v_sales_comparisons": reports.sales_comparisons,
+    "v_pcts": reports.target_attainment,
+    "v_profits": reports.sales_with_margin,
+    "v_avg_profits": reports.store_avg_margin,
+    "v_bonus": reports.bonus_total,
+    "v_bonus2": reports.bonus_total_by_year,
+    "v_bonus_allocations": reports.bonus_allocations,
+    "v_bonus_allocations2": reports.bonus_allocations_by_year,
+    "v_day_sales": reports.day_sales,
+    "v_day_totals": reports.day_totals,
+    "v_location_sales": reports.location_sales,
+    "v_category_sales": reports.category_sales,
+}
+
+
+@dataclass(frozen=True)
+class _Build:
+    """A warehouse and the feed files that it was built from."""
+
+    files: tuple
+    warehouse: Warehouse
+    with_facts: bool
+
+
+_BUILDS: dict[tuple[str, str], _Build] = {}
 _BUILD_LOCKS: dict[tuple[str, str], threading.Lock] = {}
 _LOCK = threading.Lock()
 
@@ -41,27 +75,37 @@ def _build_lock(key: tuple[str, str]) -> threading.Lock:
         return _BUILD_LOCKS.setdefault(key, threading.Lock())
 
 
-def rebuild_warehouse(spark: SparkSession, staging_dir: str) -> Warehouse:
-    """Build the star schema from the feeds now and make it the session's warehouse."""
+def _feed_files(spark: SparkSession, staging_dir: str) -> tuple:
+    """A digest of the paths, sizes and modification times of all feed files; their contents aren't read."""
+    found = open_feeds(spark, staging_dir)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load([found.path(feed) for feed in FEEDS])
+    digest = F.xxhash64("path", "length", "modificationTime")
+    return tuple(files.agg(F.count(F.lit(1)), F.sum("length"), F.bit_xor(digest)).first())
+
+
+def _built(spark: SparkSession, staging_dir: str, with_facts: bool, again: bool = False) -> Warehouse:
     key = _key(spark, staging_dir)
     with _build_lock(key):
-        wh = _build(spark, open_feeds(spark, staging_dir), scratch_path(spark, "warehouse"))
-        with _LOCK:
-            _WAREHOUSES[key] = wh
-    return wh
+        files, last = _feed_files(spark, staging_dir), _BUILDS.get(key)
+        if again or last is None or last.files != files or with_facts and not last.with_facts:
+            wh = _build(spark, open_feeds(spark, staging_dir), scratch_path(spark, "warehouse"), with_facts=with_facts)
+            last = _BUILDS[key] = _Build(files, wh, with_facts)
+    return last.warehouse
+
+
+def rebuild_warehouse(spark: SparkSession, staging_dir: str) -> Warehouse:
+    """Build the star schema from the feeds now and make it the session's warehouse."""
+    return _built(spark, staging_dir, with_facts=True, again=True)
 
 
 def warehouse(spark: SparkSession, staging_dir: str) -> Warehouse:
-    """The session's warehouse for ``staging_dir``, built on first use (once, even under concurrent jobs)."""
-    key = _key(spark, staging_dir)
-    with _build_lock(key):
-        with _LOCK:
-            wh = _WAREHOUSES.get(key)
-        if wh is None:
-            wh = _build(spark, open_feeds(spark, staging_dir), scratch_path(spark, "warehouse"))
-            with _LOCK:
-                _WAREHOUSES[key] = wh
-    return wh
+    """The session's warehouse for ``staging_dir``, built on first use and whenever a feed's files have changed."""
+    return _built(spark, staging_dir, with_facts=True)
+
+
+def dimensions(spark: SparkSession, staging_dir: str) -> Warehouse:
+    """Like ``warehouse``, for jobs that read no fact: facts are built only if another job needs them."""
+    return _built(spark, staging_dir, with_facts=False)
 
 
 def feeds(spark: SparkSession, staging_dir: str) -> StagingFeeds:
@@ -92,31 +136,31 @@ def publish_views(spark: SparkSession, staging_dir: str) -> DataFrame:
 
 
 def build_dim_location(spark: SparkSession, staging_dir: str) -> DataFrame:
-    return warehouse(spark, staging_dir).dim_location
+    return dimensions(spark, staging_dir).dim_location
 
 
 def build_dim_store(spark: SparkSession, staging_dir: str) -> DataFrame:
-    return warehouse(spark, staging_dir).dim_store
+    return dimensions(spark, staging_dir).dim_store
 
 
 def build_dim_reseller(spark: SparkSession, staging_dir: str) -> DataFrame:
-    return warehouse(spark, staging_dir).dim_reseller
+    return dimensions(spark, staging_dir).dim_reseller
 
 
 def build_dim_customer(spark: SparkSession, staging_dir: str) -> DataFrame:
-    return warehouse(spark, staging_dir).dim_customer
+    return dimensions(spark, staging_dir).dim_customer
 
 
 def build_dim_channel(spark: SparkSession, staging_dir: str) -> DataFrame:
-    return warehouse(spark, staging_dir).dim_channel
+    return dimensions(spark, staging_dir).dim_channel
 
 
 def build_dim_product(spark: SparkSession, staging_dir: str) -> DataFrame:
-    return warehouse(spark, staging_dir).dim_product
+    return dimensions(spark, staging_dir).dim_product
 
 
 def build_dim_date(spark: SparkSession, staging_dir: str) -> DataFrame:
-    return warehouse(spark, staging_dir).dim_date
+    return dimensions(spark, staging_dir).dim_date
 
 
 def build_fact_product_sales_target(spark: SparkSession, staging_dir: str) -> DataFrame:
@@ -133,12 +177,12 @@ def build_fact_sales_actual(spark: SparkSession, staging_dir: str) -> DataFrame:
 
 def resolve_target_channels(spark: SparkSession, staging_dir: str) -> DataFrame:
     targets = feeds(spark, staging_dir)["stage_target_data_channel"]
-    return facts.target_channel_resolution(targets, warehouse(spark, staging_dir).dim_channel)
+    return facts.target_channel_resolution(targets, dimensions(spark, staging_dir).dim_channel)
 
 
 def resolve_target_stores(spark: SparkSession, staging_dir: str) -> DataFrame:
     targets = feeds(spark, staging_dir)["stage_target_data_channel"]
-    return facts.target_store_resolution(targets, warehouse(spark, staging_dir).dim_store)
+    return facts.target_store_resolution(targets, dimensions(spark, staging_dir).dim_store)
 
 
 def reconcile_row_counts(spark: SparkSession, staging_dir: str) -> DataFrame:
@@ -265,7 +309,12 @@ def _report(fn):
     return job
 
 
-category_margin = _report(reports.category_margin)
+
+def category_margin(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Mean unit profit margin of the products in each category."""
+    return reports.category_margin(dimensions(spark, staging_dir))
+
+
 yearly_product_targets = _report(reports.yearly_product_targets)
 yearly_seller_targets = _report(reports.yearly_seller_targets)
 yearly_seller_targets_summed = _report(reports.yearly_seller_targets_summed)
@@ -311,12 +360,36 @@ product_target_attainment = _report(analytics.product_target_attainment)
 store_target_attainment = _report(analytics.store_target_attainment)
 reseller_target_attainment = _report(analytics.reseller_target_attainment)
 unknown_member_share = _report(analytics.unknown_member_share)
-channel_target_attainment = _report(analytics.channel_target_attainment)
+
+
+def channel_target_attainment(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Realized sales amount of each channel against its summed yearly seller targets."""
+    return analytics.channel_target_attainment(
+        warehouse(spark, staging_dir), feeds(spark, staging_dir)["stage_target_data_channel"])
+
+
 customer_retention_by_year = _report(analytics.customer_retention_by_year)
 reseller_location_sales = _report(analytics.reseller_location_sales)
 
 
 
+def publish_report_views(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Create or replace a view for each of sixteen reports; one row per view with its width and rows."""
+    wh = warehouse(spark, staging_dir)
+    counts = []
+    for view, report in REPORT_VIEWS.items():
+        report(wh).createOrReplaceTempView(view)
+        published = spark.table(view)
+        counts.append(published.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(view).alias("view_name"), F.lit(len(published.columns)).alias("column_count"), "row_count"))
+    return reduce(DataFrame.unionByName, counts)
+
+
+def check_warehouse_keys(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Violations of every primary and foreign key of the built tables, one row per key."""
+    return declared_key_violations(warehouse(spark, staging_dir).tables, PRIMARY_KEYS, FOREIGN_KEYS)
+
+
 # ------------------------------------------------------ loads and streams
 
 

@@ -54,6 +54,19 @@ NOT_NULL: dict[str, list[str]] = {
                          "saletotalprofit"],
 }
 
+PRIMARY_KEYS = {
+    "dim_location": "dimlocationid", "dim_store": "dimstoreid", "dim_reseller": "dimresellerid", "dim_customer": "dimcustomerid",
+    "dim_channel": "dimchannelid", "dim_product": "dimproductid", "dim_date": "date_pkey",
+}
+# Columns that refer to the primary key of the same name; the two date keys refer to the calendar's.
+FOREIGN_KEYS = {
+    "dim_store": ("dimlocationid",), "dim_reseller": ("dimlocationid",), "dim_customer": ("dimlocationid",),
+    "fact_productsalestarget": ("dimproductid", "dimtargetdateid"),
+    "fact_srcsalestarget": ("dimstoreid", "dimresellerid", "dimchannelid", "dimtargetdateid"),
+    "fact_salesactual": ("dimproductid", "dimstoreid", "dimresellerid", "dimcustomerid", "dimchannelid", "dimsaledateid",
+                         "dimlocationid"),
+}
+
 # Year partition column of the sales fact; -1 holds lines without a calendar date.
 SALE_YEAR = "sale_year"
 
@@ -95,13 +108,14 @@ class Warehouse:
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, calendar: CalendarSpec = DEFAULT_CALENDAR,
-             row_counts: dict[str, int] | None = None) -> Warehouse:
+             row_counts: dict[str, int] | None = None, tables: tuple[str, ...] = TABLES) -> Warehouse:
         wh = cls(spark, root.rstrip("/"), calendar)
-        for table in TABLES:
+        for table in tables:
             wh.tables[table] = spark.read.parquet(wh.path(table))
-        fact = wh.tables["fact_salesactual"]
-        wh.tables["fact_salesactual_partitioned"] = fact
-        wh.tables["fact_salesactual"] = fact.select(*facts.FACT_SALES_COLUMNS)
+        if "fact_salesactual" in wh.tables:
+            fact = wh.tables["fact_salesactual"]
+            wh.tables["fact_salesactual_partitioned"] = fact
+            wh.tables["fact_salesactual"] = fact.select(*facts.FACT_SALES_COLUMNS)
         wh.row_counts = dict(row_counts or {})
         return wh
 
@@ -121,9 +135,11 @@ def _write(df: DataFrame, path: str, partition_by: str | None = None) -> None:
 def build_warehouse(spark: SparkSession, feeds: StagingFeeds, root: str,
                     calendar: CalendarSpec = DEFAULT_CALENDAR,
                     store_labels: dict[str, str] | None = None, parallelism: int = 4,
-                    corrected: bool = False, strict: bool = False) -> Warehouse:
+                    corrected: bool = False, strict: bool = False, with_facts: bool = True) -> Warehouse:
     """Build and write all ten tables under ``root``; return them opened.
 
+    Without ``with_facts`` only the seven dimensions are built.
+
     ``strict`` checks every written row against the tables' declared NOT NULL
     columns and the text limit, failing the build on the first violation
     (for instance a sales line whose product has no cost); by default such
@@ -178,6 +194,10 @@ def build_warehouse(spark: SparkSession, feeds: StagingFeeds, root: str,
         }
         built = {name: f.result() for name, f in {**first, **second}.items() if name.startswith("dim_")}
 
+        if not with_facts:
+            first["addresses"].result()
+            return Warehouse.open(spark, root, calendar, counts, DIMENSIONS)
+
         def small(name: str) -> bool:
             return counts[name] <= BROADCAST_MAX_ROWS
 

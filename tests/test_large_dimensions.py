@@ -68,3 +68,11 @@ def test_lookups_really_shuffle(spark, tmp_path, no_broadcast):
     folder = write_feeds(spark, str(tmp_path / "plain"), skewed_feeds())
     plan = jobs.customer_yearly_sales(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" not in plan
+
+
+def test_fact_stream_with_large_dimensions(spark, tmp_path, no_broadcast):
+    from starmart.plans import jobs
+    folder = write_feeds(spark, str(tmp_path / "streamed"), skewed_feeds())
+    streamed = jobs.stream_sales_fact_append(spark, folder)
+    built = jobs.build_fact_sales_actual(spark, folder)
+    assert sorted(streamed.collect(), key=repr) == sorted(built.select(*streamed.columns).collect(), key=repr)

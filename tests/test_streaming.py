@@ -1,3 +1,6 @@
+import os
+import time
+
 from starmart.plans import jobs
 from starmart.plans.staging import latest_versions
 from starmart.schemas import STAGING_SCHEMAS
@@ -93,3 +96,26 @@ def test_daily_totals_survive_a_batch_without_known_stores(spark, tmp_path):
     expected = sales_fact.store_daily_totals(fact, wh.dim_store)
     assert totals.count() > 0
     assert sorted(totals.collect(), key=repr) == sorted(expected.select(*totals.columns).collect(), key=repr)
+
+
+def test_files_with_old_modification_times_are_loaded(spark, tmp_path):
+    lines = feeds_rows()["stage_sales_detail"]
+    incoming, out = str(tmp_path / "in"), str(tmp_path / "out")
+    source = file_loads.parquet_feed_source(incoming, "stage_sales_detail")
+    _add_file(spark, incoming, "stage_sales_detail", lines[:6], "a")
+    file_loads.load_new_files(spark, source, f"{out}/t", f"{out}/ck")
+    _add_file(spark, incoming, "stage_sales_detail", lines[6:], "b")
+    a_month_ago = time.time() - 30 * 86400
+    for file in (tmp_path / "in" / "stage_sales_detail-b.parquet").iterdir():
+        os.utime(file, (a_month_ago, a_month_ago))
+    for _ in range(2):
+        file_loads.load_new_files(spark, source, f"{out}/t", f"{out}/ck")
+    assert spark.read.parquet(f"{out}/t").count() == len(lines)
+
+
+def test_source_leaves_out_feeds_with_a_longer_name(spark, tmp_path):
+    rows = feeds_rows()
+    folder = write_feeds(spark, str(tmp_path / "in"), rows)
+    source = file_loads.parquet_feed_source(folder, "stage_channel")
+    file_loads.load_new_files(spark, source, str(tmp_path / "t"), str(tmp_path / "ck"))
+    assert spark.read.parquet(str(tmp_path / "t")).count() == len(rows["stage_channel"])
