@@ -34,7 +34,7 @@ Q = 8
 SEGMENT, STEP, WHOLE = 96, 48, 128
 MIN_CHARS = 32
 #: Edits allowed in each character of a segment.
-EDIT_RATE = 0.06
+EDIT_RATE = 0.08
 #: Width of a diagonal band before its overlap with the next one.
 BAND = 16
 #: Benchmark characters in one block, and document characters compared at once: both bound a task's memory.
@@ -52,11 +52,11 @@ def codes(text: str) -> np.ndarray:
 
 
 def _grams(c: np.ndarray) -> np.ndarray:
-    """A hash of the ``Q`` characters from each position on, built by doubling."""
-    h, length, factor = c, 1, 2654435761
-    while length < Q:
-        h = h[:-length] * np.uint32(factor) + h[length:]
-        length, factor = 2 * length, factor * factor % (1 << 32)
+    """A hash of the ``Q`` characters from each position on."""
+    count = len(c) - Q + 1
+    h = c[:count]
+    for k in range(1, Q):
+        h = h * np.uint32(2654435761) + c[k:k + count]
     return h * np.uint32(2246822519)
 
 
@@ -160,7 +160,7 @@ def _search(texts: list[str | None], index: PassageIndex) -> list[tuple[int, int
         gap = "\0" * WHOLE  # no passage reaches over it
         starts = np.cumsum([0] + [len(p) + WHOLE for p in parts[:-1]])
         for item, at, edits in zip(*(x.tolist() for x in index.find(codes(gap.join(parts))))):
-            k = int(np.searchsorted(starts, at + BAND, "right")) - 1
+            k = int(np.searchsorted(starts, at + WHOLE // 2, "right")) - 1  # a band begins a little before its passage
             found.append((rows[k][0], item, max(0, at - int(starts[k])) + rows[k][1], edits))
         rows, parts, size = [], [], 0
 
