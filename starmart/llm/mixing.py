@@ -21,6 +21,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.tables import stored
+
 #: Most frequent values of a dimension that get a target of their own.
 NAMED = 200
 #: Targets are the present shares to this power: 1 keeps the mix, 0 makes it even.
@@ -113,8 +115,8 @@ def fit_mix(docs: DataFrame, strata: list[Column], tokens: Column, targets: list
     Without targets, a dimension gets its present shares made more even.
     """
     names = [f"s{i}" for i in range(len(strata))]
-    sums = docs.select(*[s.cast("string").alias(n) for s, n in zip(strata, names)], tokens.alias("tokens")).groupBy(*names).agg(
-        F.sum("tokens").cast("double").alias("tokens"))
+    sums = stored(docs.select(*[s.cast("string").alias(n) for s, n in zip(strata, names)], tokens.alias("tokens")).groupBy(*names).agg(
+        F.sum("tokens").cast("double").alias("tokens")), "token-sums")
     named: list[dict[str, float]] = []
     for n, target in zip(names, targets or [None] * len(names)):
         if target is None:
