@@ -76,11 +76,15 @@ def _build_lock(key: tuple[str, str]) -> threading.Lock:
 
 
 def _feed_files(spark: SparkSession, staging_dir: str) -> tuple:
-    """A digest of the paths, sizes and modification times of all feed files; their contents aren't read."""
-    found = open_feeds(spark, staging_dir)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load([found.path(feed) for feed in FEEDS])
-    digest = F.xxhash64("path", "length", "modificationTime")
-    return tuple(files.agg(F.count(F.lit(1)), F.sum("length"), F.bit_xor(digest)).first())
+    """Modification time, bytes and number of files of each feed, as the feed's file system reports them."""
+    found, context = open_feeds(spark, staging_dir), spark.sparkContext
+    state = []
+    for feed in FEEDS:
+        path = context._jvm.org.apache.hadoop.fs.Path(found.path(feed))
+        system = path.getFileSystem(context._jsc.hadoopConfiguration())
+        size = system.getContentSummary(path)
+        state.append((system.getFileStatus(path).getModificationTime(), size.getLength(), size.getFileCount()))
+    return tuple(state)
 
 
 def _built(spark: SparkSession, staging_dir: str, with_facts: bool, again: bool = False) -> Warehouse:
