@@ -133,6 +133,19 @@ def declared_key_violations(tables: dict[str, DataFrame], primary: dict[str, str
         "table_name", "column_name", "key_type", "row_count", "null_count", "violations", "violating_values")
 
 
+def column_profile(df: DataFrame, feed: str) -> DataFrame:
+    """One row for each column: rows, nulls, empty texts and characters of all texts, from one scan."""
+    zero = F.lit(0).cast("long")
+    columns = []
+    for f in df.schema.fields:
+        c, is_text = F.col(f.name), isinstance(f.dataType, StringType)
+        columns.append(F.struct(
+            F.lit(f.name).alias("column_name"), F.count(F.lit(1)).alias("row_count"), F.count_if(c.isNull()).alias("null_count"),
+            (F.count_if(c == "") if is_text else zero).alias("empty_count"),
+            (F.coalesce(F.sum(F.char_length(c)), zero) if is_text else zero).alias("text_length")))
+    return df.agg(F.array(*columns).alias("columns")).select(F.lit(feed).alias("feed"), F.inline("columns"))
+
+
 def enforce_contract(df: DataFrame, table: str, not_null: Sequence[str],
                      text_limit: int = TEXT_LIMIT) -> DataFrame:
     """``df`` with every row checked as it is written: a violation fails the job.

@@ -17,10 +17,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.plans import analytics, reports, staging
+from starmart.plans import analytics, clean_sales, forecast, reports, staging
 from starmart.plans import calendar as cal
 from starmart.plans import facts
-from starmart.operators.quality import declared_key_violations
+from starmart.operators.quality import column_profile, declared_key_violations
 from starmart.plans.warehouse import (
     FOREIGN_KEYS, PRIMARY_KEYS, Warehouse, build_warehouse as _build, publish_views as _publish, table_row_counts,
 )
@@ -278,11 +278,32 @@ def late_arriving_sales(spark: SparkSession, staging_dir: str) -> DataFrame:
     return staging.late_arriving_sales(feeds(spark, staging_dir))
 
 
+def _written(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written as a table under the scratch folder."""
+    path = scratch_path(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def dedupe_sales_lines(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Latest correction of every line id, written as a table under the scratch folder."""
-    path = scratch_path(spark, "deduplicated-lines")
-    staging.dedupe_sales_lines(feeds(spark, staging_dir)).write.parquet(path)
-    return spark.read.parquet(path)
+    return _written(spark, staging.dedupe_sales_lines(feeds(spark, staging_dir)), "deduplicated-lines")
+
+
+def products_bought_together(spark: SparkSession, staging_dir: str) -> DataFrame:
+    return staging.products_bought_together(feeds(spark, staging_dir))
+
+
+def restate_sales(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Write the clean lines as a table and compare their amounts with those of the sales fact."""
+    lines = _written(spark, clean_sales.clean_lines(feeds(spark, staging_dir)), "clean-lines")
+    return clean_sales.restate_sales(warehouse(spark, staging_dir), lines)
+
+
+def customer_rfm_scores(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Recency, frequency and amount scores of every known customer who bought."""
+    return clean_sales.customer_rfm_scores(
+        _written(spark, clean_sales.customer_activity(feeds(spark, staging_dir)), "customer-activity"))
 
 
 def duplicate_customer_records(spark: SparkSession, staging_dir: str) -> DataFrame:
@@ -374,6 +395,12 @@ def channel_target_attainment(spark: SparkSession, staging_dir: str) -> DataFram
 
 customer_retention_by_year = _report(analytics.customer_retention_by_year)
 reseller_location_sales = _report(analytics.reseller_location_sales)
+forecast_store_sales = _report(forecast.forecast_store_sales)
+
+
+def export_sales_extract(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """All sales with names instead of keys, written as one wide table."""
+    return _written(spark, reports.sales_extract(warehouse(spark, staging_dir)), "sales-extract")
 
 
 
@@ -402,6 +429,16 @@ def load_staging_feeds(spark: SparkSession, staging_dir: str) -> DataFrame:
     return staging_load.load_staging_feeds(spark, feeds(spark, staging_dir), scratch_path(spark, "staging"))
 
 
+def load_csv_feeds(spark: SparkSession, csv_dir: str, database: str = "staging") -> DataFrame:
+    """Load ``<csv_dir>/<feed>.csv`` into the staging tables of ``database``; one row for each loaded column.
+
+    A malformed record in any feed aborts the load and leaves all staging tables as they were.
+    """
+    source = StagingFeeds(spark, csv_dir, "csv", "{feed}.csv", multi_line=True)
+    staging_load.load_staging_feeds(spark, source, scratch_path(spark, "staging"), database)
+    return reduce(DataFrame.unionByName, [column_profile(spark.table(f"{database}.{feed}"), feed) for feed in FEEDS])
+
+
 def _load_new(spark: SparkSession, staging_dir: str, feed: str) -> DataFrame:
     root = scratch_path(spark, f"incremental-{feed}")
     source = file_loads.parquet_feed_source(staging_dir, feed)

@@ -15,12 +15,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import key_year
+from starmart.functions.dates import key_to_date, key_year
 from starmart.functions.measures import MONEY_SCALE, RATIO_SCALE, exact_mean, exact_sum, percent, ratio
-from starmart.operators.keys import UNKNOWN_KEY
+from starmart.operators.keys import UNKNOWN_KEY, UNKNOWN_TEXT
 from starmart.plans.warehouse import BROADCAST_MAX_ROWS, SALE_YEAR, Warehouse
 
 REPORTED_STORES = (10, 21)
@@ -423,3 +423,45 @@ def location_seller_sales(wh: Warehouse) -> DataFrame:
                  "year")
     )
 
+
+# ------------------------------------------------------------------- extract
+
+
+def sales_extract(wh: Warehouse) -> DataFrame:
+    """Every row of the sales fact with names instead of keys.
+
+    A sale lies where its store is, else its reseller, else its customer, so
+    those members bring their address along and the fact is never joined to
+    the locations. Sales without a customer get keys that no member has, so
+    that a join too large to broadcast doesn't send them all to one task.
+    """
+    places = locations(wh)
+
+    def located(table: str, key: str, **columns: str) -> DataFrame:
+        members = wh.tables[table].filter(F.col(key) != UNKNOWN_KEY).join(places, "dimlocationid", "left").select(
+            key, *[F.col(c).alias(n) for n, c in columns.items()],
+            F.struct("city", "state_province", "country").alias(f"{key}_place"))
+        return F.broadcast(members) if wh.count(table) <= BROADCAST_MAX_ROWS else members
+
+    def name(key: str, column: str) -> Column:
+        return F.when(F.col(key) < 0, UNKNOWN_TEXT).otherwise(F.col(column)).alias(column)
+
+    spread = F.when(F.col("dimcustomerid") == UNKNOWN_KEY, -1 - F.pmod(F.xxhash64("salesdetailid"), F.lit(1 << 20)))
+    product = dim(wh, "dim_product").select("dimproductid", F.col("productname").alias("product_name"),
+                                            F.col("productcategory").alias("product_category"))
+    rows = (
+        wh.fact_salesactual.withColumn("dimcustomerid", spread.otherwise(F.col("dimcustomerid")))
+        .join(product, "dimproductid", "left").join(channels(wh), "dimchannelid", "left")
+        .join(located("dim_store", "dimstoreid", store_name="storename"), "dimstoreid", "left")
+        .join(located("dim_reseller", "dimresellerid", reseller_name="resellername"), "dimresellerid", "left")
+        .join(located("dim_customer", "dimcustomerid", customer_id="customerid"), "dimcustomerid", "left")
+    )
+    place = F.coalesce("dimstoreid_place", "dimresellerid_place", "dimcustomerid_place")
+    return rows.select(
+        key_to_date("dimsaledateid").alias("sale_date"), "product_name", "product_category",
+        name("dimstoreid", "store_name"), name("dimresellerid", "reseller_name"), name("dimcustomerid", "customer_id"),
+        "channel_name", "channel_category",
+        *[F.when(place.isNull(), UNKNOWN_TEXT).otherwise(place[c]).alias(c) for c in ("city", "state_province", "country")],
+        F.col("salesheaderid").alias("sales_header"), F.col("salesdetailid").alias("sales_detail_id"),
+        F.col("salesamount").alias("sales_amount"), F.col("salesquantity").alias("sales_quantity"),
+        F.col("saletotalprofit").alias("total_profit"))

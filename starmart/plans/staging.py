@@ -98,6 +98,29 @@ def duplicate_customer_records(feeds: StagingFeeds) -> DataFrame:
     return per_id.filter(F.col("records") >= 2)
 
 
+def products_bought_together(feeds: StagingFeeds) -> DataFrame:
+    """Pairs of products that share a transaction, how often, and how much more often than chance.
+
+    Each transaction's distinct products are paired where they lie: both sides
+    of the join read the same shuffle by transaction, and pairs are counted
+    before they leave their task.
+    """
+    baskets = feeds["stage_sales_detail"].filter(
+        (F.col("sales_quantity") > 0) & F.col("product_id").isNotNull() & F.col("sales_header").isNotNull()
+    ).select("sales_header", "product_id").repartition("sales_header").distinct()
+    a = baskets.withColumnRenamed("product_id", "product_a")
+    b = baskets.withColumnRenamed("product_id", "product_b")
+    pairs = a.join(b, "sales_header").filter(F.col("product_a") < F.col("product_b")).groupBy(
+        "product_a", "product_b").agg(F.count(F.lit(1)).alias("transactions"))
+    held = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("held"))
+    everything = baskets.agg(F.count_distinct("sales_header")).scalar()
+    counted = pairs.join(held.toDF("product_a", "held_a"), "product_a").join(held.toDF("product_b", "held_b"), "product_b")
+    both, alone_a, alone_b = (F.col(c).cast("double") for c in ("transactions", "held_a", "held_b"))
+    return counted.select(
+        "product_a", "product_b", "transactions", (both / alone_a).alias("share_of_a"), (both / alone_b).alias("share_of_b"),
+        (both * everything / (alone_a * alone_b)).alias("lift"))
+
+
 # ----------------------------------------------------------------- checks
 
 # Staging columns that feed NOT NULL warehouse columns, per feed.

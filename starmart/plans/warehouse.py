@@ -16,6 +16,7 @@ without a unit price or cost) are written beside the tables under
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 from functools import reduce
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import key_year
 from starmart.plans import dimensions as dims
 from starmart.plans import facts
+from starmart.operators.keys import keep_keys
 from starmart.operators.quality import enforce_contract
 from starmart.plans.calendar import DEFAULT_CALENDAR, DIM_DATE_COLUMNS, CalendarSpec, build_dim_date
 from starmart.sources.feeds import StagingFeeds
@@ -132,12 +134,18 @@ def _write(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     writer.parquet(path)
 
 
-def build_warehouse(spark: SparkSession, feeds: StagingFeeds, root: str,
+def build_warehouse(spark: SparkSession, feeds: StagingFeeds | Mapping[str, DataFrame], root: str,
                     calendar: CalendarSpec = DEFAULT_CALENDAR,
                     store_labels: dict[str, str] | None = None, parallelism: int = 4,
-                    corrected: bool = False, strict: bool = False, with_facts: bool = True) -> Warehouse:
+                    corrected: bool = False, strict: bool = False, with_facts: bool = True,
+                    earlier: Warehouse | None = None) -> Warehouse:
     """Build and write all ten tables under ``root``; return them opened.
 
+    With an ``earlier`` warehouse, members that it holds keep their surrogate
+    keys. Facts are built from all rows received so far, so a line whose
+    header or members arrived late is put right, and repeating a load changes
+    nothing. ``root`` must be another folder than the earlier one's.
+
     Without ``with_facts`` only the seven dimensions are built.
 
     ``strict`` checks every written row against the tables' declared NOT NULL
@@ -165,7 +173,10 @@ def build_warehouse(spark: SparkSession, feeds: StagingFeeds, root: str,
         return enforce_contract(df, name, NOT_NULL[name]) if strict else df
 
     def write_dim(name: str, build) -> DataFrame:
-        _write(checked(name, build()), f"{root}/{name}")
+        dim = build()
+        if earlier and name != "dim_date":
+            dim = keep_keys(dim, earlier.tables[name], PRIMARY_KEYS[name])
+        _write(checked(name, dim), f"{root}/{name}")
         written = spark.read.parquet(f"{root}/{name}")
         counts[name] = written.count()
         return written

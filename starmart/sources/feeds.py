@@ -17,9 +17,9 @@ from starmart.schemas import FEEDS, STAGING_SCHEMAS
 
 
 #: Strict CSV: a doubled quote stands for a quote, a quoted empty field is an empty text and an
-#: unquoted one null, and every field is checked even when few columns are read.
+#: unquoted one null (the null value is one that no text holds), and every field is checked even when few columns are read.
 CSV_OPTIONS = {
-    "header": "true", "sep": ",", "quote": '"', "escape": '"', "nullValue": "\\N", "mode": "FAILFAST",
+    "header": "true", "sep": ",", "quote": '"', "escape": '"', "nullValue": "\0null\0", "mode": "FAILFAST",
     "enforceSchema": "true", "columnPruning": "false",
 }
 
@@ -70,7 +70,8 @@ class StagingFeeds:
     """The twelve feeds found under one root folder.
 
     ``layout`` names each feed's path relative to ``root``; by default the
-    Parquet file ``<feed>.parquet``. DataFrames are created once and reused,
+    Parquet file ``<feed>.parquet``. ``multi_line`` allows line breaks in the
+    texts of CSV feeds. DataFrames are created once and reused,
     so Spark plans every consumer from the same scan definition.
     """
 
@@ -79,6 +80,7 @@ class StagingFeeds:
     fmt: str = "parquet"
     layout: str = "{feed}.parquet"
     check: bool = True
+    multi_line: bool = False
     _cache: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     def path(self, feed: str) -> str:
@@ -91,7 +93,7 @@ class StagingFeeds:
             if self.fmt == "parquet":
                 self._cache[feed] = read_parquet_feed(self.spark, self.path(feed), feed, self.check)
             elif self.fmt == "csv":
-                self._cache[feed] = read_csv_feed(self.spark, self.path(feed), feed)
+                self._cache[feed] = read_csv_feed(self.spark, self.path(feed), feed, self.multi_line)
             else:
                 raise ValueError(f"unsupported feed format {self.fmt!r}")
         return self._cache[feed]
