@@ -23,7 +23,7 @@ from starmart.plans.facts import FACT_SALES_COLUMNS, known, target_channel_resol
 from starmart.plans.reports import (
     channels, day_of_sale, dim, locations, products, resellers, sales, stores,
 )
-from starmart.plans.warehouse import SALE_YEAR, Warehouse
+from starmart.plans.warehouse import BROADCAST_MAX_ROWS, SALE_YEAR, Warehouse
 
 FACT_KEY_COLUMNS = [c for c in FACT_SALES_COLUMNS if c.startswith("dim")]
 
@@ -319,11 +319,25 @@ def negative_profit_lines(wh: Warehouse) -> DataFrame:
     )
 
 
+def _located_sales(wh: Warehouse) -> DataFrame:
+    """Dated sales with the city, state and country of their location.
+
+    With too many locations to broadcast, the few of stores and resellers, where
+    most sales lie, still are; only sales at customers' addresses are shuffled.
+    """
+    rows, places = sales(wh), locations(wh)
+    if max(wh.count(t) for t in ("dim_store", "dim_reseller")) > BROADCAST_MAX_ROWS or wh.count("dim_location") <= BROADCAST_MAX_ROWS:
+        return rows.join(places, "dimlocationid")
+    sellers = wh.dim_store.select("dimlocationid").union(wh.dim_reseller.select("dimlocationid")).distinct()
+    near = F.broadcast(places.join(F.broadcast(sellers), "dimlocationid", "left_semi"))
+    far = rows.join(F.broadcast(sellers), "dimlocationid", "left_anti")
+    return rows.join(near, "dimlocationid").unionByName(far.join(places, "dimlocationid"))
+
+
 def state_monthly_sales(wh: Warehouse) -> DataFrame:
     """Monthly amount, profit and transactions by the sale's location state and country."""
     return (
-        sales(wh)
-        .join(locations(wh), "dimlocationid")
+        _located_sales(wh)
         .groupBy("country", "state_province", _yearmonth().alias("yearmonth"))
         .agg(
             F.sum("salesamount").alias("total_amount"),

@@ -1,19 +1,20 @@
 """Streaming deduplication of sales lines by line id, keeping the latest correction.
 
-Each micro-batch is merged into two Parquet tables, both partitioned by a
-hash bucket of the line id:
+Each micro-batch is merged into two Parquet tables, both partitioned by the
+range that the line id lies in. Ids are given out as lines are recorded, so a
+batch of new lines touches the last ranges only, however large the table is:
 
 * ``versions``: every distinct whole line row seen so far. A batch appends
   only rows not already present (null-safe comparison on all columns), so a
   row repeated across batches, or a batch replayed after a failure, is kept
   once.
 * ``lines``: one row per line id, the latest correction and its version
-  count. Only the buckets the batch touched are recomputed from
+  count. Only the ranges the batch touched are recomputed from
   ``versions`` and replaced (dynamic partition overwrite), so a batch costs
-  the size of the buckets it touches, not of the table.
+  the size of the ranges it touches, not of the table.
 
-Both writes shuffle by bucket first, so a batch adds one file per touched
-bucket rather than one per task and bucket.
+Rows are written where the merge left them, spread over tasks by line id, so a
+range that takes a whole batch is written by many tasks.
 
 No watermark applies: a correction arriving any time later still wins if it
 is the latest.
@@ -31,33 +32,34 @@ from starmart.plans.staging import latest_versions
 from starmart.schemas import STAGING_SCHEMAS
 from starmart.streaming.file_loads import FeedSource, feed_stream
 
-BUCKET = "id_bucket"
-DEFAULT_BUCKETS = 64
+RANGE = "id_range"
+# Line ids in one range.
+IDS_PER_RANGE = 1 << 28
 
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("sales_detail_id"), F.lit(buckets)).cast("int")
+def _range(ids: int):
+    return F.floor(F.col("sales_detail_id") / ids).cast("long")
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, root: str, buckets: int = DEFAULT_BUCKETS) -> None:
+def merge_batch(spark: SparkSession, batch: DataFrame, root: str, ids_per_range: int = IDS_PER_RANGE) -> None:
     """Merge one batch of raw lines into ``root``/versions and ``root``/lines."""
     columns = STAGING_SCHEMAS["stage_sales_detail"].fieldNames()
-    incoming = batch.filter(F.col("sales_detail_id").isNotNull()).distinct().withColumn(BUCKET, _bucket(buckets))
+    incoming = batch.filter(F.col("sales_detail_id").isNotNull()).distinct().withColumn(RANGE, _range(ids_per_range))
     versions_path, lines_path = f"{root}/versions", f"{root}/lines"
     schema = incoming.schema
     existing = _read_if_present(spark, schema, versions_path)
     if existing is not None:
-        touched_buckets = incoming.select(BUCKET).distinct()
-        current = existing.join(F.broadcast(touched_buckets), BUCKET, "left_semi")
-        same = reduce(lambda a, b: a & b, [incoming[c].eqNullSafe(current[c]) for c in columns + [BUCKET]])
+        touched_ranges = incoming.select(RANGE).distinct()
+        current = existing.join(F.broadcast(touched_ranges), RANGE, "left_semi")
+        same = reduce(lambda a, b: a & b, [incoming[c].eqNullSafe(current[c]) for c in columns + [RANGE]])
         incoming = incoming.join(current, same, "left_anti")
-    incoming.repartition(BUCKET).write.mode("append").partitionBy(BUCKET).parquet(versions_path)
+    incoming.write.mode("append").partitionBy(RANGE).parquet(versions_path)
 
-    touched = batch.filter(F.col("sales_detail_id").isNotNull()).select(_bucket(buckets).alias(BUCKET)).distinct()
-    versions = spark.read.schema(schema).parquet(versions_path).join(F.broadcast(touched), BUCKET, "left_semi")
-    latest = latest_versions(versions.drop(BUCKET)).withColumn(BUCKET, _bucket(buckets))
-    (latest.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(lines_path))
+    touched = batch.filter(F.col("sales_detail_id").isNotNull()).select(_range(ids_per_range).alias(RANGE)).distinct()
+    versions = spark.read.schema(schema).parquet(versions_path).join(F.broadcast(touched), RANGE, "left_semi")
+    latest = latest_versions(versions.drop(RANGE)).withColumn(RANGE, _range(ids_per_range))
+    (latest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(RANGE).parquet(lines_path))
 
 
 def _read_if_present(spark: SparkSession, schema, path: str) -> DataFrame | None:
@@ -71,26 +73,26 @@ def _read_if_present(spark: SparkSession, schema, path: str) -> DataFrame | None
 
 
 def dedupe_line_stream(spark: SparkSession, lines: FeedSource, root: str, checkpoint: str,
-                       buckets: int = DEFAULT_BUCKETS) -> None:
+                       ids_per_range: int = IDS_PER_RANGE) -> None:
     """Merge all newly arrived line files into the deduplicated tables under ``root``, then return."""
     query = (
         feed_stream(spark, lines)
         .writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, _batch_id: _merge_persisted(spark, batch, root, buckets))
+        .foreachBatch(lambda batch, _batch_id: _merge_persisted(spark, batch, root, ids_per_range))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
 
 
-def _merge_persisted(spark: SparkSession, batch: DataFrame, root: str, buckets: int) -> None:
+def _merge_persisted(spark: SparkSession, batch: DataFrame, root: str, ids_per_range: int) -> None:
     batch.persist()
     try:
-        merge_batch(spark, batch, root, buckets)
+        merge_batch(spark, batch, root, ids_per_range)
     finally:
         batch.unpersist()
 
 
 def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
     """The current deduplicated lines (one row per line id)."""
-    return spark.read.parquet(f"{root}/lines").drop(BUCKET)
+    return spark.read.parquet(f"{root}/lines").drop(RANGE)

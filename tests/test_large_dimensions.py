@@ -11,7 +11,7 @@ import pytest
 
 from duckdb_check import compare, duckdb_with_feeds
 from starmart.operators import keys
-from starmart.plans import reports, warehouse
+from starmart.plans import analytics, reports, warehouse
 from worked_example import feeds_rows, write_feeds
 
 SETTINGS = {
@@ -52,7 +52,8 @@ def skewed_feeds() -> dict[str, list[tuple]]:
 
 
 QUERIES = ["build_fact_sales_actual", "build_dim_customer", "category_sales", "customer_yearly_sales",
-           "product_yearly_profit", "location_seller_sales", "top_products_by_store"]
+           "product_yearly_profit", "location_seller_sales", "top_products_by_store", "export_sales_extract",
+           "restate_sales", "customer_rfm_scores"]
 
 
 def test_shuffled_lookups_under_skew_match_sql(spark, tmp_path, no_broadcast):
@@ -63,6 +64,13 @@ def test_shuffled_lookups_under_skew_match_sql(spark, tmp_path, no_broadcast):
         assert ok, f"{name}: {why}"
 
 
+def test_only_customer_addresses_are_shuffled(spark, data_root, monkeypatch):
+    monkeypatch.setattr(analytics, "BROADCAST_MAX_ROWS", 400)  # more than stores or resellers, fewer than locations
+    folder = f"{data_root}/sf0.01"
+    ok, why = compare(spark, folder, "state_monthly_sales", duckdb_with_feeds(folder))
+    assert ok, why
+
+
 def test_lookups_really_shuffle(spark, tmp_path, no_broadcast):
     from starmart.plans import jobs
     folder = write_feeds(spark, str(tmp_path / "plain"), skewed_feeds())

@@ -58,9 +58,9 @@ def test_stream_dedupe_collapses_repeats_across_batches(spark, tmp_path):
     incoming, out = str(tmp_path / "in"), str(tmp_path / "out")
     source = file_loads.FeedSource("stage_sales_detail", f"{incoming}/stage_sales_detail*.parquet", incoming)
     _add_file(spark, incoming, "stage_sales_detail", base, "a")
-    dedupe.dedupe_line_stream(spark, source, f"{out}/tables", f"{out}/ck", buckets=4)
+    dedupe.dedupe_line_stream(spark, source, f"{out}/tables", f"{out}/ck", ids_per_range=4)
     _add_file(spark, incoming, "stage_sales_detail", base[:3] + [corrected], "b")
-    dedupe.dedupe_line_stream(spark, source, f"{out}/tables", f"{out}/ck", buckets=4)
+    dedupe.dedupe_line_stream(spark, source, f"{out}/tables", f"{out}/ck", ids_per_range=4)
     got = dedupe.deduplicated_lines(spark, f"{out}/tables")
     everything = spark.createDataFrame(base + base[:3] + [corrected], STAGING_SCHEMAS["stage_sales_detail"])
     assert sorted(got.select(*sorted(got.columns)).collect(), key=repr) == sorted(
@@ -68,6 +68,13 @@ def test_stream_dedupe_collapses_repeats_across_batches(spark, tmp_path):
     first = got.filter("sales_detail_id = 1").first()
     assert (first.sales_amount, first.versions) == (70.0, 2)
 
+    # New ids leave the ranges of old ones untouched.
+    before = set((tmp_path / "out/tables").rglob("*.parquet"))
+    _add_file(spark, incoming, "stage_sales_detail", [(100, *base[0][1:])], "c")
+    dedupe.dedupe_line_stream(spark, source, f"{out}/tables", f"{out}/ck", ids_per_range=4)
+    after = set((tmp_path / "out/tables").rglob("*.parquet"))
+    assert before < after and {p.parent.name for p in after - before} == {"id_range=25"}
+
 
 def test_a_failing_file_adds_none_of_its_rows(spark, tmp_path):
     import pytest
