@@ -11,7 +11,7 @@ The benchmark is the stated query set. It is read in blocks of a bounded size, a
 each block is compared with every document where the document lies, without a
 shuffle.
 
-Texts are compared with A-Z lower-cased and every ASCII blank as a space. Defined
+Texts are compared in lower case and with every ASCII blank as a space. Defined
 results: null and empty texts hold no passage; benchmark items that are null or
 shorter than ``MIN_CHARS`` can't tell a leak from ordinary prose and are ignored;
 equal items are all reported. Repeated documents are judged row by row.
@@ -44,9 +44,9 @@ _TABLE_BITS = 20
 
 
 def codes(text: str) -> np.ndarray:
-    """Code points, with A-Z lower-cased and ASCII blanks as spaces, one for each character."""
-    c = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).copy()
-    c[(c - 65) < 26] += 32
+    """Code points in lower case, with ASCII blanks as spaces, one for each character."""
+    lowered = text.replace("\u0130", "i").lower()  # the only letter whose lower case is longer than itself
+    c = np.frombuffer(lowered.encode("utf-32-le", "surrogatepass"), np.uint32).copy()
     c[(c - 9) < 5] = 32
     return c
 

@@ -60,3 +60,10 @@ def test_passage_across_pieces(monkeypatch):
     index = decon.PassageIndex([(1, text)])
     for at in range(380, 520, 7):
         assert decon._search([prose(4, 400)[:at] + text + prose(5, 100)], index)
+
+
+def test_case_of_all_letters():
+    text = "Über größere Äcker zögen früh die Öchslein, schön übermütig und müde fürwahr, über öde Hügel, außen grün."
+    index = decon.PassageIndex([(1, text)])
+    for copy in (text.replace("ß", "z").upper(), "İ" * 300 + text.lower()):
+        assert {i for _, i, _, _ in decon._search([copy], index)} == {0}
