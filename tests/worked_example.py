@@ -68,6 +68,27 @@ def feeds_rows() -> dict[str, list[tuple]]:
     }
 
 
+def irregular_rows() -> dict[str, list[tuple]]:
+    """The same data set with a return, a line without quantity, a header sent twice, a customer at two addresses,
+    two stores that share a number, and a transaction recorded late."""
+    rows = feeds_rows()
+    store, reseller, customer = rows["stage_store"][1], rows["stage_reseller"][0], rows["stage_customer"][0]
+    rows["stage_store"].append((4, *store[1:4], "8 Yew St", *store[5:]))
+    rows["stage_reseller"] = [(*reseller[:8], "5" * 256, *reseller[9:])]
+    rows["stage_customer"] += [("C2", *customer[1:]), ("C2", *customer[1:4], None, customer[5], "9 Fir St", *customer[7:])]
+    repeated = next(h for h in rows["stage_sales_header"] if h[0] == 5)
+    rows["stage_sales_header"] += [
+        repeated,
+        (10, "2/3/14", 2, 2, None, None, "2014-02-10 00:00:00", *AUDIT[1:]),
+        (11, "7/4/14", 1, 1, "C2", None, "2014-07-20 00:00:00", *AUDIT[1:]),
+        (12, "2/3/14", 1, 4, None, None, *AUDIT),
+    ]
+    rows["stage_sales_detail"] += [
+        (12, 10, 100, -2, -40.0, *AUDIT), (13, 10, 200, 0, 0.0, *AUDIT), (14, 11, 100, 5, 100.0, *AUDIT), (15, 12, 200, 1, 50.0, *AUDIT)]
+    rows["stage_target_data_channel"].append((2013, "Outlet", "Ray Supply", 600))
+    return rows
+
+
 def write_feeds(spark, folder: str, rows: dict[str, list[tuple]] | None = None) -> str:
     rows = rows or feeds_rows()
     for feed, schema in STAGING_SCHEMAS.items():
