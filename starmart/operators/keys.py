@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructType
 
-from starmart.session import scratch_path
+from starmart.session import copy_path
 
 UNKNOWN_KEY = -1
 UNKNOWN_TEXT = "Unknown"
@@ -53,7 +53,7 @@ def assign_surrogate_keys(df: DataFrame, key: str, order_by: Sequence[str],
         .sortWithinPartitions(*order)
         .withColumn("_row_id", F.monotonically_increasing_id())
     )
-    path = scratch_path(spark, f"keys-{key}")
+    path = copy_path(spark, f"keys-{key}")
     positioned.write.parquet(path)
     staged = spark.read.schema(positioned.schema).parquet(path).withColumn("_part", F.shiftright("_row_id", _PARTITION_SHIFT))
     sizes = staged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))

@@ -30,6 +30,7 @@ from starmart.plans import facts
 from starmart.operators.keys import keep_keys
 from starmart.operators.quality import enforce_contract
 from starmart.plans.calendar import DEFAULT_CALENDAR, DIM_DATE_COLUMNS, CalendarSpec, build_dim_date
+from starmart.session import deleting_copies
 from starmart.sources.feeds import StagingFeeds
 
 DIMENSIONS = ("dim_location", "dim_store", "dim_reseller", "dim_customer", "dim_channel", "dim_product",
@@ -173,10 +174,11 @@ def build_warehouse(spark: SparkSession, feeds: StagingFeeds | Mapping[str, Data
         return enforce_contract(df, name, NOT_NULL[name]) if strict else df
 
     def write_dim(name: str, build) -> DataFrame:
-        dim = build()
-        if earlier and name != "dim_date":
-            dim = keep_keys(dim, earlier.tables[name], PRIMARY_KEYS[name])
-        _write(checked(name, dim), f"{root}/{name}")
+        with deleting_copies(spark):
+            dim = build()
+            if earlier and name != "dim_date":
+                dim = keep_keys(dim, earlier.tables[name], PRIMARY_KEYS[name])
+            _write(checked(name, dim), f"{root}/{name}")
         written = spark.read.parquet(f"{root}/{name}")
         counts[name] = written.count()
         return written

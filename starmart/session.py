@@ -11,6 +11,9 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -66,3 +69,30 @@ def scratch_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique path under the scratch root for one intermediate table."""
     return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+_copies: ContextVar[list[str] | None] = ContextVar("copies", default=None)
+
+
+def copy_path(spark: SparkSession, purpose: str) -> str:
+    """As ``scratch_path``, for a copy that ``deleting_copies`` deletes if the caller uses it."""
+    path = scratch_path(spark, purpose)
+    copies = _copies.get()
+    if copies is not None:
+        copies.append(path)
+    return path
+
+
+@contextmanager
+def deleting_copies(spark: SparkSession) -> Iterator[None]:
+    """Delete the copies made inside the block, by this thread, at its end. Results that read them must be written by then."""
+    made: list[str] = []
+    before = _copies.set(made)
+    try:
+        yield
+    finally:
+        _copies.reset(before)
+        context = spark.sparkContext
+        for copy in made:
+            path = context._jvm.org.apache.hadoop.fs.Path(copy)
+            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)

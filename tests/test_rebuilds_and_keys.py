@@ -1,10 +1,12 @@
 """Warehouses follow their feeds; declared keys and report views of the built tables."""
 
 from collections import Counter
+from pathlib import Path
 
 from starmart.plans import jobs
 from starmart.plans.warehouse import FOREIGN_KEYS, PRIMARY_KEYS
 from starmart.schemas import STAGING_SCHEMAS
+from starmart.session import scratch_root
 from worked_example import feeds_rows, write_feeds
 
 
@@ -25,6 +27,13 @@ def test_reports_on_dimensions_build_no_fact(spark, tmp_path):
     assert jobs.warehouse(spark, folder) is jobs.dimensions(spark, folder)
 
 
+def test_a_build_leaves_no_copies_of_members(spark, tmp_path):
+    root = Path(scratch_root(spark).removeprefix("file:"))
+    before = set(root.glob("keys-*"))
+    jobs.build_warehouse(spark, write_feeds(spark, str(tmp_path / "feeds"))).collect()
+    assert root.exists() and set(root.glob("keys-*")) == before
+
+
 def test_declared_keys(spark, tmp_path):
     rows = feeds_rows()
     folder = write_feeds(spark, str(tmp_path / "feeds"), rows)
