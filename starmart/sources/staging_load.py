@@ -17,7 +17,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.schemas import FEEDS, TEXT_LIMIT, text_columns
@@ -32,15 +32,18 @@ def too_long(feed: str) -> Column:
     return reduce(lambda a, b: a | b, checks, F.lit(False))
 
 
-def split_feed(df: DataFrame, feed: str) -> tuple[DataFrame, DataFrame]:
-    """(rows to load, quarantined rows with feed, reason and the row as JSON)."""
-    flagged = df.withColumn("_rejected", too_long(feed))
-    loaded = flagged.filter(~F.col("_rejected")).drop("_rejected")
-    rejected = flagged.filter(F.col("_rejected")).select(
-        F.lit(feed).alias("feed"), F.lit(REJECT_REASON).alias("reason"),
-        F.to_json(F.struct(*df.columns)).alias("row"),
-    )
-    return loaded, rejected
+def write_loadable(df: DataFrame, feed: str, path: str) -> int:
+    """Write the rows to load and return how many others there are, counted in the same scan."""
+    seen = Observation()
+    flagged = df.withColumn("_rejected", too_long(feed)).observe(seen, F.count_if("_rejected").alias("rejected"))
+    flagged.filter(~F.col("_rejected")).drop("_rejected").write.parquet(path)
+    return seen.get["rejected"]
+
+
+def quarantined(df: DataFrame, feed: str) -> DataFrame:
+    """The rows not to load, each with its feed, the reason and the row as JSON."""
+    return df.filter(too_long(feed)).select(
+        F.lit(feed).alias("feed"), F.lit(REJECT_REASON).alias("reason"), F.to_json(F.struct(*df.columns)).alias("row"))
 
 
 def load_staging_feeds(spark: SparkSession, feeds: StagingFeeds, target: str, database: str | None = None,
@@ -49,7 +52,8 @@ def load_staging_feeds(spark: SparkSession, feeds: StagingFeeds, target: str, da
 
     Each run writes ``target``/<run>/<feed> and ``target``/<run>/quarantine,
     the feeds as concurrent Spark jobs (``parallelism`` at a time). Nothing
-    is copied twice: when every feed has been written, and only then, the
+    is copied twice, and only feeds with over-long text are read again for
+    the quarantine. When every feed has been written, and only then, the
     staging tables ``database``.<feed> (and ``database``.quarantine) are
     pointed at the new folders in the catalog, so readers switch from one
     complete load to the next. Earlier run folders are left in place.
@@ -62,13 +66,11 @@ def load_staging_feeds(spark: SparkSession, feeds: StagingFeeds, target: str, da
         check_feed_schema(df, feed)
         frames[feed] = df
     run = f"{target.rstrip('/')}/run-{uuid.uuid4().hex[:12]}"
-    splits = {feed: split_feed(df, feed) for feed, df in frames.items()}
-    quarantine = reduce(DataFrame.unionByName, [rejected for _, rejected in splits.values()])
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        written = [pool.submit(loaded.write.parquet, f"{run}/{feed}") for feed, (loaded, _) in splits.items()]
-        written.append(pool.submit(quarantine.write.parquet, f"{run}/quarantine"))
-        for f in written:
-            f.result()
+        written = {feed: pool.submit(write_loadable, df, feed, f"{run}/{feed}") for feed, df in frames.items()}
+        affected = [feed for feed, rejected in written.items() if rejected.result()]
+    nothing = spark.createDataFrame([], "feed string, reason string, row string")
+    reduce(DataFrame.union, [quarantined(frames[feed], feed) for feed in affected], nothing).write.parquet(f"{run}/quarantine")
     if database:
         publish_load(spark, run, database)
 

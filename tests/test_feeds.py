@@ -72,3 +72,9 @@ def test_staging_load_with_a_wrong_feed_writes_nothing(spark, tmp_path):
     with pytest.raises(FeedSchemaError):
         load_staging_feeds(spark, StagingFeeds(spark, source), str(tmp_path / "t"))
     assert not (tmp_path / "t").exists()
+
+
+def test_staging_load_of_empty_feeds(spark, tmp_path):
+    source = write_feeds(spark, str(tmp_path / "source"), {"stage_channel": feeds_rows()["stage_channel"]})
+    counts = {r.feed: tuple(r)[1:] for r in load_staging_feeds(spark, StagingFeeds(spark, source), str(tmp_path / "t")).collect()}
+    assert counts == {feed: (3, 3, 0) if feed == "stage_channel" else (0, 0, 0) for feed in FEEDS}
