@@ -1,8 +1,8 @@
 """From raw documents to training shards.
 
 Bad texts go first, then near-duplicates, then documents that hold benchmark
-passages. The rest is sampled to a more even mix of sources, languages and topics
-and dealt into shards. Each stage reads what its predecessor wrote.
+passages. The rest is sampled to a more even mix of sources, languages and topics,
+in which scarce documents may come more than once, and dealt into shards. Each stage reads what its predecessor wrote.
 """
 
 from __future__ import annotations

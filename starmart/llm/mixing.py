@@ -3,8 +3,9 @@
 The tokens of all documents are summed for each source, language and topic, and the
 sums are raked (iterative proportional fitting): one marginal after the other is
 scaled to its target until all agree. That gives a factor for each source, language
-and topic. Their product, scaled so that hardly any document would be needed more
-than once, is the probability with which a document is taken.
+and topic. Their product is a document's weight: how often it is taken on average.
+Weights are scaled so that the sample has about as many tokens as the corpus. Where a
+target asks for more than there is, documents are repeated, so that it is still met.
 
 Only column functions touch documents. The driver sees the summed cells, at most
 ``NAMED`` + 1 values of each dimension; rarer values and nulls share one "other"
@@ -28,8 +29,6 @@ NAMED = 200
 #: Targets are the present shares to this power: 1 keeps the mix, 0 makes it even.
 EVENNESS = 0.85
 SWEEPS, TOLERANCE = 100, 1e-6
-#: Share of tokens in strata too rare to meet their target without repeats; they are taken whole.
-SCARCE = 0.1
 OTHER = "(other)"
 
 #: Words that place a document in a topic; the first topic with a match counts.
@@ -58,19 +57,20 @@ def token_estimate(text: Column) -> Column:
 
 @dataclass(frozen=True)
 class Mix:
-    """Factors by dimension and value, and the scale that turns their product into a probability."""
+    """Factors by dimension and value, and the scale that turns their product into a weight."""
 
     factors: tuple[dict[str, float], ...]
     scale: float
 
-    def probability(self, strata: list[Column]) -> Column:
-        p = F.lit(self.scale)
+    def weight(self, strata: list[Column]) -> Column:
+        """How often a document of these strata is taken on average."""
+        w = F.lit(self.scale)
         for column, factor in zip(strata, self.factors):
             named = {k: v for k, v in factor.items() if k != OTHER}
             other = F.lit(factor.get(OTHER, 1.0))
             pairs = [F.lit(x) for k, v in named.items() for x in (k, v)]
-            p = p * (F.coalesce(F.create_map(*pairs)[column], other) if pairs else other)
-        return F.least(F.lit(1.0), p)
+            w = w * (F.coalesce(F.create_map(*pairs)[column], other) if pairs else other)
+        return w
 
 
 def tempered(shares: dict[str, float], evenness: float = EVENNESS) -> dict[str, float]:
@@ -99,14 +99,8 @@ def rake(cells: dict[tuple[str, ...], float], targets: list[dict[str, float]]) -
             weight = {cell: w * step[cell[d]] for cell, w in weight.items()}
         if worst < TOLERANCE:
             break
-    ratios = sorted(((weight[c] / cells[c], cells[c]) for c in cells), reverse=True)
-    left = SCARCE * sum(cells.values())
-    top = 1.0
-    for top, tokens in ratios:
-        left -= tokens
-        if left < 0:
-            break
-    return Mix(tuple(factors), 1.0 / top)
+    taken = sum(weight.values())
+    return Mix(tuple(factors), sum(cells.values()) / taken if taken else 1.0)
 
 
 def fit_mix(docs: DataFrame, strata: list[Column], tokens: Column, targets: list[dict[str, float] | None] | None = None) -> Mix:
@@ -142,22 +136,31 @@ def draw(key: list[Column], seed: int = 0) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key), 11) * F.lit(2.0 ** -53)
 
 
+def copies(weight: Column, drawn: Column) -> Column:
+    """How often a document is taken: the whole part of its weight, and once more if the draw falls into the rest."""
+    return (F.floor(weight) + (drawn < weight - F.floor(weight)).cast("int")).cast("int")
+
+
 def strata_of(docs: DataFrame, text: str = "text") -> list[Column]:
     return [docs["source"], docs["lang"], topic_of(docs[text])]
 
 
-def sample(docs: DataFrame, key: str = "doc_id", text: str = "text", seed: int = 0) -> DataFrame:
-    """The sampled documents, with all their columns."""
+def sample(docs: DataFrame, key: str = "doc_id", text: str = "text", seed: int = 0,
+           targets: list[dict[str, float] | None] | None = None) -> DataFrame:
+    """The sampled documents, with all their columns: one row for each time that a document is taken."""
     strata = strata_of(docs, text)
-    mix = fit_mix(docs, strata, token_estimate(docs[text]))
-    return docs.filter(draw([docs[key], docs[text]], seed) < mix.probability(strata))
+    mix = fit_mix(docs, strata, token_estimate(docs[text]), targets)
+    times = copies(mix.weight(strata), draw([docs[key], docs[text]], seed))
+    return docs.select("*", F.explode(F.array_repeat(F.lit(0), times)).alias("_copy")).drop("_copy")
 
 
 def report(docs: DataFrame, key: str = "doc_id", text: str = "text", seed: int = 0) -> DataFrame:
-    """Strata, tokens, probability and outcome of every document."""
+    """Strata, tokens, weight and outcome of every document; ``probability`` is that of being taken at all."""
     strata = strata_of(docs, text)
     mix = fit_mix(docs, strata, token_estimate(docs[text]))
     rows = docs.select(docs[key].alias("key"), *[c.alias(n) for c, n in zip(strata, ("source", "lang", "topic"))],
                        token_estimate(docs[text]).alias("n_tokens"), draw([docs[key], docs[text]], seed).alias("u"))
-    p = mix.probability([rows["source"], rows["lang"], rows["topic"]])
-    return rows.select(F.col("key").alias(key), "source", "lang", "topic", "n_tokens", p.alias("probability"), (F.col("u") < p).alias("sampled"))
+    weighed = rows.withColumn("weight", mix.weight([rows["source"], rows["lang"], rows["topic"]]))
+    times = copies(F.col("weight"), F.col("u"))
+    return weighed.select(F.col("key").alias(key), "source", "lang", "topic", "n_tokens", F.least(F.lit(1.0), "weight").alias("probability"),
+                          (times > 0).alias("sampled"), "weight", times.alias("copies"))

@@ -53,7 +53,7 @@ def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """The probability with which each document enters the training mix, and whether it does."""
+    """The weight of each document in the training mix, and how often it is taken."""
     return mixing.report(read_table(spark, folder, "documents"))
 
 

@@ -55,6 +55,19 @@ def test_sample_follows_the_probabilities(spark, odd_docs, no_docs):
     assert abs(expected - got) < 400
     small, big = (r.p for r in report.groupBy("source").agg(F.avg("probability").alias("p")).orderBy(F.desc("source")).collect())
     assert small > big
-    assert mixing.sample(docs).count() == got  # the same draw each time
+    taken = mixing.sample(docs)  # the same draw each time
+    assert taken.distinct().count() == got and taken.count() == report.agg(F.sum("copies")).first()[0]
     assert mixing.report(odd_docs).count() == odd_docs.count() and mixing.sample(odd_docs).columns == odd_docs.columns
     assert mixing.sample(no_docs).count() == 0
+
+
+def test_sample_has_the_target_shares(spark):
+    rows = [(i, f"text {i:05} " * 20, "en", "scarce" if i % 20 == 0 else "big") for i in range(20000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+
+    def share(sampled):
+        tokens = {r.source: r.t for r in sampled.groupBy("source").agg(F.sum(mixing.token_estimate(F.col("text"))).alias("t")).collect()}
+        return tokens["scarce"] / sum(tokens.values())
+
+    assert abs(share(mixing.sample(docs, targets=[{"scarce": 0.3, "big": 0.7}, None, None])) - 0.3) < 0.01
+    assert abs(share(mixing.sample(docs)) - mixing.tempered({"scarce": 0.05, "big": 0.95})["scarce"]) < 0.005
