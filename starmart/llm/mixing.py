@@ -9,7 +9,8 @@ target asks for more than there is, documents are repeated, so that it is still
 
 Only column functions touch documents. The driver sees the summed cells, at most
 ``NAMED`` + 1 values of each dimension; rarer values and nulls share one "other"
-stratum of their dimension, with a target of its own, so none is left out.
+stratum of their dimension, so none is left out. Its target is the sum of what each of
+them would get by itself; among each other they keep their proportions.
 
 Defined results: documents without tokens count as one token. An empty table gives
 an empty sample. Repeated rows are drawn together.
@@ -73,8 +74,11 @@ class Mix:
         return w
 
 
-def tempered(shares: dict[str, float], evenness: float = EVENNESS) -> dict[str, float]:
-    raised = {k: v ** evenness for k, v in shares.items()}
+def tempered(sizes: dict[str, float], evenness: float = EVENNESS, pooled: float | None = None) -> dict[str, float]:
+    """Shares more even than those of the sizes. ``pooled`` is the sum of the raised sizes of all values in ``OTHER``."""
+    raised = {k: v ** evenness for k, v in sizes.items()}
+    if pooled is not None:
+        raised[OTHER] = pooled
     return {k: v / sum(raised.values()) for k, v in raised.items()}
 
 
@@ -126,7 +130,11 @@ def fit_mix(docs: DataFrame, strata: list[Column], tokens: Column, targets: list
             present: dict[str, float] = {}
             for cell, t in cells.items():
                 present[cell[d]] = present.get(cell[d], 0.0) + t
-            target = tempered(present)
+            pooled = None
+            if OTHER in present:
+                rare = sums.filter(F.col(names[d]).isNull() | ~F.col(names[d]).isin(*target)) if target else sums
+                pooled = rare.groupBy(names[d]).agg(F.sum("tokens").alias("t")).agg(F.sum(F.pow("t", F.lit(EVENNESS)))).first()[0]
+            target = tempered(present, pooled=pooled)
         fitted.append({OTHER: 0.0, **target} if any(c[d] == OTHER for c in cells) else dict(target))
     return rake(cells, fitted)
 

@@ -71,3 +71,12 @@ def test_sample_has_the_target_shares(spark):
 
     assert abs(share(mixing.sample(docs, targets=[{"scarce": 0.3, "big": 0.7}, None, None])) - 0.3) < 0.01
     assert abs(share(mixing.sample(docs)) - mixing.tempered({"scarce": 0.05, "big": 0.95})["scarce"]) < 0.005
+
+
+def test_many_small_sources_are_raised_together(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "NAMED", 4)
+    rows = [(i, "x" * 400, "en", f"big{i % 4}" if i < 400 else f"small{i % 300}") for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    small = mixing.report(docs).filter(F.col("source").startswith("small")).agg(F.sum("weight")).first()[0] / 1000
+    alone = mixing.tempered({**{f"big{i}": 100 for i in range(4)}, **{f"small{i}": 2 for i in range(300)}})
+    assert abs(small - sum(v for k, v in alone.items() if k.startswith("small"))) < 1e-6 and small > 0.7
