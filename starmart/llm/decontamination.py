@@ -1,6 +1,8 @@
 """Finding benchmark passages in a training corpus by q-gram filtering.
 
-Benchmark items are cut into segments. If a document holds a segment with at most
+Benchmark items are cut into overlapping segments, long ones for copies with scattered
+edits and short ones for excerpts: an unchanged excerpt of ``SHORT + SHORT_STEP - 1``
+characters holds a whole short segment wherever it begins. If a document holds a segment with at most
 ``e`` edits, then by the q-gram lemma the two share at least
 ``length + 1 - q * (e + 1)`` character q-grams, all of them in a band of ``e + 1``
 neighbouring diagonals of the alignment matrix. So shared q-grams are counted in
@@ -33,6 +35,8 @@ Q = 8
 #: Segments of benchmark items; an item of up to ``WHOLE`` characters is one segment.
 SEGMENT, STEP, WHOLE = 96, 48, 128
 MIN_CHARS = 32
+#: Segments that find excerpts.
+SHORT, SHORT_STEP = 48, 8
 #: Edits allowed in each character of a segment.
 EDIT_RATE = 0.08
 #: Width of a diagonal band before its overlap with the next one.
@@ -60,6 +64,11 @@ def _grams(c: np.ndarray) -> np.ndarray:
     return h * np.uint32(2246822519)
 
 
+def _cut(c: np.ndarray, length: int, step: int) -> list[np.ndarray]:
+    """Segments of a text from every ``step``-th character on, and the one at its end."""
+    return [c[a:a + length] for a in (*range(0, len(c) - length, step), len(c) - length)]
+
+
 class PassageIndex:
     """The segments of some benchmark items and where their q-grams occur."""
 
@@ -67,9 +76,10 @@ class PassageIndex:
         self.items, parts, self.item = [i for i, _ in items], [], []
         for k, (_, text) in enumerate(items):
             c = codes(text)
-            starts = [0] if len(c) <= WHOLE else [*range(0, len(c) - SEGMENT, STEP), len(c) - SEGMENT]
-            parts += [c[a:a + (WHOLE if len(c) <= WHOLE else SEGMENT)] for a in starts]
-            self.item += [k] * len(starts)
+            cuts = [c] if len(c) <= WHOLE else _cut(c, SEGMENT, STEP)
+            cuts += _cut(c, SHORT, SHORT_STEP) if len(c) > SHORT else []
+            parts += cuts
+            self.item += [k] * len(cuts)
         self.item = np.array(self.item, np.int64)
         self.length = np.array([len(p) for p in parts], np.int64)
         self.edits = (edit_rate * self.length).astype(np.int64)

@@ -22,12 +22,11 @@ def edited(text, edits, seed):
 
 def distance_inside(segment, text):
     """Edits between a segment and the best stretch of a text, by the full table."""
+    chars, steps = np.array(list(text)), np.arange(len(text) + 1)
     row = np.zeros(len(text) + 1, int)
     for i, c in enumerate(segment):
-        new = [i + 1]
-        for j, d in enumerate(text):
-            new.append(min(row[j] + (c != d), row[j + 1] + 1, new[-1] + 1))
-        row = np.array(new)
+        new = np.append(i + 1, np.minimum(row[:-1] + (chars != c), row[1:] + 1))
+        row = np.minimum.accumulate(new - steps) + steps
     return row.min()
 
 
@@ -38,7 +37,8 @@ def test_finds_what_the_full_table_finds():
         item, text = items[seed % 6]
         doc = prose(100 + seed, 40) + " " + edited(text, seed % 12, seed) + " " + prose(200 + seed, 40)
         got = {i for _, i, _, _ in decon._search([doc], index)}
-        want = {k for k, (_, t) in enumerate(items) if distance_inside(t.lower(), doc.lower()) <= int(decon.EDIT_RATE * len(t))}
+        want = {k for k, (_, t) in enumerate(items) if any(
+            distance_inside(s, doc) <= int(decon.EDIT_RATE * len(s)) for s in (t, *(t[a:a + 48] for a in range(0, len(t) - 47, 8))))}
         assert got == want
 
 
@@ -67,3 +67,12 @@ def test_case_of_all_letters():
     index = decon.PassageIndex([(1, text)])
     for copy in (text.replace("ß", "z").upper(), "İ" * 300 + text.lower()):
         assert {i for _, i, _, _ in decon._search([copy], index)} == {0}
+
+
+def test_excerpts_at_every_offset():
+    items = [(1, prose(6, 60)[:200]), (2, prose(7, 40)[:110])]
+    index = decon.PassageIndex(items)
+    for item, text in items:
+        for at in range(len(text) - 54):
+            doc = prose(8, 30) + " " + text[at:at + 55] + " " + prose(9, 30)
+            assert item in {index.items[i] for _, i, _, _ in decon._search([doc], index)}, at
