@@ -4,11 +4,12 @@ Markup is stripped so that every block element leaves a line. A line's text outs
 links is summed over a sliding window of lines. A run of text in which the sum
 surges belongs to the article, up to where it dives to nothing; short paragraphs in
 such a run are kept. Elements that say themselves that they are not the article
-(menus, footers, adverts, forms, comments and so on) leave empty lines only.
+(menus, footers, adverts, forms, comments and so on) leave empty lines only, unless
+they hold the article: names such as "has-sidebar" also stand on wrappers of a whole page.
 
 Defined results: a null or empty page, and one without text, gives an empty text.
 Text outside any element counts as a block. An element that is never closed doesn't
-swallow what follows it. Repeated pages are treated alike, row by row.
+swallow what follows it, except scripts, styles and comments, after which all is code. Repeated pages are treated alike, row by row.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,9 +27,11 @@ WINDOW, SURGE_CHARS = 3, 80
 #: On pages with little text an article begins at this share of the fullest window.
 SURGE_SHARE = 0.25
 
-_UNSEEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|math|iframe|object|select|textarea|button|head)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>", re.I | re.S)
+#: Elements without readable text. A head needs no end tag; all that it may hold is listed here or empty.
+_UNSEEN = ("script", "style", "template", "noscript", "svg", "math", "iframe", "object", "select", "textarea", "button", "title")
+_UNSEEN_START = re.compile(rf"<!--|<[!?][^>]*>|<({'|'.join(_UNSEEN)})\b[^>]*>", re.I)
+_UNSEEN_END = {name: re.compile(rf"</{name}\s*>", re.I) for name in _UNSEEN} | {"!--": re.compile("-->")}
+_CODE = {"script", "style", "!--"}
 _TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)/?>")
 _NAMES = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 #: Words in class, id or role that mark what is not the article.
@@ -46,6 +50,23 @@ _BLOCKS = {
 _EMPTY = {"hr", "br", "img", "input", "link", "meta", "wbr", "source", "col", "area", "embed"}
 
 
+def _readable(page: str) -> str:
+    """The page without comments, declarations and unseen elements."""
+    parts, at, unclosed = [], 0, set()
+    while start := _UNSEEN_START.search(page, at):
+        parts.append(page[at:start.start()])
+        at, name = start.end(), "!--" if start[0] == "<!--" else (start[1] or "").lower()
+        if name and name not in unclosed:
+            end = _UNSEEN_END[name].search(page, at)
+            if end:
+                at = end.end()
+            elif name in _CODE:
+                at = len(page)
+            else:
+                unclosed.add(name)
+    return " ".join([*parts, page[at:]])
+
+
 def _is_aside(name: str, attributes: str, in_body: bool) -> bool:
     if name in _EMPTY or name in _BODY_TAGS or name in ("html", "body"):
         return False
@@ -67,8 +88,11 @@ def _end_of(tags: list[re.Match[str]], at: int) -> int | None:
 
 def lines_of(page: str) -> list[tuple[str, int]]:
     """The page's text by line, with the characters that count: those outside links."""
-    page = _UNSEEN.sub(" ", page)
+    page = _readable(page)
     tags = list(_TAG.finditer(page))
+    first_body = next((i for i, t in enumerate(tags) if not t[1] and t[2].lower() in _BODY_TAGS), None)
+    # Characters of text before each tag, and in the whole page.
+    before = list(accumulate(len(page[a:b].strip()) for a, b in zip([0, *(t.end() for t in tags)], [*(t.start() for t in tags), len(page)])))
     lines: list[tuple[str, int]] = []
     parts: list[str] = []
     linked = at = k = body = link = 0
@@ -86,16 +110,22 @@ def lines_of(page: str) -> list[tuple[str, int]]:
         parts.append(text)
         linked += len(text) if link else 0
 
+    def holds_article(start: int, end: int) -> bool:
+        if tags[start][2].lower() in _ASIDE_TAGS - {"form"} | {"header"}:
+            return False
+        if first_body is not None and not body:
+            return start < first_body < end
+        return 2 * (before[end] - before[start]) > before[-1]
+
     while k < len(tags):
         tag = tags[k]
         take(page[at:tag.start()])
         at, name, closing = tag.end(), tag[2].lower(), bool(tag[1])
-        if not closing and _is_aside(name, tag[3], body > 0):
-            end = _end_of(tags, k)
-            if end is not None:
-                end_line(True)
-                lines += [("", 0)] * (0 if body else WINDOW)
-                k, at = end, tags[end].end()
+        end = _end_of(tags, k) if not closing and _is_aside(name, tag[3], body > 0) else None
+        if end is not None and not holds_article(k, end):
+            end_line(True)
+            lines += [("", 0)] * (0 if body else WINDOW)
+            k, at = end, tags[end].end()
         elif name in _BLOCKS:
             if name in _BODY_TAGS:
                 body = max(0, body + (-1 if closing else 1))

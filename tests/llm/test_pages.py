@@ -25,6 +25,18 @@ def test_odd_pages(spark):
     assert html_text.extract_text(table.limit(0)).count() == 0
 
 
+def test_wrappers_and_unclosed_elements_keep_the_article():
+    text = "This paragraph belongs to the article and has enough words in it to be counted as prose, surely."
+    for page in (
+            f"<html><head><title>No</title><meta charset=utf-8><body><p>{text}</p></body></html>",
+            f"<head><title>No</title><p>{text}</p>",
+            *(f"<body><{name}><p>{text}</p></body>" for name in ("button", "select", "svg", "object")),
+            f'<div class="content has-sidebar"><p>{text}</p><div class="sidebar">Other pages</div></div>',
+            f'<div class="no-sidebar"><article><p>{text}</p></article></div><div class="comments"><article>{text * 3}</article></div>',
+            f'<form id="page"><p>{text}</p></form>'):
+        assert html_text.main_text(page) == text, page
+
+
 def test_archives_round_trip(spark, scratch):
     long, longer = "é" * 600, "same page " * 500
     rows = [(1, "http://a/\n é", long), (5, None, long), (3, "u", long), (4, "u", "short"), (6, "u", "short"), (7, "u", None), (None, "u", "")]
