@@ -1,6 +1,7 @@
 """The main text of web pages by the distribution of text over line blocks.
 
-Markup is stripped so that every block element leaves a line. A line's text outside
+Markup is stripped so that every block element leaves a line; neighbouring block
+boundaries count as one break, however deeply blocks are nested. A line's text outside
 links is summed over a sliding window of lines. A run of text in which the sum
 surges belongs to the article, up to where it dives to nothing; short paragraphs in
 such a run are kept. Elements that say themselves that they are not the article
@@ -100,7 +101,7 @@ def lines_of(page: str) -> list[tuple[str, int]]:
     def end_line(blank: bool) -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
-        if text or blank:
+        if text or blank and lines and lines[-1][0]:
             lines.append((text, max(0, len(text) - linked)))
         parts.clear()
         linked = 0

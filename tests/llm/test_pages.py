@@ -37,6 +37,12 @@ def test_wrappers_and_unclosed_elements_keep_the_article():
         assert html_text.main_text(page) == text, page
 
 
+def test_nested_blocks_are_one_break():
+    text = "This paragraph belongs to the article and has enough words in it to be counted as prose, surely."
+    page = f"<body><div><div><h1>Title</h1></div></div><div><div><p>{text}</p></div></div><div><div><div><p>Short.</p></div></div></div></body>"
+    assert html_text.main_text(page) == f"Title {text} Short."
+
+
 def test_archives_round_trip(spark, scratch):
     long, longer = "é" * 600, "same page " * 500
     rows = [(1, "http://a/\n é", long), (5, None, long), (3, "u", long), (4, "u", "short"), (6, "u", "short"), (7, "u", None), (None, "u", "")]
