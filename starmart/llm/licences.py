@@ -1,6 +1,6 @@
 """Licences named or quoted in texts, recognised sentence by sentence.
 
-A text is cut into sentences, and those with a word that licences use are normalised:
+A text is cut into sentences, which may run over several lines of a comment, and those with a word that licences use are normalised:
 lower case, no punctuation, single spaces. A table maps normalised sentences to
 identifiers; parts that vary, such as a version, are kept beside the identifier. The
 sequence of identifiers is then matched against ordered licence rules: the first rule
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Every known sentence contains one of these.
-EVIDENCE = ("licen", "copyright", "permission", "warrant", "redistribut", "liable", "endorse", "rights reserved", "public domain")
+EVIDENCE = ("licen", "copyright", "permission", "warrant", "redistribut", "liable", "endorse", "rights reserved", "public domain", "cc0")
 
 #: Normalised licence sentences by identifier, as expressions. A group holds the part that varies.
 SENTENCES = {
@@ -46,7 +46,7 @@ SENTENCES = {
     "gpl-copy": r"you should have received a copy of the gnu (?:lesser |affero )?general public license",
     "mpl": r"subject to the terms of the mozilla public license v(?:ersion)? ?(\d[\d.]*)",
     "cc": r"licensed under (?:a |the )?(?:cc|creative commons) (by(?:[ -](?:nc|sa|nd))*[ -]\d[\d.]*)",
-    "cc0": r"cc0|dedicated to the public domain|released into the public domain",
+    "cc0": r"\bcc0[ -](?:1\.0|universal|licen[cs]e|waiver|dedication)|(?:under|licen[cs]e|identifier) (?:the |a )?(?:creative commons )?cc0\b|dedicated to the public domain|released into the public domain",
     "reserved": r"all rights reserved",
     "copyright": r"copyright (?:c )?\d{4}",
 }
@@ -69,7 +69,9 @@ RULES = (
     ("CC0-1.0", ("cc0",)),
     ("All-Rights-Reserved", ("copyright?", "reserved")),
 )
-_SENTENCE_END = re.compile(r"(?<=[.!?;:])\s+|\n\s*\n|\n(?=\s*(?:[*#/-]|[A-Z]))")
+#: A stop before a blank, or a line without words. Headers are wrapped anywhere, so other line ends don't count.
+_SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n[\s*#/%;-]*\n")
+_COMMENT_WORD = re.compile(r"^[ \t]*(?:dnl|@?rem)\b", re.I | re.M)
 _EVIDENCE = re.compile("|".join(EVIDENCE), re.I)
 
 
@@ -81,13 +83,14 @@ def normalise(sentence: str) -> str:
 def recognise(text: str) -> list[tuple[str, str]]:
     """Identifier and varying part of each known sentence, in order."""
     found = []
-    for sentence in _SENTENCE_END.split(text):
+    for sentence in _SENTENCE_END.split(_COMMENT_WORD.sub("", text)):
         if _EVIDENCE.search(sentence):
-            plain = normalise(sentence)
+            plain, known = normalise(sentence), []
             for name, pattern in _KNOWN:
-                if match := pattern.search(plain):
-                    found.append((name, (match[1] or "") if pattern.groups else ""))
-                    break
+                for match in pattern.finditer(plain):
+                    if all(match.end() <= start or end <= match.start() for start, end, *_ in known):
+                        known.append((match.start(), match.end(), name, (match[1] or "") if pattern.groups else ""))
+            found += [(name, part) for _, _, name, part in sorted(known)]
     return found
 
 
