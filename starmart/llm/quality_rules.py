@@ -6,8 +6,9 @@ counts; the whole table becomes one column expression, so a corpus is judged in
 a single scan without a shuffle and without leaving the JVM.
 
 Defined results: a null, empty or blank text has no words, so every count is 0
-and it fails for having too few words. Equal texts get equal verdicts. Only the
-text matters; other columns, whatever their names, are neither read nor changed.
+and it fails for having too few words. Equal texts in the same language get equal
+verdicts. A rule for some languages spares documents whose ``lang`` names another;
+without that column, or where it is null, it holds. Other columns aren't read.
 """
 
 from __future__ import annotations
@@ -26,7 +27,8 @@ PASSAGE_WORDS = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 
-#: Frequent function words of English, French, German and Spanish.
+#: Frequent function words of these languages: English, French, German and Spanish.
+STOP_WORD_LANGUAGES = ("en", "fr", "de", "es")
 STOP_WORDS = (
     "the", "of", "and", "to", "in", "is", "that", "it", "for", "on", "with", "as", "was", "be", "by", "or", "this", "are", "from",
     "le", "la", "les", "de", "des", "du", "et", "un", "une", "est", "que", "qui", "dans", "pour", "par",
@@ -37,7 +39,7 @@ STOP_WORDS = (
 
 @dataclass(frozen=True)
 class Rule:
-    """Texts of at least ``from_words`` words need ``least <= part / whole <= most``."""
+    """Texts of at least ``from_words`` words, in one of the ``languages`` if any are named, need ``least <= part / whole <= most``."""
 
     name: str
     part: str
@@ -45,6 +47,7 @@ class Rule:
     least: float = 0.0
     most: float = float("inf")
     from_words: int = 0
+    languages: tuple[str, ...] = ()
 
 
 #: The thresholds. Ratios of ordinary prose in any of the four languages lie well inside them.
@@ -54,7 +57,7 @@ RULES = (
     Rule("symbols", "n_symbols", "n_words", most=0.1),
     Rule("repeated_lines", "n_dup_lines", "n_lines", most=0.4),
     Rule("repeated_neighbours", "n_echo_words", "n_words", most=0.2),
-    Rule("stop_words", "n_stop_words", "n_words", least=0.02, from_words=100),
+    Rule("stop_words", "n_stop_words", "n_words", least=0.02, from_words=100, languages=STOP_WORD_LANGUAGES),
 )
 
 
@@ -123,32 +126,38 @@ def base_failed(counts: Column) -> Column:
     return (counts["n_words"] < MIN_WORDS) | (100 * counts["n_repeat_words"] > MAX_REPEATED_PERCENT * counts["n_words"])
 
 
-def broken_rules(counts: Column, rules: tuple[Rule, ...] = RULES) -> Column:
+def broken_rules(counts: Column, rules: tuple[Rule, ...] = RULES, lang: Column | None = None) -> Column:
     """The names of the rules that a text breaks, in the table's order. Ratios are compared by multiplication, so nothing divides by 0."""
     def broken(r: Rule) -> Column:
         part, whole = counts[r.part].cast("double"), counts[r.whole].cast("double")
         outside = part < r.least * whole
         if r.most != float("inf"):
             outside = outside | (part > r.most * whole)
+        if r.languages and lang is not None:
+            outside = outside & F.coalesce(F.lower(F.substring_index(lang, "-", 1)).isin(*r.languages), F.lit(True))
         return F.when(outside & (counts["n_words"] >= r.from_words), F.lit(r.name))
 
     return F.array_compact(F.array(*[broken(r) for r in rules])) if rules else F.array().cast("array<string>")
 
 
-def judge(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
+def judge(text: Column, rules: tuple[Rule, ...] = RULES, lang: Column | None = None) -> Column:
     """A struct of the counts, ``base_failed``, the broken ``rules`` and the verdict ``kept``."""
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_stop_words", "n_echo_words")
-    return bind(text_counts(text), lambda c: bind(broken_rules(c, rules), lambda broken: F.struct(
+    return bind(text_counts(text), lambda c: bind(broken_rules(c, rules, lang), lambda broken: F.struct(
         *[c[n].alias(n) for n in names], base_failed(c).alias("base_failed"), broken.alias("broken_rules"),
         (~base_failed(c) & (F.size(broken) == 0)).alias("kept"))))
 
 
+def _language(docs: DataFrame) -> Column | None:
+    return docs["lang"] if "lang" in docs.columns else None
+
+
 def keep_good(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The documents that pass, with all their columns."""
-    return docs.filter(judge(docs[text], rules)["kept"])
+    return docs.filter(judge(docs[text], rules, _language(docs))["kept"])
 
 
 def report(docs: DataFrame, key: str = "doc_id", text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Counts and verdict of every document."""
-    judged = docs.select(docs[key].alias("key"), judge(docs[text], rules).alias("j"))
+    judged = docs.select(docs[key].alias("key"), judge(docs[text], rules, _language(docs)).alias("j"))
     return judged.select(F.col("key").alias(key), "j.*")

@@ -39,3 +39,10 @@ def test_agrees_with_labels(spark, data_root):
     judged = quality.report(spark.read.parquet(f"{folder}/documents.parquet")).filter("not base_failed").join(labels, "doc_id")
     right, count = judged.selectExpr("sum(int(kept = (quality = 1)))", "count(*)").first()
     assert right >= 0.99 * count > 0
+
+
+def test_stop_words_only_count_in_languages_with_a_list(spark):
+    text = " ".join(f"слово{i} место{i * 7}" for i in range(80))
+    docs = spark.createDataFrame([(1, text, "ru"), (2, text, "en"), (3, text, "en-GB"), (4, text, None)], "doc_id long, text string, lang string")
+    assert [r.doc_id for r in quality.keep_good(docs).collect()] == [1]
+    assert quality.keep_good(docs.drop("lang")).count() == 0
