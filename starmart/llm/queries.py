@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import (
-    decontamination, html_text, language, licences, mixing, quality_rules, secrets, sharding, simhash, warc,
+    decontamination, filter_audit, html_text, language, licences, mixing, quality_rules, secrets, sharding, simhash, warc,
 )
 from starmart.llm.tables import read_table
 from starmart.session import scratch_path
@@ -75,3 +75,8 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
 def extract_articles(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     return html_text.extract_text(read_table(spark, folder, "pages"))
+
+
+def audit_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each source at each place of every order in which they can be applied."""
+    return filter_audit.audit_filters(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
