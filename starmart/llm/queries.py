@@ -5,17 +5,21 @@ Each function takes the session and the folder and returns one DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import (
-    decontamination, filter_audit, html_text, language, licences, mixing, quality_rules, secrets, sharding, simhash, warc,
+    decontamination, filter_audit, html_text, language, licences, mixing, packing, quality_rules, secrets, sharding, simhash, warc,
 )
 from starmart.llm.tables import read_table
 from starmart.session import scratch_path
 
 #: Shards that the corpus is dealt into.
 SHARDS = 8
+#: Ids in one training sequence.
+SEQUENCE = 2048
 #: Documents whose id hashes to this remainder are held out from training.
 HOLDOUT_PARTS, HOLDOUT = 4, 2
 
@@ -80,3 +84,12 @@ def extract_articles(spark: SparkSession, folder: str) -> DataFrame:
 def audit_filters(spark: SparkSession, folder: str) -> DataFrame:
     """What five filters remove from each source at each place of every order in which they can be applied."""
     return filter_audit.audit_filters(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def pack_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """The place of every piece of every document in training sequences.
+
+    ``tokenizers`` is the folder that holds the tokenizer; by default the one that TOKENIZER_DIR names.
+    """
+    tokenizer = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return packing.pack(read_table(spark, folder, "documents"), tokenizer, SEQUENCE)
