@@ -65,25 +65,6 @@ def assign_surrogate_keys(df: DataFrame, key: str, order_by: Sequence[str],
     return numbered.select(key, *df.columns)
 
 
-def keep_keys(dim: DataFrame, earlier: DataFrame, key: str) -> DataFrame:
-    """``dim`` with the keys that its members had in ``earlier``; new members are numbered after the highest of those.
-
-    Members are the same if every other column is equal, nulls included;
-    repeated members are told apart by their place among the repeats.
-    """
-    attributes = [c for c in dim.columns if c != key]
-    repeats = Window.partitionBy(*attributes).orderBy(key)
-    now, then = (d.withColumn("_copy", F.row_number().over(repeats)) for d in (dim, earlier.select(*dim.columns)))
-    then = then.toDF(*[f"_then_{c}" for c in then.columns])
-    same = [now[c].eqNullSafe(then[f"_then_{c}"]) for c in (*attributes, "_copy")]
-    matched = now.join(then, same, "left")
-    kept = matched.filter(F.col(f"_then_{key}").isNotNull()).withColumn(key, F.col(f"_then_{key}")).select(*dim.columns)
-    added = matched.filter(F.col(f"_then_{key}").isNull()).select(*attributes, "_copy")
-    highest = earlier.agg(F.max(key)).first()[0] or 0
-    numbered = assign_surrogate_keys(added, key, [*attributes, "_copy"])
-    return kept.unionByName(numbered.withColumn(key, F.col(key) + F.lit(max(highest, 0))).select(*dim.columns))
-
-
 def unknown_member(dim: DataFrame) -> DataFrame:
     """One row in ``dim``'s schema: -1 in every numeric column, 'Unknown' in every text column."""
     values = []

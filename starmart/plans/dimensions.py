@@ -21,6 +21,22 @@ from starmart.schemas import TEXT_LIMIT
 
 ADDRESS_PARTS = ("address", "city", "postalcode", "state_province", "country")
 
+#: Each dimension's key and the columns that put its members in order.
+MEMBER_ORDER = {
+    "dim_location": ("dimlocationid", ADDRESS_PARTS),
+    "dim_store": ("dimstoreid", ("sourcestoreid", "storenumber", "dimlocationid", "storename", "storemanager")),
+    "dim_reseller": ("dimresellerid", ("resellerid", "dimlocationid", "resellername", "contactname", "phonenumber", "email")),
+    "dim_customer": ("dimcustomerid", ("customerid", "dimlocationid", "customerfullname", "customerfirstname", "customerlastname",
+                                       "customergender")),
+    "dim_channel": ("dimchannelid", ("channelid", "channelcategoryid", "channelname", "channelcategory")),
+    "dim_product": ("dimproductid", ("productid", "producttypeid", "productcategoryid", "productname", "producttype", "productcategory",
+                                     "productretailprice", "productwholesaleprice", "productcost")),
+}
+
+
+def _numbered(name: str, members: DataFrame) -> DataFrame:
+    return add_unknown_member(assign_surrogate_keys(members, *MEMBER_ORDER[name]))
+
 _FEED_ADDRESS = {
     "address": "address",
     "city": "city",
@@ -66,10 +82,14 @@ def rejected_addresses(customer: DataFrame, store: DataFrame, reseller: DataFram
     )
 
 
+def location_members(customer: DataFrame, store: DataFrame, reseller: DataFrame) -> DataFrame:
+    """Distinct valid five-part addresses of all parties."""
+    return address_candidates(customer, store, reseller).filter(address_ok()).drop("feed").distinct()
+
+
 def build_dim_location(customer: DataFrame, store: DataFrame, reseller: DataFrame) -> DataFrame:
     """Distinct valid five-part addresses of all parties, plus Unknown."""
-    members = address_candidates(customer, store, reseller).filter(address_ok()).drop("feed").distinct()
-    return add_unknown_member(assign_surrogate_keys(members, "dimlocationid", ADDRESS_PARTS))
+    return _numbered("dim_location", location_members(customer, store, reseller))
 
 
 def _with_location(feed: DataFrame, dim_location: DataFrame, broadcast: bool = True) -> DataFrame:
@@ -89,23 +109,25 @@ def _with_location(feed: DataFrame, dim_location: DataFrame, broadcast: bool = T
     return located.filter(F.col("dimlocationid") != UNKNOWN_KEY).drop("_address")
 
 
-def build_dim_store(store: DataFrame, dim_location: DataFrame, broadcast_locations: bool = True) -> DataFrame:
+def store_members(store: DataFrame, dim_location: DataFrame, broadcast_locations: bool = True) -> DataFrame:
     """One member per store row at a known location; name 'Store Number <n>'."""
-    rows = _with_location(store, dim_location, broadcast_locations).select(
+    return _with_location(store, dim_location, broadcast_locations).select(
         "dimlocationid",
         F.col("store_id").alias("sourcestoreid"),
         F.concat(F.lit("Store Number "), F.col("store_number").cast("string")).alias("storename"),
         F.col("store_number").alias("storenumber"),
         F.col("store_manager").alias("storemanager"),
     )
-    order = ["sourcestoreid", "storenumber", "dimlocationid", "storename", "storemanager"]
-    return add_unknown_member(assign_surrogate_keys(rows, "dimstoreid", order))
 
 
-def build_dim_reseller(reseller: DataFrame, dim_location: DataFrame,
-                       broadcast_locations: bool = True) -> DataFrame:
+def build_dim_store(store: DataFrame, dim_location: DataFrame, broadcast_locations: bool = True) -> DataFrame:
+    """The store members, numbered, plus Unknown."""
+    return _numbered("dim_store", store_members(store, dim_location, broadcast_locations))
+
+
+def reseller_members(reseller: DataFrame, dim_location: DataFrame, broadcast_locations: bool = True) -> DataFrame:
     """One member per reseller row at a known location."""
-    rows = _with_location(reseller, dim_location, broadcast_locations).select(
+    return _with_location(reseller, dim_location, broadcast_locations).select(
         "dimlocationid",
         F.col("reseller_id").alias("resellerid"),
         F.col("reseller_name").alias("resellername"),
@@ -113,23 +135,24 @@ def build_dim_reseller(reseller: DataFrame, dim_location: DataFrame,
         F.col("phone_number").alias("phonenumber"),
         F.col("email_address").alias("email"),
     )
-    order = ["resellerid", "dimlocationid", "resellername", "contactname", "phonenumber", "email"]
-    return add_unknown_member(assign_surrogate_keys(rows, "dimresellerid", order))
+
+
+def build_dim_reseller(reseller: DataFrame, dim_location: DataFrame, broadcast_locations: bool = True) -> DataFrame:
+    """The reseller members, numbered, plus Unknown."""
+    return _numbered("dim_reseller", reseller_members(reseller, dim_location, broadcast_locations))
 
 
 class DuplicateMemberError(ValueError):
     """A natural key that must identify one member identifies several."""
 
 
-def build_dim_customer(customer: DataFrame, dim_location: DataFrame, unique_ids: bool = False,
-                       broadcast_locations: bool = True) -> DataFrame:
+def customer_members(customer: DataFrame, dim_location: DataFrame, broadcast_locations: bool = True) -> DataFrame:
     """One member per distinct projected customer record at a known location.
 
     Exact repeats collapse; an id at two addresses becomes two members, which
-    the sales fact then matches twice. With ``unique_ids`` such an id fails
-    the build instead.
+    the sales fact then matches twice.
     """
-    rows = _with_location(customer, dim_location, broadcast_locations).select(
+    return _with_location(customer, dim_location, broadcast_locations).select(
         "dimlocationid",
         F.col("customer_id").alias("customerid"),
         F.concat(F.col("firstname"), F.lit(" "), F.col("lastname")).alias("customerfullname"),
@@ -137,18 +160,22 @@ def build_dim_customer(customer: DataFrame, dim_location: DataFrame, unique_ids:
         F.col("lastname").alias("customerlastname"),
         F.col("gender").alias("customergender"),
     ).distinct()
-    order = ["customerid", "dimlocationid", "customerfullname", "customerfirstname", "customerlastname",
-             "customergender"]
+
+
+def build_dim_customer(customer: DataFrame, dim_location: DataFrame, unique_ids: bool = False,
+                       broadcast_locations: bool = True) -> DataFrame:
+    """The customer members, numbered, plus Unknown. With ``unique_ids`` an id with several records fails the build."""
+    rows = customer_members(customer, dim_location, broadcast_locations)
     if unique_ids:
         repeated = rows.groupBy("customerid").count().filter(F.col("count") > 1).limit(5).collect()
         if repeated:
             raise DuplicateMemberError(f"customer ids with several records: {[r.customerid for r in repeated]}")
-    return add_unknown_member(assign_surrogate_keys(rows, "dimcustomerid", order))
+    return _numbered("dim_customer", rows)
 
 
-def build_dim_channel(channel: DataFrame, category: DataFrame) -> DataFrame:
+def channel_members(channel: DataFrame, category: DataFrame) -> DataFrame:
     """Channels with their category name; a channel without a category is left out."""
-    rows = channel.join(
+    return channel.join(
         category.select("channel_category_id", "channel_category"), "channel_category_id", "inner"
     ).select(
         F.col("channel_id").alias("channelid"),
@@ -156,11 +183,14 @@ def build_dim_channel(channel: DataFrame, category: DataFrame) -> DataFrame:
         F.col("channel").alias("channelname"),
         F.col("channel_category").alias("channelcategory"),
     )
-    order = ["channelid", "channelcategoryid", "channelname", "channelcategory"]
-    return add_unknown_member(assign_surrogate_keys(rows, "dimchannelid", order))
 
 
-def build_dim_product(product: DataFrame, product_type: DataFrame, product_category: DataFrame) -> DataFrame:
+def build_dim_channel(channel: DataFrame, category: DataFrame) -> DataFrame:
+    """The channel members, numbered, plus Unknown."""
+    return _numbered("dim_channel", channel_members(channel, category))
+
+
+def product_members(product: DataFrame, product_type: DataFrame, product_category: DataFrame) -> DataFrame:
     """Products with type, category and unit profit measures.
 
     Retail profit = price - cost, wholesale profit = wholesale price - cost,
@@ -174,7 +204,7 @@ def build_dim_product(product: DataFrame, product_type: DataFrame, product_categ
         F.col("product_category_id"), F.col("product_category").alias("productcategory")
     )
     price, cost, wholesale = F.col("price"), F.col("cost"), F.col("wholesale_price")
-    rows = (
+    return (
         product.join(types, product["product_type"] == types["product_type_id"], "inner")
         .join(cats, "product_category_id", "inner")
         .select(
@@ -192,6 +222,8 @@ def build_dim_product(product: DataFrame, product_type: DataFrame, product_categ
             F.when(price != 0, (price - cost) / price * 100).alias("productprofitmarginunitpercent"),
         )
     )
-    order = ["productid", "producttypeid", "productcategoryid", "productname", "producttype",
-             "productcategory", "productretailprice", "productwholesaleprice", "productcost"]
-    return add_unknown_member(assign_surrogate_keys(rows, "dimproductid", order))
+
+
+def build_dim_product(product: DataFrame, product_type: DataFrame, product_category: DataFrame) -> DataFrame:
+    """The product members, numbered, plus Unknown."""
+    return _numbered("dim_product", product_members(product, product_type, product_category))

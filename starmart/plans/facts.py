@@ -79,7 +79,7 @@ def rejected_product_targets(targets: DataFrame) -> DataFrame:
 def build_fact_seller_sales_target(targets: DataFrame, dim_store: DataFrame, dim_reseller: DataFrame,
                                    dim_channel: DataFrame, spec: CalendarSpec = DEFAULT_CALENDAR,
                                    store_labels: Mapping[str, str] | None = None,
-                                   any_store_number: bool = False) -> DataFrame:
+                                   any_store_number: bool = False, plan: LookupPlan = LookupPlan()) -> DataFrame:
     """Yearly sales-amount targets resolved to store, reseller, channel and year.
 
     The one target name is tried as a reseller name (exactly) and,
@@ -104,10 +104,11 @@ def build_fact_seller_sales_target(targets: DataFrame, dim_store: DataFrame, dim
         "_number_text", F.col("storenumber").cast("string")
     )
     resellers = dim_reseller.filter(F.col("dimresellerid") != UNKNOWN_KEY)
-    keyed = lookup_key(rows, channels, "_channel_norm", "_norm", "dimchannelid", "dimchannelid", broadcast=True)
+    keyed = lookup_key(rows, channels, "_channel_norm", "_norm", "dimchannelid", "dimchannelid",
+                       broadcast=plan.channel)
     keyed = lookup_key(keyed, resellers, "target_name", "resellername", "dimresellerid", "dimresellerid",
-                       broadcast=True)
-    keyed = lookup_key(keyed, stores, "_store_label", "_number_text", "dimstoreid", "dimstoreid", broadcast=True)
+                       broadcast=plan.reseller)
+    keyed = lookup_key(keyed, stores, "_store_label", "_number_text", "dimstoreid", "dimstoreid", broadcast=plan.store)
     return keyed.select(
         "dimstoreid",
         "dimresellerid",
@@ -210,7 +211,7 @@ def target_channel_resolution(targets: DataFrame, dim_channel: DataFrame) -> Dat
     members = known(dim_channel, "dimchannelid").select(
         normalize_channel_name(F.col("channelname")).alias("_norm"), F.col("channelid").alias("channel_id")).groupBy("_norm").agg(
         F.min("channel_id").alias("channel_id"))  # names that normalize alike resolve to the first channel
-    joined = spellings.join(F.broadcast(members), spellings["normalized"] == members["_norm"], "left")
+    joined = spellings.join(members, spellings["normalized"] == members["_norm"], "left")
     return joined.select("channel_name", "normalized",
                          F.coalesce("channel_id", F.lit(UNKNOWN_KEY)).alias("channel_id"), "target_rows")
 
@@ -226,6 +227,6 @@ def target_store_resolution(targets: DataFrame, dim_store: DataFrame,
         "label", store_label(F.col("target_name"), labels))
     per_number = known(dim_store, "dimstoreid").groupBy(
         F.col("storenumber").cast("string").alias("_number")).agg(F.count(F.lit(1)).alias("_stores"))
-    joined = names.join(F.broadcast(per_number), names["label"] == per_number["_number"], "left")
+    joined = names.join(per_number, names["label"] == per_number["_number"], "left")
     return joined.select("target_name", "label", F.coalesce("_stores", F.lit(0)).alias("matched_stores"),
                          "target_rows")

@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import key_year
 from starmart.plans import dimensions as dims
 from starmart.plans import facts
-from starmart.operators.keys import keep_keys
 from starmart.operators.quality import enforce_contract
 from starmart.plans.calendar import DEFAULT_CALENDAR, DIM_DATE_COLUMNS, CalendarSpec, build_dim_date
 from starmart.session import deleting_copies
@@ -138,15 +137,9 @@ def _write(df: DataFrame, path: str, partition_by: str | None = None) -> None:
 def build_warehouse(spark: SparkSession, feeds: StagingFeeds | Mapping[str, DataFrame], root: str,
                     calendar: CalendarSpec = DEFAULT_CALENDAR,
                     store_labels: dict[str, str] | None = None, parallelism: int = 4,
-                    corrected: bool = False, strict: bool = False, with_facts: bool = True,
-                    earlier: Warehouse | None = None) -> Warehouse:
+                    corrected: bool = False, strict: bool = False, with_facts: bool = True) -> Warehouse:
     """Build and write all ten tables under ``root``; return them opened.
 
-    With an ``earlier`` warehouse, members that it holds keep their surrogate
-    keys. Facts are built from all rows received so far, so a line whose
-    header or members arrived late is put right, and repeating a load changes
-    nothing. ``root`` must be another folder than the earlier one's.
-
     Without ``with_facts`` only the seven dimensions are built.
 
     ``strict`` checks every written row against the tables' declared NOT NULL
@@ -175,10 +168,7 @@ def build_warehouse(spark: SparkSession, feeds: StagingFeeds | Mapping[str, Data
 
     def write_dim(name: str, build) -> DataFrame:
         with deleting_copies(spark):
-            dim = build()
-            if earlier and name != "dim_date":
-                dim = keep_keys(dim, earlier.tables[name], PRIMARY_KEYS[name])
-            _write(checked(name, dim), f"{root}/{name}")
+            _write(checked(name, build()), f"{root}/{name}")
         written = spark.read.parquet(f"{root}/{name}")
         counts[name] = written.count()
         return written
@@ -232,7 +222,7 @@ def build_warehouse(spark: SparkSession, feeds: StagingFeeds | Mapping[str, Data
             (facts.rejected_product_targets(product_targets), f"{root}/rejects/product_targets", None),
             (checked("fact_srcsalestarget", facts.build_fact_seller_sales_target(
                 seller_targets, built["dim_store"], built["dim_reseller"], built["dim_channel"], calendar,
-                store_labels, any_store_number=corrected)),
+                store_labels, any_store_number=corrected, plan=plan)),
              f"{root}/fact_srcsalestarget", None),
             (facts.rejected_seller_targets(seller_targets), f"{root}/rejects/seller_targets", None),
             (checked("fact_salesactual", sales).withColumn(SALE_YEAR, year)

@@ -5,7 +5,8 @@ import csv
 import pytest
 
 from starmart.plans import jobs
-from starmart.plans.warehouse import TABLES, build_warehouse
+from starmart.plans.refresh import GrowingWarehouse
+from starmart.plans.warehouse import PRIMARY_KEYS, TABLES, build_warehouse
 from starmart.schemas import FEEDS, STAGING_SCHEMAS
 from worked_example import AUDIT, feeds_rows
 
@@ -18,27 +19,50 @@ def contents(warehouse):
     return {t: sorted(map(tuple, warehouse.tables[t].collect()), key=repr) for t in TABLES}
 
 
-def test_refresh_keeps_keys_and_corrects_facts(spark, tmp_path):
-    late, rows = feeds_rows(), feeds_rows()
-    # A store that sorts before all others arrives late, and so do its address and one header.
-    rows["stage_store"].append((0, 1, 3, "Manager 3", "0 Ash St", "Ashton", "Ohio", "United States", 10000, "555-0103", *AUDIT))
-    rows["stage_sales_header"].append((99, "1/7/13", 1, 0, None, None, *AUDIT))
-    late["stage_customer"] = []
-    first = build_warehouse(spark, frames(spark, late), str(tmp_path / "1"))
-    second = build_warehouse(spark, frames(spark, rows), str(tmp_path / "2"), earlier=first)
-    repeated = build_warehouse(spark, frames(spark, rows), str(tmp_path / "3"), earlier=second)
-    full = build_warehouse(spark, frames(spark, rows), str(tmp_path / "4"))
+def files(folder):
+    return {f: f.stat().st_mtime_ns for f in folder.rglob("*.parquet")}
 
-    before, after = contents(first), contents(second)
-    assert after == contents(repeated)
+
+def test_loads_keep_keys_correct_facts_and_leave_other_files_alone(spark, tmp_path):
+    rows = feeds_rows()
+    # A store that sorts before all others arrives late, and so do its address, all customers, a product's type and two headers.
+    store = (0, 1, 3, "Manager 3", "0 Ash St", "Ashton", "Ohio", "United States", 10000, "555-0103", *AUDIT)
+    header = (99, "1/7/13", 1, 0, None, None, *AUDIT)
+    late = {"stage_store": [store], "stage_customer": rows["stage_customer"], "stage_sales_header": [rows["stage_sales_header"][0], header],
+            "stage_product_type": rows["stage_product_type"][:1]}
+    early = {feed: [r for r in found if r not in late.get(feed, [])] for feed, found in rows.items()}
+    everything = {feed: [*early[feed], *late.get(feed, [])] for feed in early}
+
+    growing = GrowingWarehouse(spark, str(tmp_path / "wh"), headers_per_range=2)
+    before = contents(growing.load(1, frames(spark, early)))
+    second = growing.load(2, frames(spark, late))
+    after, written = contents(second), files(tmp_path / "wh" / "fact_salesactual")
+    full = build_warehouse(spark, frames(spark, everything), str(tmp_path / "full"))
     assert all(set(before[t]) <= set(after[t]) for t in TABLES if t.startswith("dim_"))
-    assert [len(after[t]) for t in TABLES] == [full.tables[t].count() for t in TABLES]
-    stores = {r.sourcestoreid: r.dimstoreid for r in second.dim_store.collect()}
-    assert stores[0] == 4
-    facts = {r.salesdetailid: r for r in second.fact_salesactual.collect()}
-    assert facts[11].dimstoreid == 4
-    assert facts[7].dimcustomerid == 1
-    assert {r.salesdetailid: r.dimcustomerid for r in first.fact_salesactual.collect()}[7] == -1
+    assert by_name(second) == by_name(full)
+    assert {r.sourcestoreid: r.dimstoreid for r in second.dim_store.collect()}[0] == max(r[0] for r in before["dim_store"]) + 1
+    assert contents(growing.load(2, frames(spark, late))) == after
+
+    written = files(tmp_path / "wh" / "fact_salesactual")
+    line = (1000, 99, *rows["stage_sales_detail"][0][2:])
+    third = growing.load(3, frames(spark, {"stage_sales_detail": [line]}))
+    changed = set(files(tmp_path / "wh" / "fact_salesactual").items()) - set(written.items())
+    assert {f.parent.name for f, _ in changed} == {"header_range=49"}
+    everything["stage_sales_detail"].append(line)
+    assert by_name(third) == by_name(build_warehouse(spark, frames(spark, everything), str(tmp_path / "full3")))
+
+
+def by_name(warehouse):
+    """All rows of all tables, with each surrogate key replaced by what the member is known by."""
+    members, found = {}, {}
+    for table, key in PRIMARY_KEYS.items():
+        if table != "dim_date":
+            for row in warehouse.tables[table].collect():
+                members[key, row[key]] = tuple(v for c, v in row.asDict().items() if c != key and not c.startswith("dim"))
+    for table in TABLES:
+        found[table] = sorted((tuple(members.get((c, v), v) for c, v in row.asDict().items()) for row in warehouse.tables[table].collect()),
+                              key=repr)
+    return found
 
 
 def write_csv(folder, rows):
