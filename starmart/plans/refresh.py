@@ -11,8 +11,10 @@ the numbering of the keys.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +47,7 @@ class GrowingWarehouse:
     calendar: CalendarSpec = DEFAULT_CALENDAR
     store_labels: dict[str, str] | None = None
     headers_per_range: int = HEADERS_PER_RANGE
+    parallelism: int = 4
 
     def __post_init__(self) -> None:
         self.sales = ReceivedSales(self.spark, f"{self.root}/received", self.headers_per_range)
@@ -55,25 +58,26 @@ class GrowingWarehouse:
         Loads are numbered from 1 in their order. The last one may be repeated, for instance after a failure: it
         then replaces what it wrote and changes nothing else.
         """
-        for feed in KEPT_FEEDS:
-            arrived[feed].write.mode("overwrite").parquet(f"{self.root}/received/{feed}/load={number}")
-        self.sales.add(number, arrived[LINES], arrived[HEADERS])
-        with deleting_copies(self.spark):
-            self._grow_dimensions(number, arrived)
-        wh = self.tables(number, dims.MEMBER_ORDER)
-        if number == 1:
-            build_dim_date(self.spark, self.calendar).write.mode("overwrite").parquet(f"{self.root}/dim_date")
-        plan = facts.LookupPlan(**{name.removeprefix("dim_"): wh.count(name) <= BROADCAST_MAX_ROWS
-                                   for name in ("dim_product", "dim_store", "dim_reseller", "dim_customer", "dim_channel")})
-        targets = {
-            "fact_productsalestarget": facts.build_fact_product_sales_target(
-                self._kept("stage_target_data_product"), wh.dim_product, self.calendar, plan.product),
-            "fact_srcsalestarget": facts.build_fact_seller_sales_target(
+        with ThreadPoolExecutor(self.parallelism) as pool:  # most jobs of a load are small
+            def together(*jobs: Callable[[], None]) -> None:
+                for running in [pool.submit(job) for job in jobs]:
+                    running.result()
+
+            together(lambda: self.sales.add(number, arrived[LINES], arrived[HEADERS]), *[partial(
+                arrived[feed].write.mode("overwrite").parquet, f"{self.root}/received/{feed}/load={number}") for feed in KEPT_FEEDS])
+            self._grow_dimensions(number, arrived, together)
+            wh = self.tables(number, dims.MEMBER_ORDER)
+            plan = facts.LookupPlan(**{name.removeprefix("dim_"): wh.count(name) <= BROADCAST_MAX_ROWS
+                                       for name in ("dim_product", "dim_store", "dim_reseller", "dim_customer", "dim_channel")})
+            product_targets = facts.build_fact_product_sales_target(
+                self._kept("stage_target_data_product"), wh.dim_product, self.calendar, plan.product)
+            seller_targets = facts.build_fact_seller_sales_target(
                 self._kept("stage_target_data_channel"), wh.dim_store, wh.dim_reseller, wh.dim_channel, self.calendar,
-                self.store_labels, plan=plan)}
-        for name, rows in targets.items():
-            rows.write.mode("overwrite").parquet(f"{self.root}/{name}/load={number}")
-        self._correct_sales(number, wh, plan)
+                self.store_labels, plan=plan)
+            together(
+                lambda: self._correct_sales(number, wh, plan),
+                lambda: product_targets.write.mode("overwrite").parquet(f"{self.root}/fact_productsalestarget/load={number}"),
+                lambda: seller_targets.write.mode("overwrite").parquet(f"{self.root}/fact_srcsalestarget/load={number}"))
         return self.tables(number)
 
     def tables(self, number: int, names=TABLES) -> Warehouse:
@@ -98,7 +102,7 @@ class GrowingWarehouse:
     def _members(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/{name}")
 
-    def _grow_dimensions(self, number: int, arrived: Mapping[str, DataFrame]) -> None:
+    def _grow_dimensions(self, number: int, arrived: Mapping[str, DataFrame], together: Callable[..., None]) -> None:
         customer, store, reseller = (arrived[f"stage_{party}"] for party in ("customer", "store", "reseller"))
 
         def earlier(name: str) -> DataFrame | None:
@@ -116,28 +120,32 @@ class GrowingWarehouse:
 
         # Addresses and customers are distinct records, so only those that came before are left out. Stores and resellers are
         # members row by row. Channels and products may also become members because their category or type arrived.
-        self._append(number, "dim_location", new("dim_location", dims.location_members(customer, store, reseller)))
+        together(
+            lambda: self._append(number, "dim_location", new("dim_location", dims.location_members(customer, store, reseller))),
+            lambda: self._append(number, "dim_channel", new("dim_channel", dims.channel_members(
+                self._kept("stage_channel"), self._kept("stage_channel_category")), repeats_count=True)),
+            lambda: self._append(number, "dim_product", new("dim_product", dims.product_members(
+                *(self._kept(f"stage_{feed}") for feed in ("product", "product_type", "product_category"))), repeats_count=True)),
+            *[lambda: build_dim_date(self.spark, self.calendar).write.mode("overwrite").parquet(f"{self.root}/dim_date")][number - 1:])
         located = self.tables(number, ["dim_location"])
         small = located.count("dim_location") <= BROADCAST_MAX_ROWS
         location = located.dim_location
-        self._append(number, "dim_store", dims.store_members(store, location, small))
-        self._append(number, "dim_reseller", dims.reseller_members(reseller, location, small))
-        self._append(number, "dim_customer", new("dim_customer", dims.customer_members(customer, location, small)))
-        self._append(number, "dim_channel", new("dim_channel", dims.channel_members(
-            self._kept("stage_channel"), self._kept("stage_channel_category")), repeats_count=True))
-        self._append(number, "dim_product", new("dim_product", dims.product_members(
-            *(self._kept(f"stage_{feed}") for feed in ("product", "product_type", "product_category"))), repeats_count=True))
+        together(
+            lambda: self._append(number, "dim_store", dims.store_members(store, location, small)),
+            lambda: self._append(number, "dim_reseller", dims.reseller_members(reseller, location, small)),
+            lambda: self._append(number, "dim_customer", new("dim_customer", dims.customer_members(customer, location, small))))
 
     def _append(self, number: int, name: str, members: DataFrame) -> None:
         """Number new members after all earlier ones and write them beside those."""
         key, order = dims.MEMBER_ORDER[name]
-        numbered = assign_surrogate_keys(members, key, order)
-        if number == 1:
-            numbered = numbered.unionByName(unknown_member(numbered))
-        else:
-            highest = self._members(name).filter(F.col("load") < number).agg(F.max(key)).first()[0]
-            numbered = numbered.withColumn(key, F.col(key) + F.lit(max(highest, 0)))
-        numbered.write.mode("overwrite").parquet(f"{self.root}/{name}/load={number}")
+        with deleting_copies(self.spark):
+            numbered = assign_surrogate_keys(members, key, order)
+            if number == 1:
+                numbered = numbered.unionByName(unknown_member(numbered))
+            else:
+                highest = self._members(name).filter(F.col("load") < number).agg(F.max(key)).first()[0]
+                numbered = numbered.withColumn(key, F.col(key) + F.lit(max(highest, 0)))
+            numbered.write.mode("overwrite").parquet(f"{self.root}/{name}/load={number}")
 
     def _named_ranges(self, number: int, feed: str, parties) -> set[int]:
         """The ranges with earlier rows that name a member of this load."""

@@ -71,6 +71,24 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def _file_system(spark: SparkSession, folder: str):
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(context._jsc.hadoopConfiguration()), path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, wherever the path's file system is."""
+    system, found = _file_system(spark, path)
+    return system.exists(found)
+
+
+def folder_names(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """The names in a folder that start with ``prefix``."""
+    system, found = _file_system(spark, folder)
+    return [name for entry in system.listStatus(found) if (name := entry.getPath().getName()).startswith(prefix)]
+
+
 _copies: ContextVar[list[str] | None] = ContextVar("copies", default=None)
 
 
@@ -92,7 +110,6 @@ def deleting_copies(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _copies.reset(before)
-        context = spark.sparkContext
         for copy in made:
-            path = context._jvm.org.apache.hadoop.fs.Path(copy)
-            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+            system, path = _file_system(spark, copy)
+            system.delete(path, True)

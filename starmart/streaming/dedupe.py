@@ -26,15 +26,15 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from starmart.plans.staging import latest_versions
 from starmart.schemas import STAGING_SCHEMAS
+from starmart.session import path_exists
 from starmart.streaming.file_loads import FeedSource, feed_stream
 
 RANGE = "id_range"
-# Line ids in one range.
-IDS_PER_RANGE = 1 << 28
+# Line ids in one range, which a late correction writes again.
+IDS_PER_RANGE = 1 << 22
 
 
 def _range(ids: int):
@@ -64,12 +64,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, root: str, ids_per_range:
 
 def _read_if_present(spark: SparkSession, schema, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None before its first batch was written."""
-    try:
-        df = spark.read.schema(schema).parquet(path)
-        df.inputFiles()
-        return df
-    except AnalysisException:
-        return None
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else None
 
 
 def dedupe_line_stream(spark: SparkSession, lines: FeedSource, root: str, checkpoint: str,

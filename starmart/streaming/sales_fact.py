@@ -1,11 +1,9 @@
 """Streaming maintenance of the sales fact and of daily store totals.
 
-Lines and headers arrive as two file streams, in any order. The fact stream
-resolves header keys against dimensions built once (stream-static joins, by
-broadcast) and joins lines to headers with a stream-stream inner join that
-has no watermark: a line waits in state until its header arrives, however
-late, and each pair is emitted exactly once, never retracted. The file sink
-and the checkpoint make the appended fact exactly-once across restarts.
+Lines and headers arrive in any order. All that have arrived are kept in tables by range
+of header id. Each batch joins its lines to the headers received so far and its headers to
+the lines received before, which yields every pair exactly once, when the later of the two arrives; it reads only
+the ranges that it has rows in. There is no join state in memory, and no line waits too long.
 
 Daily store totals read the appended fact files as a stream (the sink's
 metadata log tells them which files are committed). Each micro-batch adds
@@ -16,7 +14,6 @@ replayed batch rewrites the same snapshot from the same predecessor.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,15 +21,15 @@ from starmart.functions.dates import key_to_date
 from starmart.operators.keys import UNKNOWN_KEY
 from starmart.plans import facts
 from starmart.plans.warehouse import BROADCAST_MAX_ROWS, Warehouse
+from starmart.schemas import STAGING_SCHEMAS
+from starmart.session import folder_names, path_exists
+from starmart.sources.received_sales import HEADERS, HEADERS_PER_RANGE, LINES, ReceivedSales
 from starmart.streaming.file_loads import FeedSource, feed_stream
 
-DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-KEPT_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.session.timeZone")
-
 FACT_SCHEMA_DDL = (
     "dimproductid bigint, dimstoreid bigint, dimresellerid bigint, dimcustomerid bigint, dimchannelid bigint, "
     "dimsaledateid int, dimlocationid bigint, salesheaderid bigint, salesdetailid bigint, salesamount bigint, "
-    "salesquantity bigint, saleunitprice double, saleextendedcost double, saletotalprofit double"
+    "salesquantity bigint, saleunitprice double, saleextendedcost double, saletotalprofit double, load bigint"
 )
 
 
@@ -45,32 +42,52 @@ def lookup_plan(wh: Warehouse) -> facts.LookupPlan:
                             channel=small("dim_channel"))
 
 
-def sales_fact_stream(spark: SparkSession, lines: FeedSource, headers: FeedSource, wh: Warehouse) -> DataFrame:
-    """The sales fact as a stream over arriving line and header files."""
-    return facts.build_fact_sales_actual(
-        feed_stream(spark, lines), feed_stream(spark, headers), wh.dim_product, wh.dim_store,
-        wh.dim_reseller, wh.dim_customer, wh.dim_channel, wh.calendar, lookup_plan(wh),
-    )
+def append_arrivals(received: ReceivedSales, load: int, lines: DataFrame, headers: DataFrame, wh: Warehouse, target: str) -> None:
+    """Append the sales that the lines and headers of one load complete, as ``target``/load=<load>.
+
+    Loads have ascending numbers. A repeated load changes nothing: what it wrote before stays as it is.
+    """
+    spark, folder = received.spark, f"{target}/load={load}"
+    if path_exists(spark, f"{folder}/_SUCCESS"):
+        return
+    received.add(load, lines, headers)
+    plan = lookup_plan(wh)
+
+    def sales(new: str, other: str, until: int) -> DataFrame:
+        """The pairs of this load's rows of one feed with the other feed's rows of all loads before ``until``."""
+        found = {new: received.read(new, received.ranges(new, load)).filter(F.col("load") == load),
+                 other: received.read(other, received.ranges(new, load)).filter(F.col("load") < until)}
+        return facts.build_fact_sales_actual(found[LINES], found[HEADERS], wh.dim_product, wh.dim_store, wh.dim_reseller,
+                                             wh.dim_customer, wh.dim_channel, wh.calendar, plan)
+
+    sales(LINES, HEADERS, load + 1).unionByName(sales(HEADERS, LINES, load)).write.mode("overwrite").parquet(folder)
 
 
 def append_sales_fact(spark: SparkSession, lines: FeedSource, headers: FeedSource, wh: Warehouse,
-                      target: str, checkpoint: str) -> None:
+                      target: str, checkpoint: str, headers_per_range: int = HEADERS_PER_RANGE) -> None:
     """Append the fact rows of all newly arrived lines and headers to ``target``, then return.
 
-    Waiting lines and headers can outgrow memory, so the stream runs in a session
-    of its own that keeps its state on disk.
+    ``checkpoint`` must stay with ``target``: it records the files read and holds the lines and headers received.
     """
-    own = spark.newSession()
-    for name in KEPT_SETTINGS:
-        own.conf.set(name, spark.conf.get(name))
-    own.conf.set("spark.sql.streaming.stateStore.providerClass", DISK_STATE)
+    received = ReceivedSales(spark, f"{checkpoint}/received", headers_per_range)
+    feeds = {LINES: lines, HEADERS: headers}
+
+    def arriving(feed: str) -> DataFrame:
+        """The feed's rows, each in a column named after the feed, so that both feeds fit one stream."""
+        return feed_stream(spark, feeds[feed]).select(*[
+            F.struct(*STAGING_SCHEMAS[name].fieldNames()).alias(name) if name == feed
+            else F.lit(None).cast(STAGING_SCHEMAS[name]).alias(name) for name in feeds])
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        new_lines, new_headers = (batch.filter(F.col(feed).isNotNull()).select(f"{feed}.*") for feed in feeds)
+        append_arrivals(received, batch_id, new_lines, new_headers, wh, target)
+
     query = (
-        sales_fact_stream(own, lines, headers, wh)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
+        arriving(LINES).unionByName(arriving(HEADERS))
+        .writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(append)
         .trigger(availableNow=True)
-        .start(target)
+        .start()
     )
     query.awaitTermination()
 
@@ -129,16 +146,11 @@ def _snapshot(spark: SparkSession, target: str, batch_id: int, schema) -> DataFr
     if batch_id < 0:
         return None
     path = f"{target}/snapshot={batch_id:012d}"
-    try:
-        previous = spark.read.schema(schema).parquet(path)
-        previous.inputFiles()
-        return previous
-    except AnalysisException as missing:
-        raise RuntimeError(f"daily totals snapshot {path} is missing") from missing
+    if not path_exists(spark, path):
+        raise RuntimeError(f"daily totals snapshot {path} is missing")
+    return spark.read.schema(schema).parquet(path)
 
 
 def latest_snapshot(spark: SparkSession, target: str) -> DataFrame:
-    """The most recent snapshot written by ``maintain_store_daily_totals``."""
-    snapshots = spark.read.parquet(target)
-    last = snapshots.select("snapshot").distinct().agg(F.max("snapshot")).first()[0]
-    return snapshots.filter(F.col("snapshot") == last).drop("snapshot")
+    """The most recent snapshot written by ``maintain_store_daily_totals``; only its files are opened."""
+    return spark.read.parquet(f"{target}/{max(folder_names(spark, target, 'snapshot='))}")

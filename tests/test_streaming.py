@@ -2,8 +2,10 @@ import os
 import time
 
 from starmart.plans import jobs
+from starmart.plans.facts import build_fact_sales_actual
 from starmart.plans.staging import latest_versions
 from starmart.schemas import STAGING_SCHEMAS
+from starmart.sources.received_sales import ReceivedSales
 from starmart.streaming import dedupe, file_loads, sales_fact
 from worked_example import feeds_rows, write_feeds
 
@@ -37,12 +39,14 @@ def test_fact_stream_holds_lines_until_their_header_arrives(spark, tmp_path):
     heads = file_loads.FeedSource("stage_sales_header", f"{incoming}/stage_sales_header*.parquet", incoming)
     _add_file(spark, incoming, "stage_sales_detail", rows["stage_sales_detail"], "all")
     _add_file(spark, incoming, "stage_sales_header", rows["stage_sales_header"][:3], "early")
-    sales_fact.append_sales_fact(spark, lines, heads, wh, f"{out}/fact", f"{out}/ck")
+    sales_fact.append_sales_fact(spark, lines, heads, wh, f"{out}/fact", f"{out}/ck", headers_per_range=2)
     assert spark.read.parquet(f"{out}/fact").count() == 4
+    early = set((tmp_path / "out/fact").rglob("*.parquet"))
     _add_file(spark, incoming, "stage_sales_header", rows["stage_sales_header"][3:], "late")
-    sales_fact.append_sales_fact(spark, lines, heads, wh, f"{out}/fact", f"{out}/ck")
-    sales_fact.append_sales_fact(spark, lines, heads, wh, f"{out}/fact", f"{out}/ck")
-    streamed = spark.read.parquet(f"{out}/fact")
+    for _ in range(2):
+        sales_fact.append_sales_fact(spark, lines, heads, wh, f"{out}/fact", f"{out}/ck", headers_per_range=2)
+    assert early < set((tmp_path / "out/fact").rglob("*.parquet"))
+    streamed = spark.read.parquet(f"{out}/fact").drop("load")
     assert sorted(streamed.collect(), key=repr) == sorted(wh.fact_salesactual.collect(), key=repr)
 
     sales_fact.maintain_store_daily_totals(spark, f"{out}/fact", wh, f"{out}/totals", f"{out}/tck")
@@ -51,6 +55,24 @@ def test_fact_stream_holds_lines_until_their_header_arrives(spark, tmp_path):
     assert sorted(totals.collect(), key=repr) == sorted(expected.select(*totals.columns).collect(), key=repr)
 
 
+def test_repeated_headers_meet_earlier_lines_once(spark, tmp_path):
+    rows = feeds_rows()
+    wh = jobs.warehouse(spark, write_feeds(spark, str(tmp_path / "static"), rows))
+    received = ReceivedSales(spark, str(tmp_path / "received"), headers_per_range=2)
+    lines, headers = rows["stage_sales_detail"], rows["stage_sales_header"]
+    loads = [(lines[:5], headers[3:]), (lines[5:], headers[:1]), ([], headers[:3]), (lines[:2], [])]
+    for load in (0, 1, 1, 2, 0, 3, 3):  # some are repeated after a restart
+        arrived = [spark.createDataFrame(found, STAGING_SCHEMAS[feed])
+                   for found, feed in zip(loads[load], ("stage_sales_detail", "stage_sales_header"))]
+        sales_fact.append_arrivals(received, load, *arrived, wh, str(tmp_path / "fact"))
+    everything = [spark.createDataFrame([row for load in loads for row in load[n]], STAGING_SCHEMAS[feed])
+                  for n, feed in enumerate(("stage_sales_detail", "stage_sales_header"))]
+    expected = build_fact_sales_actual(*everything, wh.dim_product, wh.dim_store, wh.dim_reseller, wh.dim_customer, wh.dim_channel,
+                                       wh.calendar)
+    got = spark.read.parquet(str(tmp_path / "fact")).drop("load")
+    assert sorted(got.collect(), key=repr) == sorted(expected.collect(), key=repr)
+
+
 def test_stream_dedupe_collapses_repeats_across_batches(spark, tmp_path):
     base = feeds_rows()["stage_sales_detail"]
     corrected = (base[0][0], base[0][1], base[0][2], base[0][3], 70.0, "2012-12-01 00:00:00", "loader",
