@@ -16,7 +16,8 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans import jobs
-from starmart.plans.warehouse import build_warehouse, publish_views, register_catalog, table_row_counts
+from starmart.plans.catalog import publish_catalog
+from starmart.plans.warehouse import build_warehouse, publish_views, table_row_counts
 from starmart.session import local_session
 from starmart.sources.feeds import open_feeds
 
@@ -28,7 +29,8 @@ def query_names() -> list[str]:
         if name.startswith("_") or fn.__module__ != jobs.__name__:
             continue
         signature = inspect.signature(fn)
-        if list(signature.parameters) == ["spark", "staging_dir"] and signature.return_annotation in (
+        needed = [n for n, p in signature.parameters.items() if p.default is p.empty]
+        if needed == ["spark", "staging_dir"] and signature.return_annotation in (
                 "DataFrame", DataFrame):
             names.append(name)
     return sorted(names)
@@ -48,7 +50,7 @@ def main(argv: list[str] | None = None) -> int:
     build.add_argument("warehouse_dir")
     build.add_argument("--format", choices=("parquet", "csv"), default="parquet", help="format of the feeds")
     build.add_argument("--corrected", action="store_true", help="build the corrected variant")
-    build.add_argument("--database", help="also register the tables in this catalog database")
+    build.add_argument("--database", help="also publish the tables and reports in this lasting database")
     run = sub.add_parser("run", help="run one query")
     run.add_argument("query")
     run.add_argument("staging_dir")
@@ -65,7 +67,7 @@ def main(argv: list[str] | None = None) -> int:
                              corrected=args.corrected)
         publish_views(wh)
         if args.database:
-            register_catalog(wh, args.database)
+            publish_catalog(wh, args.database)
         table_row_counts(wh).show(truncate=False)
         return 0
     if args.query not in query_names():

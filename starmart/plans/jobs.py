@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from starmart.plans import analytics, clean_sales, forecast, reports, staging
 from starmart.plans import calendar as cal
+from starmart.plans.catalog import publish_catalog, published_relations
 from starmart.plans import facts
 from starmart.operators.quality import column_profile, declared_key_violations
 from starmart.plans.warehouse import (
@@ -416,6 +417,12 @@ def publish_report_views(spark: SparkSession, staging_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
+def publish_permanent_catalog(spark: SparkSession, staging_dir: str, database: str = "retail") -> DataFrame:
+    """Publish all tables, their views and the reports in a lasting database; one row for each, as another session reads it."""
+    publish_catalog(warehouse(spark, staging_dir), database)
+    return published_relations(spark, database)
+
+
 def check_warehouse_keys(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Violations of every primary and foreign key of the built tables, one row per key."""
     return declared_key_violations(warehouse(spark, staging_dir).tables, PRIMARY_KEYS, FOREIGN_KEYS)
@@ -424,15 +431,15 @@ def check_warehouse_keys(spark: SparkSession, staging_dir: str) -> DataFrame:
 # ------------------------------------------------------ loads and streams
 
 
-def load_staging_feeds(spark: SparkSession, staging_dir: str) -> DataFrame:
-    """Load the twelve feeds into staging tables under the scratch folder; per-feed counts."""
-    return staging_load.load_staging_feeds(spark, feeds(spark, staging_dir), scratch_path(spark, "staging"))
+def load_staging_feeds(spark: SparkSession, staging_dir: str, database: str = "staging") -> DataFrame:
+    """Load the twelve feeds into the staging tables of ``database``; per-feed counts."""
+    return staging_load.load_staging_feeds(spark, feeds(spark, staging_dir), scratch_path(spark, "staging"), database)
 
 
 def load_csv_feeds(spark: SparkSession, csv_dir: str, database: str = "staging") -> DataFrame:
     """Load ``<csv_dir>/<feed>.csv`` into the staging tables of ``database``; one row for each loaded column.
 
-    A malformed record in any feed aborts the load and leaves all staging tables as they were.
+    A malformed record aborts the load of its feed, whose staging table stays as it was; the job fails once the others are loaded.
     """
     source = StagingFeeds(spark, csv_dir, "csv", "{feed}.csv", multi_line=True)
     staging_load.load_staging_feeds(spark, source, scratch_path(spark, "staging"), database)

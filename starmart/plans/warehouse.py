@@ -248,7 +248,7 @@ def table_row_counts(wh: Warehouse) -> DataFrame:
 
 TABLE_COMMENTS = {
     "dim_location": "Distinct five-part addresses of customers, stores and resellers",
-    "dim_store": "Stores at a known location, named 'Store Number <n>'",
+    "dim_store": "Stores at a known location, named Store Number <n>",
     "dim_reseller": "Resellers at a known location",
     "dim_customer": "Distinct customer records at a known location",
     "dim_channel": "Sales channels with their category",
@@ -260,25 +260,6 @@ TABLE_COMMENTS = {
 }
 
 
-def register_catalog(wh: Warehouse, database: str) -> list[str]:
-    """Create ``database`` if needed and register every written table in it, with a comment.
-
-    The tables are external: dropping one from the catalog leaves its files.
-    """
-    spark = wh.spark
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    names = []
-    for table in TABLES:
-        name = f"{database}.{table}"
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.catalog.createTable(name, path=wh.path(table), source="parquet",
-                                  description=TABLE_COMMENTS[table])
-        if table == "fact_salesactual":
-            spark.sql(f"MSCK REPAIR TABLE {name}")
-        names.append(name)
-    return names
-
-
 def drop_views(spark: SparkSession) -> None:
     """Drop the published ``v_<table>`` views."""
     for table in TABLES:

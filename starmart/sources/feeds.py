@@ -10,8 +10,11 @@ silently change every count downstream.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.schemas import FEEDS, STAGING_SCHEMAS
 
@@ -48,21 +51,34 @@ def read_parquet_feed(spark: SparkSession, path: str, feed: str, check: bool = T
     return df
 
 
+def files_with_broken_lines(spark: SparkSession, path: str) -> tuple[list[str], list[str]]:
+    """The CSV files at ``path``: those in which every record is a line, and those with line breaks inside quotes.
+
+    A line ends inside quotes if an odd number of quotes came before, so the first such line of a file has an odd
+    number itself.
+    """
+    lines = spark.read.text(path)
+    odd = F.pmod(F.char_length("value") - F.char_length(F.translate("value", '"', "")), F.lit(2)) == 1
+    broken = {r[0] for r in lines.select(F.col("_metadata.file_path"), "value").filter(odd).select("file_path").distinct().collect()}
+    files = [(unquote(file), file in broken) for file in lines.inputFiles()]
+    return [f for f, is_broken in files if not is_broken], [f for f, is_broken in files if is_broken]
+
+
 def read_csv_feed(spark: SparkSession, path: str, feed: str, multi_line: bool = False) -> DataFrame:
     """Read a folder of CSV files of one feed, binding fields by position.
 
     Fields are comma separated with optional double quotes, a doubled quote
     stands for a quote, and each file's header line is skipped. A record with
     text in a numeric field or the wrong number of fields fails the read.
-    ``multi_line`` allows quoted line breaks, at the cost of reading each file
-    in one task.
+    ``multi_line`` allows quoted line breaks. Files that have some are then found first, since each must be read by one
+    task; all other files are split.
     """
-    return (
-        spark.read.schema(STAGING_SCHEMAS[feed])
-        .options(**CSV_OPTIONS)
-        .option("multiLine", multi_line)
-        .csv(path)
-    )
+    reader = spark.read.schema(STAGING_SCHEMAS[feed]).options(**CSV_OPTIONS)
+    if not multi_line:
+        return reader.csv(path)
+    whole, broken = files_with_broken_lines(spark, path)
+    parts = [reader.option("multiLine", is_broken).csv(files) for files, is_broken in ((whole, False), (broken, True)) if files]
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], STAGING_SCHEMAS[feed])
 
 
 @dataclass

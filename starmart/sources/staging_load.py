@@ -6,9 +6,9 @@ table touched. Rows holding any text value longer than the text limit are
 set aside in a quarantine table (feed, reason and the row as JSON); all
 other rows are written unchanged, repeats included.
 
-Each load is written once, to a fresh folder of its own; only when every
-feed has been written are the catalog's staging tables pointed at it, so a
-failure part way leaves the previous staging tables as they were.
+Feeds are loaded one by one, each all or nothing: it is written to a fresh folder, and only then is its
+staging table pointed there. A feed that fails part way, such as at a malformed record, keeps the table it had, and
+the others are replaced all the same.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.schemas import FEEDS, TEXT_LIMIT, text_columns
-from starmart.sources.feeds import StagingFeeds, check_feed_schema
+from starmart.sources.feeds import FeedSchemaError, StagingFeeds, check_feed_schema
 
 REJECT_REASON = f"text longer than {TEXT_LIMIT} characters"
 
@@ -46,6 +46,14 @@ def quarantined(df: DataFrame, feed: str) -> DataFrame:
         F.lit(feed).alias("feed"), F.lit(REJECT_REASON).alias("reason"), F.to_json(F.struct(*df.columns)).alias("row"))
 
 
+class FeedLoadError(RuntimeError):
+    """Some feeds weren't loaded; ``causes`` has the error of each."""
+
+    def __init__(self, causes: dict[str, Exception]):
+        super().__init__("not loaded: " + "; ".join(f"{feed}: {cause}" for feed, cause in causes.items()))
+        self.causes = causes
+
+
 def load_staging_feeds(spark: SparkSession, feeds: StagingFeeds, target: str, database: str | None = None,
                        parallelism: int = 4) -> DataFrame:
     """Load all feeds once into a new run folder under ``target``; return per-feed counts.
@@ -53,26 +61,45 @@ def load_staging_feeds(spark: SparkSession, feeds: StagingFeeds, target: str, da
     Each run writes ``target``/<run>/<feed> and ``target``/<run>/quarantine,
     the feeds as concurrent Spark jobs (``parallelism`` at a time). Nothing
     is copied twice, and only feeds with over-long text are read again for
-    the quarantine. When every feed has been written, and only then, the
-    staging tables ``database``.<feed> (and ``database``.quarantine) are
-    pointed at the new folders in the catalog, so readers switch from one
-    complete load to the next. Earlier run folders are left in place.
+    the quarantine. As soon as a feed has been written, the staging table ``database``.<feed> is
+    pointed at its new folder in the catalog. ``database``.quarantine follows at the end. Earlier run folders are left in place.
+
+    Raises ``FeedLoadError`` at the end if any feed failed.
 
     Columns of the result: feed, rows_read, rows_loaded, rows_rejected.
     """
-    frames = {}
+    frames, failed = {}, {}
     for feed in FEEDS:
-        df = feeds[feed]
-        check_feed_schema(df, feed)
-        frames[feed] = df
+        try:
+            frames[feed] = feeds[feed]
+        except FeedSchemaError:
+            raise
+        except Exception as cause:  # its files can't be read
+            failed[feed] = cause
+        else:
+            check_feed_schema(frames[feed], feed)
     run = f"{target.rstrip('/')}/run-{uuid.uuid4().hex[:12]}"
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+
+    def load(feed: str) -> int:
+        rejected = write_loadable(frames[feed], feed, f"{run}/{feed}")
+        if database:
+            point_table(spark, f"{database}.{feed}", f"{run}/{feed}")
+        return rejected
+
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        written = {feed: pool.submit(write_loadable, df, feed, f"{run}/{feed}") for feed, df in frames.items()}
-        affected = [feed for feed, rejected in written.items() if rejected.result()]
+        loads = {feed: pool.submit(load, feed) for feed in frames}
+    failed |= {feed: done.exception() for feed, done in loads.items() if done.exception()}
+    affected = [feed for feed, done in loads.items() if feed not in failed and done.result()]
     nothing = spark.createDataFrame([], "feed string, reason string, row string")
-    reduce(DataFrame.union, [quarantined(frames[feed], feed) for feed in affected], nothing).write.parquet(f"{run}/quarantine")
+    kept = [spark.table(f"{database}.quarantine").filter(F.col("feed").isin(*failed))] if (
+        failed and database and spark.catalog.tableExists(f"{database}.quarantine")) else []
+    reduce(DataFrame.union, [quarantined(frames[feed], feed) for feed in affected] + kept, nothing).write.parquet(f"{run}/quarantine")
     if database:
-        publish_load(spark, run, database)
+        point_table(spark, f"{database}.quarantine", f"{run}/quarantine")
+    if failed:
+        raise FeedLoadError(failed)
 
     loaded = reduce(DataFrame.unionByName, [
         spark.read.parquet(f"{run}/{feed}").agg(F.count(F.lit(1)).alias("n"))
@@ -92,16 +119,10 @@ def load_staging_feeds(spark: SparkSession, feeds: StagingFeeds, target: str, da
     )
 
 
-def publish_load(spark: SparkSession, run: str, database: str) -> None:
-    """Point the catalog's staging tables at the folders of one complete load.
-
-    A table that exists only gets another location, so it can be read all the time.
-    """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    for name in [*FEEDS, "quarantine"]:
-        table = f"{database}.{name}"
-        if spark.catalog.tableExists(table):
-            spark.sql(f"ALTER TABLE {table} SET LOCATION '{run}/{name}'")
-            spark.catalog.refreshTable(table)
-        else:
-            spark.catalog.createTable(table, path=f"{run}/{name}", source="parquet")
+def point_table(spark: SparkSession, table: str, folder: str) -> None:
+    """Let a catalog table read ``folder``. A table that exists only gets another location, so it can be read all the time."""
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.catalog.createTable(table, path=folder, source="parquet")

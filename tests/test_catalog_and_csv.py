@@ -1,5 +1,6 @@
 from starmart.plans import jobs
-from starmart.plans.warehouse import TABLES, build_warehouse, drop_views, publish_views, register_catalog
+from starmart.plans.catalog import publish_catalog, published_relations
+from starmart.plans.warehouse import TABLES, Warehouse, build_warehouse, drop_views, publish_views
 from starmart.schemas import FEEDS
 from starmart.sources.feeds import StagingFeeds
 from worked_example import write_feeds
@@ -20,16 +21,30 @@ def test_csv_feeds_build_the_same_warehouse(spark, tmp_path):
         assert a == b, table
 
 
-def test_catalog_registration_and_views(spark, tmp_path):
-    folder = write_feeds(spark, str(tmp_path / "feeds"))
-    wh = jobs.warehouse(spark, folder)
-    names = register_catalog(wh, "retail_test")
-    assert len(names) == 10
-    assert spark.table("retail_test.fact_salesactual").count() == 10
-    assert spark.table("retail_test.dim_date").count() == 730
+def test_published_catalog_outlasts_its_session(spark, tmp_path):
+    wh = jobs.warehouse(spark, write_feeds(spark, str(tmp_path / "feeds")))
+    publisher = spark.newSession()
+    for _ in range(2):
+        names = publish_catalog(Warehouse.open(publisher, wh.root), "retail_test")
+        found = {r.relation_name: r for r in published_relations(spark, "retail_test").collect()}
+        assert set(found) == set(names) and len(names) == 36
+    reader = spark.newSession()
+    for table in TABLES:
+        for name in (table, f"v_{table}"):
+            assert reader.table(f"retail_test.{name}").columns == wh.tables[table].columns
+            assert sorted(reader.table(f"retail_test.{name}").collect(), key=repr) == sorted(wh.tables[table].collect(), key=repr)
+    for view, report in jobs.REPORT_VIEWS.items():
+        expected = report(wh)
+        assert reader.table(f"retail_test.{view}").dtypes == expected.dtypes, view
+        assert sorted(reader.sql(f"SELECT * FROM retail_test.{view}").collect(), key=repr) == sorted(expected.collect(), key=repr), view
+    assert (found["dim_date"].relation_type, found["dim_date"].column_count, found["dim_date"].row_count) == ("table", 35, 730)
+    assert found["v_bonus"].relation_type == "view"
     comment = [t for t in spark.catalog.listTables("retail_test") if t.name == "dim_store"][0].description
     assert comment.startswith("Stores")
-    views = publish_views(wh)
+
+
+def test_temporary_views(spark, tmp_path):
+    views = publish_views(jobs.warehouse(spark, write_feeds(spark, str(tmp_path / "feeds"))))
     assert len(spark.table("v_dim_date").columns) == 35 and len(views) == 10
     drop_views(spark)
     assert not any(t.name == "v_dim_date" for t in spark.catalog.listTables())

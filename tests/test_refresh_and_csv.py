@@ -8,6 +8,8 @@ from starmart.plans import jobs
 from starmart.plans.refresh import GrowingWarehouse
 from starmart.plans.warehouse import PRIMARY_KEYS, TABLES, build_warehouse
 from starmart.schemas import FEEDS, STAGING_SCHEMAS
+from starmart.sources.feeds import files_with_broken_lines, read_csv_feed
+from starmart.sources.staging_load import FeedLoadError
 from worked_example import AUDIT, feeds_rows
 
 
@@ -85,9 +87,25 @@ def test_csv_texts_return_unchanged_and_bad_records_abort(spark, tmp_path):
     assert [tuple(r)[2:] for r in profile if (r.feed, r.column_name) == ("stage_channel", "channel")] == [
         (12, 1, 1, sum(len(t or "") for t in texts))]
 
+    rows["stage_store"] = rows["stage_store"][:1]
     wrong = {"missing": (1, 1, "x", *AUDIT[:3]), "extra": (1, 1, "x", *AUDIT, 5), "type": (1, "one", "x", *AUDIT)}
     for name, record in wrong.items():
         rows["stage_channel"] = [record]
-        with pytest.raises(Exception, match="(?i)malformed"):
+        with pytest.raises(FeedLoadError, match="(?i)malformed") as failure:
             jobs.load_csv_feeds(spark, write_csv(tmp_path / name, rows), "csv_test")
+        assert set(failure.value.causes) == {"stage_channel"}
         assert spark.table("csv_test.stage_channel").count() == len(texts)
+        assert spark.table("csv_test.stage_store").count() == 1
+
+
+def test_only_files_with_quoted_line_breaks_are_read_whole(spark, tmp_path):
+    folder = tmp_path / "stage product type"
+    folder.mkdir()
+    head = ",".join(STAGING_SCHEMAS["stage_product_type"].fieldNames())
+    contents_ = {"plain": ['1,1,"a ""b"" c",d,e,f,g', "2,1,x,d,e,f,g"], "broken": ['3,1,"one\ntwo",d,e,f,g', '4,1,"""",d,e,f,g']}
+    for name, lines in contents_.items():
+        (folder / f"{name}.csv").write_text("\n".join([head, *lines]) + "\n")
+    whole, broken = files_with_broken_lines(spark, str(folder))
+    assert [f.rsplit("/", 1)[1] for f in whole] == ["plain.csv"] and [f.rsplit("/", 1)[1] for f in broken] == ["broken.csv"]
+    read = read_csv_feed(spark, str(folder), "stage_product_type", multi_line=True)
+    assert {r[0]: r.product_type for r in read.collect()} == {1: 'a "b" c', 2: "x", 3: "one\ntwo", 4: '"'}
