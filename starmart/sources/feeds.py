@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 from functools import reduce
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,8 +59,8 @@ def files_with_broken_lines(spark: SparkSession, path: str) -> tuple[list[str],
     """
     lines = spark.read.text(path)
     odd = F.pmod(F.char_length("value") - F.char_length(F.translate("value", '"', "")), F.lit(2)) == 1
-    broken = {r[0] for r in lines.select(F.col("_metadata.file_path"), "value").filter(odd).select("file_path").distinct().collect()}
-    files = [(unquote(file), file in broken) for file in lines.inputFiles()]
+    broken = {urlsplit(r[0])[1:3] for r in lines.select("_metadata.file_path", "value").filter(odd).select("file_path").distinct().collect()}
+    files = [(unquote(file), urlsplit(file)[1:3] in broken) for file in lines.inputFiles()]  # by host and path: file:/x is file:///x
     return [f for f, is_broken in files if not is_broken], [f for f, is_broken in files if is_broken]
 
 
