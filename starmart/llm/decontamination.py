@@ -14,8 +14,8 @@ each block is compared with every document where the document lies, without a
 shuffle.
 
 Texts are compared in lower case and with every ASCII blank as a space. Defined
-results: null and empty texts hold no passage; benchmark items that are null or
-shorter than ``MIN_CHARS`` can't tell a leak from ordinary prose and are ignored;
+results: null and empty texts hold no passage; benchmark items under ``MIN_CHARS`` characters must
+occur unchanged between word borders, and of fewer than ``SHORT_WORDS`` words can't tell a leak from ordinary prose and are ignored;
 equal items are all reported. Repeated documents are judged row by row.
 """
 
@@ -31,6 +31,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType
 
+from starmart.llm.tables import words
+
 Q = 8
 #: Segments of benchmark items; an item of up to ``WHOLE`` characters is one segment.
 SEGMENT, STEP, WHOLE = 96, 48, 128
@@ -45,6 +47,13 @@ BAND = 16
 BLOCK_CHARS = 4_000_000
 PIECE_CHARS = 1_000_000
 _TABLE_BITS = 20
+#: Pairs of equal q-grams counted at once.
+PAIRS = 4_000_000
+#: Text that repeats itself after this many characters is shortened: that covers a run of one character and any pattern whose
+#: length divides it.
+PERIOD = 720
+#: Items of fewer than ``MIN_CHARS`` characters are searched exactly if they have this many words.
+SHORT_WORDS = 3
 
 
 def codes(text: str) -> np.ndarray:
@@ -64,6 +73,23 @@ def _grams(c: np.ndarray) -> np.ndarray:
     return h * np.uint32(2246822519)
 
 
+def _shortened(c: np.ndarray) -> np.ndarray | None:
+    """The positions to keep of a text that repeats itself at length, or None.
+
+    Of a periodic stretch enough is kept to hold every passage that it held, also those that reach over its ends.
+    """
+    if len(c) <= 4 * PERIOD:
+        return None
+    breaks = np.concatenate(([-1], np.flatnonzero(c[PERIOD:] != c[:-PERIOD]), [len(c) - PERIOD]))
+    stretch = np.flatnonzero(np.diff(breaks) > 3 * PERIOD)
+    if not len(stretch):
+        return None
+    kept = np.ones(len(c), bool)
+    for first, last in zip(breaks[stretch] + 1, breaks[stretch + 1]):
+        kept[first + PERIOD:first + PERIOD * ((last - first) // PERIOD)] = False
+    return np.flatnonzero(kept)
+
+
 def _cut(c: np.ndarray, length: int, step: int) -> list[np.ndarray]:
     """Segments of a text from every ``step``-th character on, and the one at its end."""
     return [c[a:a + length] for a in (*range(0, len(c) - length, step), len(c) - length)]
@@ -82,7 +108,7 @@ class PassageIndex:
             self.item += [k] * len(cuts)
         self.item = np.array(self.item, np.int64)
         self.length = np.array([len(p) for p in parts], np.int64)
-        self.edits = (edit_rate * self.length).astype(np.int64)
+        self.edits = np.where(self.length < MIN_CHARS, 0, edit_rate * self.length).astype(np.int64)
         self.needed = self.length + 1 - Q * (self.edits + 1)
         self.text = np.zeros((len(parts), WHOLE), np.uint32)
         for k, p in enumerate(parts):
@@ -119,17 +145,27 @@ class PassageIndex:
         real = self.gram[place] == grams[at]
         at, place = at[real], place[real]
         times = self.count[place]
+        bands = 1 + (len(c) + WHOLE) // BAND + 1
+        keys, counts, until = [none], [none], np.cumsum(times)
+        cuts = np.searchsorted(until, np.arange(PAIRS, int(times.sum()), PAIRS))
+        for part in np.split(np.arange(len(at)), cuts):
+            found, shared = np.unique(self._bands(at[part], place[part], times[part], bands), return_counts=True)
+            keys.append(found)
+            counts.append(shared)
+        key, where = np.unique(np.concatenate(keys), return_inverse=True)
+        shared = np.bincount(where, np.concatenate(counts), len(key)).astype(np.int64)
+        segment, band = np.divmod(key, bands)
+        kept = shared >= self.needed[segment]
+        return segment[kept], band[kept]
+
+    def _bands(self, at: np.ndarray, place: np.ndarray, times: np.ndarray, bands: int) -> np.ndarray:
+        """Segment and band, as one number, of each pair of a q-gram in the text and its equal in a segment."""
         entry = np.repeat(self.first[place] - np.cumsum(times) + times, times) + np.arange(times.sum())
         segment = self.segment[entry]
         diagonal = np.repeat(at, times) - self.offset[entry] + WHOLE
         band = diagonal // BAND
         below = diagonal % BAND <= self.edits[segment]  # also in the overlap of the band before
-        bands = 1 + (len(c) + WHOLE) // BAND + 1
-        key = np.concatenate((segment * bands + band, (segment * bands + band - 1)[below & (band > 0)]))
-        key, shared = np.unique(key, return_counts=True)
-        segment, band = np.divmod(key, bands)
-        kept = shared >= self.needed[segment]
-        return segment[kept], band[kept]
+        return np.concatenate((segment * bands + band, (segment * bands + band - 1)[below & (band > 0)]))
 
     def _align(self, c: np.ndarray, segment: np.ndarray, band: np.ndarray) -> np.ndarray:
         """Edits between each segment and the best stretch of its band."""
@@ -148,13 +184,26 @@ class PassageIndex:
             best[done] = row[done].min(axis=1)
         return best
 
+    def _stands_alone(self, c: np.ndarray, segment: int, start: int) -> bool:
+        """Whether a short item begins within a band of ``start`` and ends there as a word does."""
+        length = int(self.length[segment])
+        own = self.text[segment, :length]
+        return any(np.array_equal(c[a:a + length], own) and not any(chr(x).isalnum() for x in (*c[max(0, a - 1):a], *c[a + length:a + length + 1]))
+                   for a in range(max(0, start), start + BAND + 1))
+
     def find(self, c: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Items found in ``c``, about where each begins, and the edits of the segment found there."""
+        kept = _shortened(c)
+        if kept is not None:
+            item, start, edits = self.find(c[kept])
+            return item, kept[np.minimum(start, len(kept) - 1)], edits
         segment, band = self._candidates(c)
         if not len(segment):
             return segment, segment, segment
         edits = self._align(c, segment, band)
         kept = edits <= self.edits[segment]
+        for k in np.flatnonzero(kept & (self.length[segment] < MIN_CHARS)):
+            kept[k] = self._stands_alone(c, segment[k], int(band[k]) * BAND - WHOLE)
         return self.item[segment[kept]], np.maximum(band[kept] * BAND - WHOLE, 0), edits[kept]
 
 
@@ -212,7 +261,8 @@ def _clean(batches: Iterator[pa.RecordBatch], index: PassageIndex, text: int) ->
 
 def passage_indexes(benchmark: DataFrame, item: str = "item_id", text: str = "text") -> Iterator[PassageIndex]:
     """Indexes of the benchmark's items, each over about ``BLOCK_CHARS`` characters at most."""
-    usable = benchmark.select(benchmark[item].alias("item"), benchmark[text].alias("text")).filter(F.length("text") >= MIN_CHARS)
+    usable = benchmark.select(benchmark[item].alias("item"), benchmark[text].alias("text")).filter(
+        (F.length("text") >= MIN_CHARS) | (F.length("text") >= Q) & (F.size(words(F.col("text"))) >= SHORT_WORDS))
     blocks = -(-(usable.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS)
     for block in range(blocks):
         rows = usable.filter(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()

@@ -33,7 +33,8 @@ _UNSEEN = ("script", "style", "template", "noscript", "svg", "math", "iframe", "
 _UNSEEN_START = re.compile(rf"<!--|<[!?][^>]*>|<({'|'.join(_UNSEEN)})\b[^>]*>", re.I)
 _UNSEEN_END = {name: re.compile(rf"</{name}\s*>", re.I) for name in _UNSEEN} | {"!--": re.compile("-->")}
 _CODE = {"script", "style", "!--"}
-_TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)/?>")
+#: Only a value after an equals sign can be quoted; any other quote is an ordinary character.
+_TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?>=\s*\"[^\"]*\"|=\s*'[^']*'|[^<>])*+)>")
 _NAMES = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 #: Words in class, id or role that mark what is not the article.
 _ASIDE = re.compile(
@@ -65,7 +66,7 @@ def _readable(page: str) -> str:
                 at = len(page)
             else:
                 unclosed.add(name)
-    return " ".join([*parts, page[at:]])
+    return "".join([*parts, page[at:]])
 
 
 def _is_aside(name: str, attributes: str, in_body: bool) -> bool:
@@ -76,21 +77,24 @@ def _is_aside(name: str, attributes: str, in_body: bool) -> bool:
     return bool(attributes) and any(_ASIDE.search(a or b or c) for a, b, c in _NAMES.findall(attributes))
 
 
-def _end_of(tags: list[re.Match[str]], at: int) -> int | None:
-    """Index of the tag that closes the one at ``at``."""
-    name, depth = tags[at][2].lower(), 0
-    for k in range(at, len(tags)):
-        if tags[k][2].lower() == name:
-            depth += -1 if tags[k][1] else 1
-            if not depth:
-                return k
-    return None
+def _ends(tags: list[re.Match[str]]) -> dict[int, int]:
+    """The index of the tag that closes each tag, for those that are closed."""
+    ends: dict[int, int] = {}
+    still_open: dict[str, list[int]] = {}
+    for k, tag in enumerate(tags):
+        same = still_open.setdefault(tag[2].lower(), [])
+        if not tag[1]:
+            same.append(k)
+        elif same:
+            ends[same.pop()] = k
+    return ends
 
 
 def lines_of(page: str) -> list[tuple[str, int]]:
     """The page's text by line, with the characters that count: those outside links."""
     page = _readable(page)
     tags = list(_TAG.finditer(page))
+    ends = _ends(tags)
     first_body = next((i for i, t in enumerate(tags) if not t[1] and t[2].lower() in _BODY_TAGS), None)
     # Characters of text before each tag, and in the whole page.
     before = list(accumulate(len(page[a:b].strip()) for a, b in zip([0, *(t.end() for t in tags)], [*(t.start() for t in tags), len(page)])))
@@ -109,7 +113,7 @@ def lines_of(page: str) -> list[tuple[str, int]]:
     def take(text: str) -> None:
         nonlocal linked
         parts.append(text)
-        linked += len(text) if link else 0
+        linked += len(text) if link and not body else 0  # in an article links are text like any other
 
     def holds_article(start: int, end: int) -> bool:
         if tags[start][2].lower() in _ASIDE_TAGS - {"form"} | {"header"}:
@@ -122,7 +126,7 @@ def lines_of(page: str) -> list[tuple[str, int]]:
         tag = tags[k]
         take(page[at:tag.start()])
         at, name, closing = tag.end(), tag[2].lower(), bool(tag[1])
-        end = _end_of(tags, k) if not closing and _is_aside(name, tag[3], body > 0) else None
+        end = ends.get(k) if not closing and _is_aside(name, tag[3], body > 0) else None
         if end is not None and not holds_article(k, end):
             end_line(True)
             lines += [("", 0)] * (0 if body else WINDOW)
@@ -141,9 +145,18 @@ def lines_of(page: str) -> list[tuple[str, int]]:
     return lines
 
 
+def _with_lone_links(lines: list[tuple[str, int]]) -> list[tuple[str, int]]:
+    """The lines, with a link counted as text if it stands alone between others: menus have several in a row."""
+    filled = [k for k, (text, _) in enumerate(lines) if text]
+    for before, k, after in zip([None, *filled], filled, [*filled[1:], None]):
+        if not lines[k][1] and before is not None and lines[before][1] and (after is None or lines[after][1]):
+            lines[k] = lines[k][0], len(lines[k][0])
+    return lines
+
+
 def main_text(page: str | None) -> str:
     """The article of one page: its blocks in order, joined by a space."""
-    lines = lines_of(page or "")
+    lines = _with_lone_links(lines_of(page or ""))
     sums = [sum(n for _, n in lines[i:i + WINDOW]) for i in range(len(lines))]
     surge = min(SURGE_CHARS, SURGE_SHARE * max(sums, default=0))
     kept: list[str] = []

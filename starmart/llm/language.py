@@ -29,6 +29,8 @@ from starmart.llm.mixing import draw
 ORDER = 3
 #: Bytes of training text over all languages, about; they are drawn from the labelled texts by a hash of the key.
 TRAIN_BYTES = 12_000_000
+#: Characters in one piece of training text.
+PIECE = 20_000
 #: Bytes coded at once.
 BLOCK = 1_000_000
 #: What stands before a text's first byte.
@@ -123,15 +125,22 @@ def _predict(batches: Iterator[pa.RecordBatch], names: list[str], models: list[C
 
 
 def train(docs: DataFrame, usable: Column, key: str = "doc_id", text: str = "text", lang: str = "lang") -> dict[str, ContextTree]:
-    """A model for each language among the ``usable`` documents, from an equal amount of text each."""
+    """A model for each language among the ``usable`` documents, from an equal amount of text each.
+
+    Texts are drawn in pieces, so the sample keeps to its size whatever their length, and each language has one piece at least.
+    """
     rows = docs.filter(usable & docs[text].isNotNull() & docs[lang].isNotNull() & (docs[text] != "")).select(
-        docs[lang].alias("lang"), docs[text].alias("text"), F.octet_length(docs[text]).alias("size"), draw([docs[key]]).alias("u"))
-    sizes = {r.lang: r["size"] for r in rows.groupBy("lang").agg(F.sum("size").alias("size")).collect()}
-    share = F.lit(0.0)
-    for name, size in sizes.items():
-        share = F.when(F.col("lang") == name, TRAIN_BYTES / len(sizes) / size).otherwise(share)
+        docs[lang].alias("lang"), docs[text].alias("text"), docs[key].alias("key"))
+    pieces = rows.select("lang", "key", F.posexplode(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))).alias("piece", "text")).select(
+        "lang", "text", draw([F.col("key"), F.col("piece")]).alias("u"))
+    share, least = F.lit(0.0), F.lit(-1.0)
+    sizes = pieces.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("size"), F.min("u").alias("least")).collect()
+    for r in sizes:
+        of_language = F.col("lang") == r.lang
+        share = F.when(of_language, TRAIN_BYTES / len(sizes) / r["size"]).otherwise(share)
+        least = F.when(of_language, r.least).otherwise(least)
     texts: dict[str, list[bytes]] = {}
-    for r in rows.filter(F.col("u") < share).select("lang", "text").collect():
+    for r in pieces.filter((F.col("u") < share) | (F.col("u") == least)).select("lang", "text").collect():
         texts.setdefault(r.lang, []).append(r.text.encode())
     return {name: ContextTree(texts[name]) for name in sorted(texts)}
 

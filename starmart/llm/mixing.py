@@ -7,10 +7,8 @@ and topic. Their product is a document's weight: how often it is taken on averag
 Weights are scaled so that the sample has about as many tokens as the corpus. Where a
 target asks for more than there is, documents are repeated, so that it is still met.
 
-Only column functions touch documents. The driver sees the summed cells, at most
-``NAMED`` + 1 values of each dimension; rarer values and nulls share one "other"
-stratum of their dimension, so none is left out. Its target is the sum of what each of
-them would get by itself; among each other they keep their proportions.
+Only column functions touch documents. The driver sees the summed cells, one for each combination
+of source, language and topic that occurs. Every value has a target and a factor of its own; so have nulls, together.
 
 Defined results: documents without tokens count as one token. An empty table gives
 an empty sample. Repeated rows are drawn together.
@@ -18,18 +16,17 @@ an empty sample. Repeated rows are drawn together.
 
 from __future__ import annotations
 
+import json
+import warnings
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.tables import stored
-
-#: Most frequent values of a dimension that get a target of their own.
-NAMED = 200
 #: Targets are the present shares to this power: 1 keeps the mix, 0 makes it even.
 EVENNESS = 0.85
 SWEEPS, TOLERANCE = 100, 1e-6
+#: Stands for all values without a target of their own, and for null.
 OTHER = "(other)"
 
 #: Words that place a document in a topic; the first topic with a match counts.
@@ -58,37 +55,42 @@ def token_estimate(text: Column) -> Column:
 
 @dataclass(frozen=True)
 class Mix:
-    """Factors by dimension and value, and the scale that turns their product into a weight."""
+    """Factors by dimension and value, and the scale that turns their product into a weight.
+
+    ``missed`` is how far the worst marginal stays from its target, as a share of the target.
+    """
 
     factors: tuple[dict[str, float], ...]
     scale: float
+    missed: float = 0.0
 
-    def weight(self, strata: list[Column]) -> Column:
-        """How often a document of these strata is taken on average."""
-        w = F.lit(self.scale)
-        for column, factor in zip(strata, self.factors):
-            named = {k: v for k, v in factor.items() if k != OTHER}
-            other = F.lit(factor.get(OTHER, 1.0))
-            pairs = [F.lit(x) for k, v in named.items() for x in (k, v)]
-            w = w * (F.coalesce(F.create_map(*pairs)[column], other) if pairs else other)
-        return w
 
+def weighed(rows: DataFrame, mix: Mix, strata: list[str]) -> DataFrame:
+    """``rows`` with their ``weight``: how often a document of these strata is taken on average."""
+    weight = F.lit(mix.scale)
+    for name, factor in zip(strata, mix.factors):
+        # One small row for each value that occurs.
+        table = rows.sparkSession.range(1).select(
+            F.explode(F.from_json(F.lit(json.dumps(factor)), "map<string,double>")).alias(name, f"{name}_factor"))
+        rows = rows.join(table, name, "left")
+        weight = weight * F.coalesce(f"{name}_factor", F.lit(1.0))
+    return rows.withColumn("weight", weight)
 
-def tempered(sizes: dict[str, float], evenness: float = EVENNESS, pooled: float | None = None) -> dict[str, float]:
-    """Shares more even than those of the sizes. ``pooled`` is the sum of the raised sizes of all values in ``OTHER``."""
+
+def tempered(sizes: dict[str, float], evenness: float = EVENNESS) -> dict[str, float]:
+    """Shares more even than those of the sizes."""
     raised = {k: v ** evenness for k, v in sizes.items()}
-    if pooled is not None:
-        raised[OTHER] = pooled
     return {k: v / sum(raised.values()) for k, v in raised.items()}
 
 
 def rake(cells: dict[tuple[str, ...], float], targets: list[dict[str, float]]) -> Mix:
     """Fit the cells' marginals to the targets.
 
-    A target without any tokens can't be met; the others keep their proportions.
+    A target without any tokens can't be met; the others keep their proportions. Targets that contradict each other are
+    met as well as possible, with a warning.
     """
     factors: list[dict[str, float]] = [{k: 1.0 for k in t} for t in targets]
-    weight = dict(cells)
+    weight, worst = dict(cells), 0.0
     for _ in range(SWEEPS):
         worst = 0.0
         for d, target in enumerate(targets):
@@ -103,39 +105,31 @@ def rake(cells: dict[tuple[str, ...], float], targets: list[dict[str, float]]) -
             weight = {cell: w * step[cell[d]] for cell, w in weight.items()}
         if worst < TOLERANCE:
             break
+    if worst >= TOLERANCE:
+        warnings.warn(f"the mix misses a target by {worst:.1%}", stacklevel=2)
     taken = sum(weight.values())
-    return Mix(tuple(factors), sum(cells.values()) / taken if taken else 1.0)
+    return Mix(tuple(factors), sum(cells.values()) / taken if taken else 1.0, worst)
+
 
+def full_target(present: dict[str, float], given: dict[str, float]) -> dict[str, float]:
+    """A share for each present value: its own, or its part of what is given for ``OTHER`` by its tokens."""
+    rest = sum(tokens for value, tokens in present.items() if value not in given or value == OTHER)
+    return {**{k: v for k, v in given.items() if k != OTHER},
+            **{value: given.get(OTHER, 0.0) * tokens / rest for value, tokens in present.items() if value not in given or value == OTHER}}
 
-def fit_mix(docs: DataFrame, strata: list[Column], tokens: Column, targets: list[dict[str, float] | None] | None = None) -> Mix:
-    """Rake the corpus to the targets: a share for each named value, and one for ``OTHER``.
+
+def fit_mix(rows: DataFrame, strata: list[str], targets: list[dict[str, float] | None] | None = None) -> Mix:
+    """Rake the ``tokens`` of ``rows`` to the targets: a share for each named value, and one for ``OTHER``.
 
     Without targets, a dimension gets its present shares made more even.
     """
-    names = [f"s{i}" for i in range(len(strata))]
-    sums = stored(docs.select(*[s.cast("string").alias(n) for s, n in zip(strata, names)], tokens.alias("tokens")).groupBy(*names).agg(
-        F.sum("tokens").cast("double").alias("tokens")), "token-sums")
-    named: list[dict[str, float]] = []
-    for n, target in zip(names, targets or [None] * len(names)):
-        if target is None:
-            rows = sums.filter(F.col(n).isNotNull()).groupBy(n).agg(F.sum("tokens").alias("t")).orderBy(F.desc("t"), n).limit(NAMED).collect()
-            target = {r[0]: r.t for r in rows}
-        named.append(target)
-    pooled = sums.groupBy(*[F.when(F.col(n).isin(*t), F.col(n)).otherwise(F.lit(OTHER)).alias(n) if t else F.lit(OTHER).alias(n)
-                            for n, t in zip(names, named)]).agg(F.sum("tokens").alias("tokens"))
-    cells = {tuple(r[:-1]): r[-1] for r in pooled.collect()}
+    cells = {tuple(r[:-1]): float(r[-1]) for r in rows.groupBy(*strata).agg(F.sum("tokens")).collect()}
     fitted = []
-    for d, (target, given) in enumerate(zip(named, targets or [None] * len(names))):
-        if given is None:
-            present: dict[str, float] = {}
-            for cell, t in cells.items():
-                present[cell[d]] = present.get(cell[d], 0.0) + t
-            pooled = None
-            if OTHER in present:
-                rare = sums.filter(F.col(names[d]).isNull() | ~F.col(names[d]).isin(*target)) if target else sums
-                pooled = rare.groupBy(names[d]).agg(F.sum("tokens").alias("t")).agg(F.sum(F.pow("t", F.lit(EVENNESS)))).first()[0]
-            target = tempered(present, pooled=pooled)
-        fitted.append({OTHER: 0.0, **target} if any(c[d] == OTHER for c in cells) else dict(target))
+    for d, given in enumerate(targets or [None] * len(strata)):
+        present: dict[str, float] = {}
+        for cell, tokens in cells.items():
+            present[cell[d]] = present.get(cell[d], 0.0) + tokens
+        fitted.append(tempered(present) if given is None else full_target(present, given))
     return rake(cells, fitted)
 
 
@@ -149,26 +143,28 @@ def copies(weight: Column, drawn: Column) -> Column:
     return (F.floor(weight) + (drawn < weight - F.floor(weight)).cast("int")).cast("int")
 
 
-def strata_of(docs: DataFrame, text: str = "text") -> list[Column]:
-    return [docs["source"], docs["lang"], topic_of(docs[text])]
+STRATA = ["source", "lang", "topic"]
+
+
+def _drawn(docs: DataFrame, key: str, text: str, seed: int, targets: list[dict[str, float] | None] | None = None) -> DataFrame:
+    """Each document as ``doc`` with its strata, tokens, weight and the ``copies`` drawn for it."""
+    strata = [F.coalesce(s.cast("string"), F.lit(OTHER)).alias(n) for s, n in zip((docs["source"], docs["lang"], topic_of(docs[text])), STRATA)]
+    tokens = token_estimate(docs[text]).alias("tokens")
+    mix = fit_mix(docs.select(*strata, tokens), STRATA, targets)
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), *strata, tokens, draw([docs[key], docs[text]], seed).alias("drawn"))
+    return weighed(rows, mix, STRATA).withColumn("copies", copies(F.col("weight"), F.col("drawn")))
 
 
 def sample(docs: DataFrame, key: str = "doc_id", text: str = "text", seed: int = 0,
            targets: list[dict[str, float] | None] | None = None) -> DataFrame:
     """The sampled documents, with all their columns: one row for each time that a document is taken."""
-    strata = strata_of(docs, text)
-    mix = fit_mix(docs, strata, token_estimate(docs[text]), targets)
-    times = copies(mix.weight(strata), draw([docs[key], docs[text]], seed))
-    return docs.select("*", F.explode(F.array_repeat(F.lit(0), times)).alias("_copy")).drop("_copy")
+    rows = _drawn(docs, key, text, seed, targets)
+    return rows.select("doc", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("doc.*")
 
 
-def report(docs: DataFrame, key: str = "doc_id", text: str = "text", seed: int = 0) -> DataFrame:
+def report(docs: DataFrame, key: str = "doc_id", text: str = "text", seed: int = 0,
+           targets: list[dict[str, float] | None] | None = None) -> DataFrame:
     """Strata, tokens, weight and outcome of every document; ``probability`` is that of being taken at all."""
-    strata = strata_of(docs, text)
-    mix = fit_mix(docs, strata, token_estimate(docs[text]))
-    rows = docs.select(docs[key].alias("key"), *[c.alias(n) for c, n in zip(strata, ("source", "lang", "topic"))],
-                       token_estimate(docs[text]).alias("n_tokens"), draw([docs[key], docs[text]], seed).alias("u"))
-    weighed = rows.withColumn("weight", mix.weight([rows["source"], rows["lang"], rows["topic"]]))
-    times = copies(F.col("weight"), F.col("u"))
-    return weighed.select(F.col("key").alias(key), "source", "lang", "topic", "n_tokens", F.least(F.lit(1.0), "weight").alias("probability"),
-                          (times > 0).alias("sampled"), "weight", times.alias("copies"))
+    return _drawn(docs.select(key, text, "source", "lang"), key, text, seed, targets).select(
+        F.col("doc")[key].alias(key), "doc.source", "doc.lang", "topic", F.col("tokens").alias("n_tokens"), F.least(F.lit(1.0), "weight").alias("probability"),
+        (F.col("copies") > 0).alias("sampled"), "weight", "copies")

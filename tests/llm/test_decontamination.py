@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 
 import numpy as np
 
@@ -76,3 +77,31 @@ def test_excerpts_at_every_offset():
         for at in range(len(text) - 54):
             doc = prose(8, 30) + " " + text[at:at + 55] + " " + prose(9, 30)
             assert item in {index.items[i] for _, i, _, _ in decon._search([doc], index)}, at
+
+
+def test_repetitive_texts_take_little_memory():
+    rule = "Question 7\n" + "-" * 80 + "\n" + prose(11, 12)
+    index = decon.PassageIndex([(1, rule), (2, prose(12, 30))])
+    doc = prose(13, 50) + "-" * 1_000_000 + prose(14, 50) + "-=" * 300_000 + rule + "ab " * 200_000
+    tracemalloc.start()
+    found = decon._search([doc], index)
+    assert tracemalloc.get_traced_memory()[1] < 200_000_000
+    tracemalloc.stop()
+    assert {item for _, item, _, _ in found} == {0}
+    at = doc.index(rule)
+    assert any(abs(start - at) < 200 for _, _, start, _ in found)
+
+
+def test_pairs_are_counted_in_parts(monkeypatch):
+    items = [(i, prose(i, 22)[:120]) for i in range(6)]
+    doc = " ".join(edited(text, 3, i) + prose(i + 50, 30) for i, text in items)
+    whole = decon._search([doc], decon.PassageIndex(items))
+    monkeypatch.setattr(decon, "PAIRS", 50)
+    assert decon._search([doc], decon.PassageIndex(items)) == whole and whole
+
+
+def test_short_items_match_between_word_borders(spark):
+    bench = spark.createDataFrame([(1, "Who wrote Faust?"), (2, "Faust"), (3, prose(1, 60))], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "So: who wrote\nFaust? Goethe."), (2, "xwho wrote faust?"), (3, "Faust"), (4, "who wrote faust?"), (5, "Who wrote Fausta?")],
+                                 "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decon.find_passages(docs, bench).collect()} == {(1, 1), (4, 1)}

@@ -51,3 +51,13 @@ def test_odd_rows(odd_docs, no_docs):
     assert got.count() == odd_docs.count() and unknown == 6  # null, empty and blank texts, each under two keys
     assert language.identify(no_docs, models).count() == 0
     assert {r.lang_pred for r in language.identify(odd_docs, language.train(no_docs, F.lit(True))).collect()} == {"und"}
+
+
+def test_a_language_with_one_long_document_is_learned(spark, monkeypatch):
+    monkeypatch.setattr(language, "TRAIN_BYTES", 60_000)
+    rows = [(1, "der die das und nicht ein schönes Haus " * 30_000, "de")] + [(i, f"the house and the garden number {i} " * 9, "en") for i in range(2, 900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    models = language.train(docs, F.lit(True))
+    assert set(models) == {"de", "en"}
+    found = {r.doc_id: r.lang_pred for r in language.identify(docs, models).collect()}
+    assert found[1] == "de" and found[2] == "en"

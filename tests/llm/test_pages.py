@@ -1,4 +1,6 @@
 import hashlib
+import random
+import time
 
 from starmart.llm import html_text, warc
 
@@ -43,6 +45,38 @@ def test_nested_blocks_are_one_break():
     assert html_text.main_text(page) == f"Title {text} Short."
 
 
+PROSE = "This paragraph belongs to the article and has enough words in it to be counted as prose, surely."
+
+
+def test_nothing_of_the_article_is_dropped_or_added():
+    link = '<p><a href="/more">The whole report</a></p>'
+    for page in (f"<article><p>{PROSE}</p>{link}</article>", f"<div><p>{PROSE}</p>{link}</div>", f"<main>{link.join(['<p>' + PROSE + '</p>', ''])}</main>"):
+        assert html_text.main_text(page) == PROSE + " The whole report", page
+    assert html_text.main_text(f"<p title=it's>{PROSE}</p><p id='a>b' title=\"<\">Page 3<!-- 3 -->.</p>") == PROSE + " Page 3."
+    menu = "".join(f'<li><a href="/{i}">Topic {i}</a></li>' for i in range(5))
+    assert html_text.main_text(f"<div><p>{PROSE}</p></div><div></div><ul>{menu}</ul>") == PROSE
+
+
+def test_window_sums_by_brute_force():
+    rnd = random.Random(4)
+    for _ in range(300):
+        blocks = [" ".join(["word"] * rnd.choice([1, 3, 12, 40])) if rnd.random() < 0.7 else "" for _ in range(rnd.randrange(1, 15))]
+        page = "".join(f"<p>{b}</p>" if b else "<nav>Menu</nav>" for b in blocks)
+        lines = html_text.lines_of(page)
+        sums = [sum(len(t) for t, _ in lines[k:k + html_text.WINDOW]) for k in range(len(lines))]
+        surge, runs = min(html_text.SURGE_CHARS, html_text.SURGE_SHARE * max(sums)), [[]]
+        for k, total in enumerate(sums):
+            runs.append([]) if not total else runs[-1].append(k)
+        want = [lines[k][0] for run in runs if any(sums[k] >= surge for k in run) for k in run]
+        assert html_text.main_text(page) == " ".join(t for t in want if t)
+
+
+def test_long_pages_take_one_pass():
+    start = time.process_time()
+    assert html_text.main_text("<li class=menu-item>x" * 50_000 + f"<article>{PROSE}</article>").endswith(PROSE)
+    assert time.process_time() - start < 5
+
+
 def test_archives_round_trip(spark, scratch):
     long, longer = "é" * 600, "same page " * 500
     rows = [(1, "http://a/\n é", long), (5, None, long), (3, "u", long), (4, "u", "short"), (6, "u", "short"), (7, "u", None), (None, "u", "")]

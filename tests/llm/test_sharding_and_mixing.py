@@ -1,5 +1,6 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from starmart.llm import mixing, sharding
@@ -73,10 +74,21 @@ def test_sample_has_the_target_shares(spark):
     assert abs(share(mixing.sample(docs)) - mixing.tempered({"scarce": 0.05, "big": 0.95})["scarce"]) < 0.005
 
 
-def test_many_small_sources_are_raised_together(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "NAMED", 4)
-    rows = [(i, "x" * 400, "en", f"big{i % 4}" if i < 400 else f"small{i % 300}") for i in range(1000)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
-    small = mixing.report(docs).filter(F.col("source").startswith("small")).agg(F.sum("weight")).first()[0] / 1000
-    alone = mixing.tempered({**{f"big{i}": 100 for i in range(4)}, **{f"small{i}": 2 for i in range(300)}})
-    assert abs(small - sum(v for k, v in alone.items() if k.startswith("small"))) < 1e-6 and small > 0.7
+def test_each_of_many_sources_has_its_own_target(spark):
+    rows = [(i, "x" * 400, "en" if i % 7 else None, f"source {i % 300}" if i % 2 else "big", i) for i in range(30_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, _copy long")
+    report = {r.source: r.weight for r in mixing.report(docs).groupBy("source").agg(F.sum("weight").alias("weight")).collect()}
+    sizes = {r["source"]: r["count"] for r in docs.groupBy("source").count().collect()}
+    shares = mixing.tempered(sizes)
+    assert len(sizes) == 151 and all(abs(report[s] / 30_000 - share) < 1e-5 * share + 1e-9 for s, share in shares.items())
+    targets = {f"source {i}": 1 / 300 for i in range(1, 300, 2)} | {mixing.OTHER: 0.5}
+    taken = mixing.sample(docs, targets=[targets, None, None])
+    got = {r["source"]: r["count"] for r in taken.groupBy("source").count().collect()}
+    assert taken.columns == docs.columns and abs(got["big"] / sum(got.values()) - 0.5) < 0.01
+
+
+def test_targets_that_cannot_be_met_are_reported():
+    cells = {("a", "x"): 1.0, ("b", "y"): 1.0}  # every a is an x, so they can't have different shares
+    with pytest.warns(UserWarning, match="misses a target"):
+        mix = mixing.rake(cells, [{"a": 0.9, "b": 0.1}, {"x": 0.1, "y": 0.9}])
+    assert mix.missed > 0.1
