@@ -138,8 +138,8 @@ class PassageIndex:
         if not len(full):
             return none, none
         near = np.zeros(len(hit) + span + 1, np.int32)
-        np.add.at(near, full, 1)
-        np.add.at(near, full + span, -1)
+        near[full] += 1
+        near[full + span] -= 1
         at = np.flatnonzero(hit & (np.cumsum(near)[:len(hit)] > 0))
         place = np.minimum(np.searchsorted(self.gram, grams[at]), len(self.gram) - 1)
         real = self.gram[place] == grams[at]
