@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.plans import analytics, clean_sales, forecast, reports, staging
+from starmart.plans import analytics, clean_sales, cube, customers, forecast, history, reports, staging
 from starmart.plans import calendar as cal
 from starmart.plans.catalog import publish_catalog, published_relations
 from starmart.plans import facts
@@ -301,6 +301,22 @@ def restate_sales(spark: SparkSession, staging_dir: str) -> DataFrame:
     return clean_sales.restate_sales(warehouse(spark, staging_dir), lines)
 
 
+def build_customer_history(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Every address of every customer with its period and the sales made there, written as a table."""
+    staged = feeds(spark, staging_dir)
+    return _written(spark, history.customer_history(staged["stage_customer"], clean_sales.clean_lines(staged)), "customer-history")
+
+
+def link_customer_accounts(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """The person behind each customer id."""
+    return customers.link_accounts(feeds(spark, staging_dir)["stage_customer"])
+
+
+def build_sales_cube(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Sales totals for every combination of year, store, channel and product category, written as a table."""
+    return _written(spark, cube.sales_cube(warehouse(spark, staging_dir)), "sales-cube")
+
+
 def customer_rfm_scores(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Recency, frequency and amount scores of every known customer who bought."""
     return clean_sales.customer_rfm_scores(

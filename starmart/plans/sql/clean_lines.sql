@@ -18,7 +18,7 @@ WITH lines AS (
     WHERE sale_date BETWEEN DATE '2013-01-01' AND DATE '2014-12-31' GROUP BY raw_date
 )
 SELECT l.sales_detail_id, l.sales_header, CAST(round(l.sales_amount) AS BIGINT) AS amount,
-       h.channel_id, h.customer_id, d.sale_date
+       h.channel_id, h.customer_id, d.sale_date, h.date AS raw_date
 FROM lines l JOIN headers h ON l.sales_header = h.sales_header AND h.place = 1
 LEFT JOIN days d ON h.date = d.raw_date
 WHERE l.place = 1
