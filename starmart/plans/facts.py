@@ -79,7 +79,8 @@ def rejected_product_targets(targets: DataFrame) -> DataFrame:
 def build_fact_seller_sales_target(targets: DataFrame, dim_store: DataFrame, dim_reseller: DataFrame,
                                    dim_channel: DataFrame, spec: CalendarSpec = DEFAULT_CALENDAR,
                                    store_labels: Mapping[str, str] | None = None,
-                                   any_store_number: bool = False, plan: LookupPlan = LookupPlan()) -> DataFrame:
+                                   any_store_number: bool = False, plan: LookupPlan = LookupPlan(),
+                                   label: Column | None = None) -> DataFrame:
     """Yearly sales-amount targets resolved to store, reseller, channel and year.
 
     The one target name is tried as a reseller name (exactly) and,
@@ -88,14 +89,17 @@ def build_fact_seller_sales_target(targets: DataFrame, dim_store: DataFrame, dim
     combination of matches, -1 standing for a lookup that found nothing. Rows
     without an amount are left out (see ``rejected_seller_targets``).
     ``any_store_number`` reads the number of every 'Store Number N' label
-    instead of only the labels in ``store_labels``.
+    instead of only the labels in ``store_labels``. ``label``, a column over
+    the targets, gives the store number text itself.
     """
+    if label is None:
+        label = store_label(F.col("target_name"), store_labels, corrected=any_store_number)
     rows = targets.filter(F.col("target_sales_amount").isNotNull()).select(
         "year",
         "target_sales_amount",
         "target_name",
         normalize_channel_name(F.col("channel_name")).alias("_channel_norm"),
-        store_label(F.col("target_name"), store_labels, corrected=any_store_number).alias("_store_label"),
+        label.alias("_store_label"),
     )
     channels = dim_channel.filter(F.col("dimchannelid") != UNKNOWN_KEY).withColumn(
         "_norm", normalize_channel_name(F.col("channelname"))

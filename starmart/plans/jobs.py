@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.plans import analytics, clean_sales, cube, customers, forecast, history, reports, staging
+from starmart.plans import analytics, clean_sales, cube, customers, forecast, history, recommend, repairs, reports, staging
 from starmart.plans import calendar as cal
 from starmart.plans.catalog import publish_catalog, published_relations
 from starmart.plans import facts
@@ -312,6 +312,20 @@ def link_customer_accounts(spark: SparkSession, staging_dir: str) -> DataFrame:
     return customers.link_accounts(feeds(spark, staging_dir)["stage_customer"])
 
 
+def repair_unknown_references(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """The references that name no member and their repairs, written as a table; both facts are loaded again with them."""
+    wh, staged = warehouse(spark, staging_dir), feeds(spark, staging_dir)
+    found = _written(spark, repairs.unknown_references(wh, staged), "repairs")
+    repairs.load_repaired_facts(wh, staged, found, scratch_path(spark, "repaired-facts"))
+    return found
+
+
+def recommend_products(spark: SparkSession, staging_dir: str, before: str = "2014-10-01") -> DataFrame:
+    """Five products for each customer, learned from all purchases before a day."""
+    staged = feeds(spark, staging_dir)
+    return recommend.recommend(_written(spark, recommend.baskets(staged, before), "baskets"), staged["stage_product"])
+
+
 def build_sales_cube(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Sales totals for every combination of year, store, channel and product category, written as a table."""
     return _written(spark, cube.sales_cube(warehouse(spark, staging_dir)), "sales-cube")
