@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.llm import decontamination, mixing, quality_rules, sharding, simhash
-from starmart.llm.queries import SHARDS
+from starmart.llm.queries import SHARDS, slot_maps
 from starmart.llm.tables import read_table, stored
 
 
@@ -31,8 +31,8 @@ def sample_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents with the shard that each belongs to."""
-    return sharding.assign(docs, sharding.balanced_map(docs, SHARDS, ["doc_id"]), ["doc_id"])
+    """The documents with the shard that each belongs to; the next run keeps most of them there."""
+    return sharding.assign(docs, sharding.balanced_map(docs, SHARDS, ["doc_id"], maps=slot_maps(spark, folder, "training")), ["doc_id"])
 
 
 STAGES = [

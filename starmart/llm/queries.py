@@ -5,6 +5,7 @@ Each function takes the session and the folder and returns one DataFrame.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,12 @@ SEQUENCE = 2048
 HOLDOUT_PARTS, HOLDOUT = 4, 2
 
 
+def slot_maps(spark: SparkSession, folder: str, purpose: str) -> str:
+    """Where the versions of a corpus folder's slot map are kept: in the warehouse, which outlasts the session."""
+    name = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16]
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/slot-maps/{purpose}-{name}"
+
+
 def scan_licences(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that each document names or quotes."""
     return licences.scan_licences(read_table(spark, folder, "documents"))
@@ -62,8 +69,11 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deal_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """The shard of every document and its place there, for shards of nearly equal size."""
-    return sharding.manifest(read_table(spark, folder, "documents"), SHARDS)
+    """The shard of every document and its place there, for shards of nearly equal size.
+
+    The next run over the same folder starts from this one's slot map and moves only what must move.
+    """
+    return sharding.manifest(read_table(spark, folder, "documents"), SHARDS, maps=slot_maps(spark, folder, "documents"))
 
 
 def identify_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,8 @@
 Every record hashes into one of a few thousand slots, and a small map says which
 shard holds a slot. The map has a version: to rebalance, or to add a shard, the
 sizes of the slots are summed and some slots get another shard in the next version.
-Records never need to be hashed anew, and only those of the edited slots move.
+Records never need to be hashed anew, and only those of the edited slots move. Versions
+are stored in a table, so that the next run starts from the last one.
 
 Defined results: a null text has 0 bytes, like an empty one. Records with equal keys
 share a slot; ``key`` may name several columns, so that they needn't. An empty table
@@ -17,6 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starmart.session import path_exists
+
 SLOTS = 4096
 
 
@@ -119,8 +122,22 @@ def slot_sizes(docs: DataFrame, keys: list[str], text: str = "text", slots: int
     return {r.slot: (r["size"], r.n) for r in rows}
 
 
-def balanced_map(docs: DataFrame, shards: int, keys: list[str], text: str = "text", slots: int = SLOTS) -> SlotMap:
-    return SlotMap.even(shards, slots).rebalanced({s: size for s, (size, _) in slot_sizes(docs, keys, text, slots).items()})
+def next_map(spark: SparkSession, sizes: dict[int, int], shards: int, maps: str | None = None) -> SlotMap:
+    """The map for these bytes of each slot, edited from the last version in the table ``maps``.
+
+    An edited map is stored there as the next version. Without a table, or if it doesn't exist yet, the even map is edited.
+    """
+    last = SlotMap.load(spark, maps) if maps and path_exists(spark, maps) else None
+    edited = (last or SlotMap.even(shards)).rebalanced(sizes, shards)
+    if last and (last.shards, last.shard_of) == (edited.shards, edited.shard_of):
+        return last
+    if maps:
+        edited.save(spark, maps)
+    return edited
+
+
+def balanced_map(docs: DataFrame, shards: int, keys: list[str], text: str = "text", maps: str | None = None) -> SlotMap:
+    return next_map(docs.sparkSession, {s: size for s, (size, _) in slot_sizes(docs, keys, text).items()}, shards, maps)
 
 
 def assign(docs: DataFrame, slot_map: SlotMap, keys: list[str]) -> DataFrame:
@@ -129,14 +146,14 @@ def assign(docs: DataFrame, slot_map: SlotMap, keys: list[str]) -> DataFrame:
     return docs.withColumns({"virtual_slot": slot, "shard": slot_map.column(slot)})
 
 
-def manifest(docs: DataFrame, shards: int, key: str = "doc_id", text: str = "text") -> DataFrame:
+def manifest(docs: DataFrame, shards: int, key: str = "doc_id", text: str = "text", maps: str | None = None) -> DataFrame:
     """Where each document goes: its shard and its place there, numbered without gaps from 0.
 
     A place is the number of records in the shard's earlier slots plus the rank in
     the own slot, so numbering sorts one slot at a time, never a whole shard.
     """
     sizes = slot_sizes(docs, [key], text)
-    slot_map = SlotMap.even(shards).rebalanced({s: size for s, (size, _) in sizes.items()})
+    slot_map = next_map(docs.sparkSession, {s: size for s, (size, _) in sizes.items()}, shards, maps)
     before, next_place = [], [0] * shards
     for slot, shard in enumerate(slot_map.shard_of):
         before.append(next_place[shard])

@@ -37,6 +37,27 @@ def test_new_version_moves_only_edited_slots(spark, scratch):
     assert sharding.SlotMap.load(spark, f"{scratch}/maps", 2) == first
 
 
+def test_a_later_run_edits_the_stored_map(spark, scratch):
+    rnd = random.Random(4)
+    docs = spark.createDataFrame([(i, "x" * rnd.randrange(1, 500)) for i in range(5000)], "doc_id long, text string")
+    maps = f"{scratch}/maps"
+
+    def run(rows, shards=8):
+        return {r.doc_id: (r.shard, r.map_version, r["size"]) for r in sharding.manifest(rows, shards, maps=maps).collect()}
+
+    first = run(docs)
+    assert run(docs) == first  # nothing to move, so no new version
+    more = docs.union(spark.createDataFrame([(i, "y" * 400) for i in range(5000, 5200)], docs.schema))
+    second = run(more)
+    load = [sum(size for shard, _, size in second.values() if shard == s) for s in range(8)]
+    assert max(load) - min(load) < 0.002 * sum(load) and {v for _, v, _ in second.values()} == {3}
+    assert 0 < sum(second[d][0] != first[d][0] for d in first) < 0.1 * len(first)
+    old, new = sharding.SlotMap.load(spark, maps, 2), sharding.SlotMap.load(spark, maps)
+    moved = {s for s in range(sharding.SLOTS) if old.shard_of[s] != new.shard_of[s]}
+    slots = {r.doc_id: r.slot for r in docs.select("doc_id", sharding.slot_of([docs.doc_id]).alias("slot")).collect()}
+    assert all((second[d][0] != first[d][0]) == (slots[d] in moved) for d in first)
+
+
 def test_raking_meets_feasible_targets():
     rnd = random.Random(3)
     cells = {(s, l, t): rnd.uniform(1, 100) for s in "abcd" for l in "xy" for t in "pqr"}
