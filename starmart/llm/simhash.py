@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.components import components
-from starmart.llm.tables import stored
+from starmart.llm.tables import join_common, stored
 
 BITS = 64
 SEED = 42
@@ -229,12 +229,14 @@ def near_links(fps: DataFrame, distance: int = 4) -> DataFrame:
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 4, distance: int = 4) -> DataFrame:
     """``key``, ``fingerprint`` (16 hex digits) and ``component_id``, the least key of the document's group, for every document."""
     made = stored(fingerprints(docs, key, text, shingle), "fingerprints")
-    distinct = stored(made.groupBy("fp").agg(F.min("key").alias("first")), "distinct-fingerprints")
+    distinct = stored(made.groupBy("fp").agg(F.min("key").alias("first"), F.count("*").alias("copies")), "distinct-fingerprints")
     group = components(near_links(distinct, distance))
-    rooted = distinct.join(group, distinct.fp == group.node, "left").select("fp", "first", F.coalesce("root", "fp").alias("root"))
-    least = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = rooted.join(least, "root").select("fp", "component_id")
-    return made.join(named, "fp").select(F.col("key").alias(key), hex_digits(F.col("fp")).alias("fingerprint"), "component_id")
+    linked = stored(distinct.join(group, distinct.fp == group.node).select("fp", "first", "root"), "linked-fingerprints")
+    roots = stored(linked.groupBy("root").agg(F.min("first").alias("least"), F.count("*").alias("members")), "groups-of-fingerprints")
+    grouped = join_common(linked.select("fp", "root"), roots, "root", "members").select("fp", "least")
+    # A fingerprint without links is a group of its own.
+    named = stored(distinct.join(grouped, "fp", "left").select("fp", "copies", F.coalesce("least", "first").alias("component_id")), "named-fingerprints")
+    return join_common(made, named, "fp", "copies").select(F.col("key").alias(key), hex_digits(F.col("fp")).alias("fingerprint"), "component_id")
 
 
 def hex_digits(fp: Column) -> Column:

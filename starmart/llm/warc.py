@@ -33,7 +33,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.tables import stored
+from starmart.llm.tables import join_common, stored
 
 #: Skippable frame that holds the dictionary.
 DICTIONARY_FRAME = 0x184D2A5D
@@ -136,11 +136,15 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str, date: str) -> Iterato
 def with_revisits(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:
     """``key``, ``url``, ``payload`` and ``refers_to``: of equal long payloads, the page with the largest key keeps its own."""
     rows = pages.select(pages[key].alias("key"), pages[url].alias("url"), F.coalesce(pages[page], F.lit("")).cast("binary").alias("payload"))
-    digest = F.when(F.length("payload") >= REVISIT_BYTES, F.sha1("payload"))
-    repeated = rows.select("key", digest.alias("digest")).filter("digest is not null").groupBy("digest").agg(
-        F.max("key").alias("response"), F.count("*").alias("n")).filter("n > 1 and response is not null")
-    joined = rows.withColumn("digest", digest).join(repeated, "digest", "left")
-    return joined.select("key", "url", "payload", F.when(~F.col("key").eqNullSafe(F.col("response")), F.col("response")).alias("refers_to"))
+    rows = rows.withColumn("digest", F.when(F.length("payload") >= REVISIT_BYTES, F.sha1("payload")))
+    # Copies meet by their digests alone. Payloads only meet the few columns about their own page.
+    digests = stored(rows.filter("digest is not null").select("key", "digest"), "payload-digests")
+    repeated = stored(digests.groupBy("digest").agg(F.max("key").alias("response"), F.count("*").alias("copies")).filter(
+        "copies > 1 and response is not null"), "repeated-payloads")
+    revisits = join_common(digests, repeated, "digest", "copies").filter(~F.col("key").eqNullSafe(F.col("response"))).select(
+        F.col("key").alias("_key"), F.col("digest").alias("_digest"), F.col("response").alias("refers_to")).distinct()
+    joined = rows.join(revisits, rows.key.eqNullSafe(revisits["_key"]) & (rows.digest == revisits["_digest"]), "left")
+    return joined.select("key", "url", "payload", "refers_to")
 
 
 def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:
