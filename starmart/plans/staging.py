@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from starmart.functions import dates as D
 from starmart.functions.measures import exact_sum
 from starmart.operators.quality import column_contract_violations, key_violations, orphan_reference_counts
+from starmart.session import tasks_for
 from starmart.sources.feeds import StagingFeeds
 
 LINE_COLUMNS = ["sales_detail_id", "sales_header", "product_id", "sales_quantity", "sales_amount"]
@@ -101,19 +102,19 @@ def duplicate_customer_records(feeds: StagingFeeds) -> DataFrame:
 def products_bought_together(feeds: StagingFeeds) -> DataFrame:
     """Pairs of products that share a transaction, how often, and how much more often than chance.
 
-    Each transaction's distinct products are paired where they lie: both sides
-    of the join read the same shuffle by transaction, and pairs are counted
-    before they leave their task.
+    Each transaction's products are gathered once and paired where they lie, and pairs are counted before they leave their
+    task. Larger feeds are dealt out to more tasks, none of which needs more memory.
     """
-    baskets = feeds["stage_sales_detail"].filter(
+    lines = feeds["stage_sales_detail"]
+    baskets = lines.filter(
         (F.col("sales_quantity") > 0) & F.col("product_id").isNotNull() & F.col("sales_header").isNotNull()
-    ).select("sales_header", "product_id").repartition("sales_header").distinct()
-    a = baskets.withColumnRenamed("product_id", "product_a")
-    b = baskets.withColumnRenamed("product_id", "product_b")
-    pairs = a.join(b, "sales_header").filter(F.col("product_a") < F.col("product_b")).groupBy(
+    ).select("sales_header", "product_id").repartition(tasks_for(lines.sparkSession, lines.count()), "sales_header").groupBy(
+        "sales_header").agg(F.sort_array(F.collect_set("product_id")).alias("products"))
+    pairs = baskets.select("products", F.posexplode("products").alias("place", "product_a")).select(
+        "product_a", F.explode(F.slice("products", F.col("place") + 2, F.size("products"))).alias("product_b")).groupBy(
         "product_a", "product_b").agg(F.count(F.lit(1)).alias("transactions"))
-    held = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("held"))
-    everything = baskets.agg(F.count_distinct("sales_header")).scalar()
+    held = baskets.select(F.explode("products").alias("product_id")).groupBy("product_id").agg(F.count(F.lit(1)).alias("held"))
+    everything = baskets.agg(F.count(F.lit(1))).scalar()
     counted = pairs.join(held.toDF("product_a", "held_a"), "product_a").join(held.toDF("product_b", "held_b"), "product_b")
     both, alone_a, alone_b = (F.col(c).cast("double") for c in ("transactions", "held_a", "held_b"))
     return counted.select(
