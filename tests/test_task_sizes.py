@@ -1,6 +1,6 @@
 """Larger tables are dealt out to more tasks, so that no task needs more memory."""
 
-from starmart.plans import jobs, staging
+from starmart.plans import cube, jobs, staging
 from starmart.session import ROWS_PER_TASK, tasks_for
 from worked_example import write_feeds
 
@@ -17,3 +17,8 @@ def test_tasks_follow_the_rows(spark):
 def test_transactions_are_paired_in_as_many_tasks_as_the_lines_need(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(staging, "tasks_for", lambda *_: 77)
     assert ", 77)" in planned(jobs.products_bought_together(spark, write_feeds(spark, str(tmp_path / "feeds"))))
+
+
+def test_the_cube_counts_in_as_many_tasks_as_the_sales_need(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cube, "tasks_for", lambda *_: 77)
+    assert ", 77)" in planned(cube.sales_cube(jobs.warehouse(spark, write_feeds(spark, str(tmp_path / "feeds")))))
