@@ -1,6 +1,6 @@
 """Larger tables are dealt out to more tasks, so that no task needs more memory."""
 
-from starmart.plans import cube, jobs, staging
+from starmart.plans import cube, facts, jobs, staging
 from starmart.session import ROWS_PER_TASK, tasks_for
 from worked_example import write_feeds
 
@@ -22,3 +22,12 @@ def test_transactions_are_paired_in_as_many_tasks_as_the_lines_need(spark, tmp_p
 def test_the_cube_counts_in_as_many_tasks_as_the_sales_need(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(cube, "tasks_for", lambda *_: 77)
     assert ", 77)" in planned(cube.sales_cube(jobs.warehouse(spark, write_feeds(spark, str(tmp_path / "feeds")))))
+
+
+def test_lines_meet_headers_in_as_many_tasks_as_asked_for(spark, tmp_path):
+    folder = write_feeds(spark, str(tmp_path / "feeds"))
+    feeds, wh = jobs.feeds(spark, folder), jobs.dimensions(spark, folder)
+    fact = facts.build_fact_sales_actual(
+        feeds["stage_sales_detail"], feeds["stage_sales_header"], wh.dim_product, wh.dim_store, wh.dim_reseller, wh.dim_customer,
+        wh.dim_channel, tasks=77)
+    assert planned(fact).count(", 77)") == 2
