@@ -15,6 +15,7 @@ from starmart.plans.calendar import DEFAULT_CALENDAR, CalendarSpec
 from starmart.plans.facts import known
 from starmart.plans.warehouse import Warehouse
 from starmart.schemas import AUDIT_COLUMNS
+from starmart.session import tasks_for
 from starmart.sources.feeds import StagingFeeds
 
 # Scores run from 1 (worst) to this.
@@ -26,11 +27,12 @@ _RUN_BITS = 16
 def latest_record(df: DataFrame, key: str) -> DataFrame:
     """One row for each non-null ``key``: the last modified, then the last created, then the greatest.
 
-    An aggregate rather than a window, so repeats collapse before the shuffle.
+    Few records repeat, so they are dealt out by key first and sorted once, in tasks of bounded size.
     """
     first = ["modified_date", "created_date"]
     order = first + [c for c in df.columns if c not in (key, *first)]
-    latest = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.max(F.struct(*order)).alias("_latest"))
+    dealt = df.filter(F.col(key).isNotNull()).repartition(tasks_for(df.sparkSession, df.count()), key)
+    latest = dealt.groupBy(key).agg(F.max(F.struct(*order)).alias("_latest"))
     return latest.select(*[F.col(c) if c == key else F.col(f"_latest.{c}").alias(c) for c in df.columns])
 
 
