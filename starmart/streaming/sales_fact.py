@@ -3,7 +3,8 @@
 Lines and headers arrive in any order. All that have arrived are kept in tables by range
 of header id. Each batch joins its lines to the headers received so far and its headers to
 the lines received before, which yields every pair exactly once, when the later of the two arrives; it reads only
-the ranges that it has rows in. There is no join state in memory, and no line waits too long.
+the ranges that it has rows in, and of earlier rows only the ids unless they are met again. There is no join state in
+memory, and no line waits too long.
 
 Daily store totals read the appended fact files as a stream (the sink's
 metadata log tells them which files are committed). Each micro-batch adds
@@ -22,7 +23,7 @@ from starmart.operators.keys import UNKNOWN_KEY
 from starmart.plans import facts
 from starmart.plans.warehouse import BROADCAST_MAX_ROWS, Warehouse
 from starmart.schemas import STAGING_SCHEMAS
-from starmart.session import folder_names, path_exists
+from starmart.session import copy_path, deleting_copies, folder_names, path_exists
 from starmart.sources.received_sales import HEADERS, HEADERS_PER_RANGE, LINES, ReceivedSales
 from starmart.streaming.file_loads import FeedSource, feed_stream
 
@@ -51,16 +52,33 @@ def append_arrivals(received: ReceivedSales, load: int, lines: DataFrame, header
     if path_exists(spark, f"{folder}/_SUCCESS"):
         return
     received.add(load, lines, headers)
-    plan = lookup_plan(wh)
-
-    def sales(new: str, other: str, until: int) -> DataFrame:
-        """The pairs of this load's rows of one feed with the other feed's rows of all loads before ``until``."""
-        found = {new: received.read(new, received.ranges(new, load)).filter(F.col("load") == load),
-                 other: received.read(other, received.ranges(new, load)).filter(F.col("load") < until)}
-        return facts.build_fact_sales_actual(found[LINES], found[HEADERS], wh.dim_product, wh.dim_store, wh.dim_reseller,
-                                             wh.dim_customer, wh.dim_channel, wh.calendar, plan)
-
-    sales(LINES, HEADERS, load + 1).unionByName(sales(HEADERS, LINES, load)).write.mode("overwrite").parquet(folder)
+    plan, ranges = lookup_plan(wh), {feed: received.ranges(feed, load) for feed in (LINES, HEADERS)}
+
+    def arrived(feed: str) -> DataFrame:
+        return received.read(feed, ranges[feed]).filter(F.col("load") == load)
+
+    def completed(new: str, other: str) -> tuple[DataFrame, DataFrame]:
+        """The other feed's earlier rows that belong to this load's rows of one feed, and the header ids of those.
+
+        Ids are compared first, as most transactions arrive whole: only the few rows that are met again are read in full.
+        """
+        earlier = received.read(other, ranges[new]).filter(F.col("load") < load)
+        path = copy_path(spark, "met-headers")
+        arrived(new).select("sales_header").distinct().join(
+            earlier.select("sales_header").distinct(), "sales_header", "left_semi").write.parquet(path)
+        met = spark.read.schema("sales_header bigint").parquet(path)
+        met = F.broadcast(met) if met.count() <= BROADCAST_MAX_ROWS else met
+        return earlier.join(met, "sales_header", "left_semi"), met
+
+    def sales(lines: DataFrame, headers: DataFrame) -> DataFrame:
+        return facts.build_fact_sales_actual(lines, headers, wh.dim_product, wh.dim_store, wh.dim_reseller, wh.dim_customer,
+                                             wh.dim_channel, wh.calendar, plan)
+
+    with deleting_copies(spark):
+        earlier_headers, _ = completed(LINES, HEADERS)
+        earlier_lines, met = completed(HEADERS, LINES)
+        sales(arrived(LINES), arrived(HEADERS).unionByName(earlier_headers)).unionByName(
+            sales(earlier_lines, arrived(HEADERS).join(met, "sales_header", "left_semi"))).write.mode("overwrite").parquet(folder)
 
 
 def append_sales_fact(spark: SparkSession, lines: FeedSource, headers: FeedSource, wh: Warehouse,

@@ -73,6 +73,24 @@ def test_repeated_headers_meet_earlier_lines_once(spark, tmp_path):
     assert sorted(got.collect(), key=repr) == sorted(expected.collect(), key=repr)
 
 
+def test_only_transactions_met_again_are_looked_up_again(spark, tmp_path, monkeypatch):
+    rows = feeds_rows()
+    wh = jobs.warehouse(spark, write_feeds(spark, str(tmp_path / "static"), rows))
+    lines, headers = rows["stage_sales_detail"], rows["stage_sales_header"]
+    used = []
+
+    def build(found_lines, found_headers, *rest):
+        used.append((found_lines.count(), found_headers.count()))
+        return build_fact_sales_actual(found_lines, found_headers, *rest)
+
+    monkeypatch.setattr(sales_fact.facts, "build_fact_sales_actual", build)
+    received = ReceivedSales(spark, str(tmp_path / "received"))
+    for load, arrived in enumerate([(lines, headers), (lines[:1], [])]):
+        sales_fact.append_arrivals(received, load, *[spark.createDataFrame(found, STAGING_SCHEMAS[feed]) for found, feed in zip(
+            arrived, ("stage_sales_detail", "stage_sales_header"))], wh, str(tmp_path / "fact"))
+    assert used[-2:] == [(1, sum(header[0] == lines[0][1] for header in headers)), (0, 0)]
+
+
 def test_stream_dedupe_collapses_repeats_across_batches(spark, tmp_path):
     base = feeds_rows()["stage_sales_detail"]
     corrected = (base[0][0], base[0][1], base[0][2], base[0][3], 70.0, "2012-12-01 00:00:00", "loader",
