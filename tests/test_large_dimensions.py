@@ -7,6 +7,8 @@ here on small data. Results must equal the DuckDB statement of the same
 query.
 """
 
+import re
+
 import pytest
 
 from duckdb_check import compare, duckdb_with_feeds
@@ -78,6 +80,15 @@ def test_lookups_really_shuffle(spark, tmp_path, no_broadcast):
     assert "BroadcastHashJoin" not in plan
 
 
+def test_the_extract_names_sales_after_they_met_their_customers(spark, tmp_path):
+    from starmart.plans import jobs
+    wh = jobs.warehouse(spark, write_feeds(spark, str(tmp_path / "named"), skewed_feeds()))
+    wh.row_counts["dim_customer"] = reports.BROADCAST_MAX_ROWS + 1
+    plan = reports.sales_extract(wh)._jdf.queryExecution().executedPlan().toString()
+    shuffled = re.findall(r"Exchange hashpartitioning\(dimcustomerid[^\n]*\n([^\n]*)", plan)
+    assert len(shuffled) == 2 and not any("product_name" in rows for rows in shuffled)
+
+
 def test_fact_stream_with_large_dimensions(spark, tmp_path, no_broadcast):
     from starmart.plans import jobs
     folder = write_feeds(spark, str(tmp_path / "streamed"), skewed_feeds())
